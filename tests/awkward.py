@@ -7,6 +7,7 @@ import csv
 import io
 import random
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 FIRST_DAY = date(2022, 11, 20)
 N_DAYS = 430
@@ -189,7 +190,7 @@ def csv_line(values: tuple) -> str:
     return text.getvalue()
 
 
-def _line_table(files: dict[str, list[str]], extra: list[tuple] = ()) -> list[tuple]:
+def line_table(files: dict[str, list[str]], extra: list[tuple] = ()) -> list[tuple]:
     placed = [
         (name, number, line)
         for name, lines in files.items()
@@ -198,6 +199,14 @@ def _line_table(files: dict[str, list[str]], extra: list[tuple] = ()) -> list[tu
     return [(line_id, *line) for line_id, line in enumerate([*placed, *extra])]
 
 
+def deliver(folder: Path, files: dict[str, list[str]]) -> str:
+    """Write the files below ``folder``, with Windows line ends."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+    return str(folder)
+
+
 HISTORY_HEADER = "store_id,date,sales,customers,open,promo,state_holiday,school_holiday"
 HORIZON_HEADER = HISTORY_HEADER.replace("sales,", "")
 STORES_HEADER = "store_id,store_type,assortment,competition_distance"
@@ -241,7 +250,7 @@ def tables() -> dict[str, list[tuple]]:
         "future_days": horizon(),
         "store_meta": stores(),
         "day_reports": reports(),
-        "history_lines": _line_table(history_files(), odd_headers),
-        "future_lines": _line_table(horizon_files()),
-        "meta_lines": _line_table(store_files()),
+        "history_lines": line_table(history_files(), odd_headers),
+        "future_lines": line_table(horizon_files()),
+        "meta_lines": line_table(store_files()),
     }

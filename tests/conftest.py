@@ -1,10 +1,11 @@
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tests import awkward
-from tests.support import LARGE_DATA_SETTINGS, settings, write_tables
+from tests import awkward, tiny
+from tests.support import LARGE_DATA_SETTINGS, frame, sample_dir, settings, write_tables
+from tillbook.schemas import HISTORY_SCHEMA, HORIZON_SCHEMA, STORES_SCHEMA
 from tillbook.session import local_session
 
 
@@ -30,3 +31,28 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """Each kind of data folder in turn, the awkward one on the routes for large data."""
+    if request.param == "sample":
+        return sample_dir("sf0.01")
+    if request.param == "awkward":
+        request.getfixturevalue("large_data_routes")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def history(spark: SparkSession) -> DataFrame:
+    return frame(spark, tiny.HISTORY, HISTORY_SCHEMA)
+
+
+@pytest.fixture(scope="session")
+def horizon(spark: SparkSession) -> DataFrame:
+    return frame(spark, tiny.HORIZON, HORIZON_SCHEMA)
+
+
+@pytest.fixture(scope="session")
+def stores(spark: SparkSession) -> DataFrame:
+    return frame(spark, tiny.STORES, STORES_SCHEMA)

@@ -4,7 +4,9 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.operators.skew import MAX_GROUP_ROWS_SETTING
+from tillbook.sources import folders
 
 TABLE_SCHEMAS = {
     schemas.HISTORY: schemas.HISTORY_SCHEMA,
@@ -56,6 +59,20 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_at_move(allowed: int) -> Iterator[None]:
+    """Let publishing make ``allowed`` moves, and then stop it as a crash would."""
+    move, made = folders._move, count()
+
+    def move_or_stop(*arguments: object) -> None:
+        if next(made) >= allowed:
+            raise InterruptedError
+        move(*arguments)
+
+    with mock.patch.object(folders, "_move", move_or_stop):
+        yield
+
+
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

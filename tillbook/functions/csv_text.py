@@ -19,7 +19,8 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DIGITS = r"\A-?[0-9]++\z"
 _WHOLE_NUMBER = r"\A-?[0-9]++(?:\.0++)?\z"
-_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+PLAIN_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+SCIENTIFIC_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?\z"
 
 # The types that can be inferred, each wide enough for the values of those before it.
 INFERRED_TYPES = ("bigint", "double", "string")
@@ -43,8 +44,11 @@ def null_if_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Col
     return F.when(~text.isin(*tokens), text)
 
 
-def typed_value(text: Column, data_type: DataType) -> Column:
-    """The text as ``data_type``, or null if it is no valid value. ``1.0`` is a valid integer."""
+def typed_value(text: Column, data_type: DataType, number: str = PLAIN_NUMBER) -> Column:
+    """The text as ``data_type``, or null if it is no valid value.
+
+    ``1.0`` is a valid integer, and a fraction has to match the pattern ``number``.
+    """
     if isinstance(data_type, StringType):
         return text
     if isinstance(data_type, DateType):
@@ -53,18 +57,18 @@ def typed_value(text: Column, data_type: DataType) -> Column:
         digits = F.substring_index(text, ".", 1)
         return F.when(text.rlike(_WHOLE_NUMBER), digits.try_cast(data_type))
     if isinstance(data_type, NumericType):
-        return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
+        return F.when(text.rlike(number), text.try_cast(data_type))
     raise TypeError(f"CSV fields cannot be read as {data_type.simpleString()}")
 
 
-def inferred_type(text: Column) -> Column:
+def inferred_type(text: Column, number: str = PLAIN_NUMBER) -> Column:
     """Aggregate: the narrowest of ``INFERRED_TYPES`` that holds every text.
 
     A null stands for a missing value and needs ``double``. Without rows it is ``string``.
     """
     width = (
         F.when(text.rlike(_DIGITS) & text.try_cast("bigint").isNotNull(), 1)
-        .when(text.isNull() | text.rlike(_NUMBER), 2)
+        .when(text.isNull() | text.rlike(number), 2)
         .otherwise(3)
     )
     return F.element_at(F.lit(list(INFERRED_TYPES)), F.coalesce(F.max(width), F.lit(3)))

@@ -39,7 +39,7 @@ def k_means(
         nearest = (F.array_position(distances, distance) - 1).cast("int")
         following = _measure(df, point, dimensions, nearest, member, distance)
         moved, size = (sum(row[name] for row in following) for name in ("moved", "size"))
-        if moved <= tolerance * size and len(following) <= len(clusters):
+        if moved <= tolerance * size and (len(clusters) == k or not _remote_points(following)):
             break
         member, clusters = nearest, following
     own_distance = _distances(point, _means(clusters, k))[F.col("cluster")]
@@ -83,8 +83,14 @@ def _means(clusters: list[Row], k: int) -> Centres:
     return [means.get(cluster) for cluster in range(k)]
 
 
+def _remote_points(clusters: list[Row]) -> list[list[float]]:
+    """The remotest point of each cluster whose points differ, with the most remote of all last."""
+    remotest = sorted(row.remotest for row in clusters)
+    return [point for distance, point in remotest if distance > 10 ** (2 - _DIGITS)]
+
+
 def _with_restarts(clusters: list[Row], k: int) -> Centres:
     """The means to assign by; a cluster that has emptied starts again from a remote point."""
-    remote = sorted(row.remotest for row in clusters if row.remotest.distance > 10 ** (2 - _DIGITS))
-    centres = (mean or (remote.pop().point if remote else None) for mean in _means(clusters, k))
+    remote = _remote_points(clusters)
+    centres = (mean or (remote.pop() if remote else None) for mean in _means(clusters, k))
     return [centre and [round(value, _DIGITS) for value in centre] for centre in centres]

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
-from tillbook.functions.csv_text import MISSING_TOKENS, inferred_type, null_if_missing, typed_value
+from tillbook.functions.csv_text import (
+    MISSING_TOKENS,
+    SCIENTIFIC_NUMBER,
+    inferred_type,
+    null_if_missing,
+    typed_value,
+)
 from tillbook.functions.missing import named
 
 # RFC 4180 quoting, with white space left as it is.
@@ -35,8 +41,8 @@ def csv_scan(
     raw = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **_DIALECT)
     texts = raw.select(*(null_if_missing(named(name), missing).alias(name) for name in raw.columns))
     if schema is None:
-        found = texts.agg(*(inferred_type(named(name)) for name in texts.columns)).first()
-        types = dict(zip(texts.columns, map(DataType.fromDDL, found)))
+        inferred = (inferred_type(named(name), SCIENTIFIC_NUMBER) for name in texts.columns)
+        types = dict(zip(texts.columns, map(DataType.fromDDL, texts.agg(*inferred).first())))
     else:
         absent = [name for name in schema.names if name not in texts.columns]
         if absent:
@@ -49,7 +55,7 @@ def _convert(name: str, data_type: DataType) -> Column:
     text = named(name)
     complaint = F.concat(F.lit(f"Malformed {data_type.simpleString()} in column {name}: "), text)
     failure = F.when(text.isNotNull(), F.raise_error(complaint))
-    return F.coalesce(typed_value(text, data_type), failure).alias(name)
+    return F.coalesce(typed_value(text, data_type, SCIENTIFIC_NUMBER), failure).alias(name)
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
