@@ -1,24 +1,45 @@
 """Every job whose result SQL can state returns exactly that result."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
-from tests.support import assert_matches_sql, sample_dir
-from tillbook.plans.catalog import all_jobs, stated_sql
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, sample_dir
+from tillbook.plans.catalog import Job, all_jobs, stated_sql
 
 STATED = {name: job for name, job in all_jobs().items() if stated_sql(job)}
 
-pytestmark = pytest.mark.parametrize("job", STATED.values(), ids=STATED)
-
-
-def test_on_sample_tables(spark, job):
-    data_dir = sample_dir("sf0.001")
-    assert_matches_sql(job(spark, data_dir), data_dir, stated_sql(job))
-
-
-@pytest.mark.usefixtures("large_data_routes")
-def test_on_awkward_tables_by_the_routes_for_large_data(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, stated_sql(job))
-
 
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, stated_sql(job))
+@pytest.fixture(scope="module")
+def comparisons(
+    request: pytest.FixtureRequest, spark: SparkSession, awkward_dir: str, empty_dir: str
+) -> Iterator[dict[str, Future]]:
+    """The selected comparisons by test id, run side by side because most of their time is planning.
+
+    The awkward tables take the routes that are meant for large data.
+    """
+    as_if_large = spark.newSession()
+    for name, value in LARGE_DATA_SETTINGS.items():
+        as_if_large.conf.set(name, value)
+    inputs = {
+        "sample": (spark, sample_dir("sf0.001")),
+        "awkward": (as_if_large, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+
+    def compare(job: Job, tables: str) -> None:
+        session, data_dir = inputs[tables]
+        assert_matches_sql(job(session, data_dir), data_dir, stated_sql(job))
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(5) as pool:
+        yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("job", STATED.values(), ids=STATED)
+def test_job_matches_its_sql(request, comparisons, job, tables):
+    comparisons[request.node.nodeid].result()

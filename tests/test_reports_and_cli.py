@@ -23,23 +23,20 @@ WRITTEN = {
         "continuity": 3,
         "gap_distribution": 3,
         "open_status_ranges": 2,
-        "value_counts": 9,
-        "value_shares": 8,
+        "frequencies": 9,
     },
     jobs.inspect_future: {
         **PROFILE,
         "columns": 7,
         "missing_open": 2,
-        "value_counts": 8,
-        "value_shares": 7,
+        "frequencies": 8,
     },
     jobs.inspect_metadata: {
         "summary": 1,
         "first_rows": 3,
         "columns": 4,
         "numeric_summary": 1,
-        "value_counts": 4,
-        "value_shares": 4,
+        "frequencies": 4,
     },
     jobs.explore_history: {
         "summary": 23,

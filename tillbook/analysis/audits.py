@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillbook.analysis import chain
 from tillbook.functions.labels import as_rows, record
+from tillbook.functions.missing import differs
 from tillbook.functions.retail import is_closed
+from tillbook.functions.stats import total
 from tillbook.operators import continuity, profile, quality
 from tillbook.operators.distribution import box_stats, histogram
 from tillbook.operators.effects import group_ranges
@@ -27,6 +29,9 @@ COVERAGE_CHECKS = {
     "listed_without_history": (STORES, HISTORY),
 }
 
+_EXTENT = ("n_rows", "n_columns", "start_date", "end_date", "n_dates")
+_DUPLICATES = ("duplicate_rows", "duplicate_keys")
+
 
 def first_rows(table: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows by date, if the table has one, and then by all other columns."""
@@ -85,40 +90,35 @@ def input_findings(inputs: Mapping[str, DataFrame], columns: DataFrame) -> DataF
     )
 
 
-def _frequencies(table: DataFrame, cols: Sequence[str]) -> Report:
-    return {
-        "value_counts": profile.value_counts(table, cols, dropna=False),
-        "value_shares": profile.value_shares(table, cols, scale=100, digits=2),
-    }
+def _frequencies(table: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return profile.with_shares(profile.value_counts(table, cols, dropna=False))
 
 
-def _duplicates(panel: DataFrame) -> list[DataFrame]:
-    return [
+def _panel_totals(panel: DataFrame, sizes: DataFrame, *counts: str) -> DataFrame:
+    """One row of the figures that both panels report; most are sums of the ``series_sizes``."""
+    return side_by_side(
+        sizes.agg(
+            F.lit(len(panel.columns)).alias("n_columns"),
+            F.count("store_id").alias("n_stores"),
+            *(total(name).alias(name) for name in ("n_rows", "duplicate_keys", *counts)),
+        ),
+        continuity.date_coverage(panel, "date"),
         quality.duplicate_rows(panel).toDF("duplicate_rows"),
-        quality.duplicate_keys(panel, STORE_DAY).toDF("duplicate_keys"),
-    ]
+    )
 
 
 def history_report(history: DataFrame) -> Report:
     """Size, period, continuity, duplicates and closed-day sales, with the tables behind them."""
-    per_store = materialize(continuity.continuity_report(history, *STORE_DAY), "continuity")
-    violations = (
-        quality.rule_violations(history, is_closed(), MEASURES)
-        .groupBy()
-        .pivot("column_name", list(MEASURES))
-        .sum("n_violations")
+    broken = {f"closed_with_{name}": is_closed() & differs(F.col(name), 0) for name in MEASURES}
+    sizes = materialize(continuity.series_sizes(history, *STORE_DAY, **broken), "series-sizes")
+    spans = sizes.select("store_id", "start_date", "end_date", "actual_days").dropna()
+    per_store = continuity.with_missing_days(spans)
+    gaps = continuity.gap_summary(per_store).withColumnRenamed("n_with_gaps", "stores_with_gaps")
+    summary = side_by_side(_panel_totals(history, sizes, *broken), gaps).select(
+        *_EXTENT, "n_stores", "stores_with_gaps", "all_complete", *_DUPLICATES, *broken
     )
     return {
-        "summary": side_by_side(
-            profile.table_shape(history),
-            continuity.date_coverage(history, "date"),
-            profile.distinct_count(history, "store_id").toDF("n_stores"),
-            continuity.gap_summary(per_store).select(
-                F.col("n_with_gaps").alias("stores_with_gaps"), "all_complete"
-            ),
-            *_duplicates(history),
-            violations.toDF(*(f"closed_with_{measure}" for measure in MEASURES)),
-        ),
+        "summary": summary,
         "columns": profile.schema_profile(history),
         "first_rows": first_rows(history),
         "numeric_summary": profile.describe_numeric(history),
@@ -126,29 +126,24 @@ def history_report(history: DataFrame) -> Report:
         "continuity": per_store,
         "gap_distribution": continuity.gap_distribution(per_store),
         "open_status_ranges": group_ranges(history, "open", MEASURES),
-        **_frequencies(history, FLAGS),
+        "frequencies": _frequencies(history, FLAGS),
     }
 
 
 def horizon_report(horizon: DataFrame) -> Report:
     """Size, period, duplicates, balance across stores, and the inputs that are not known ahead."""
-    balance = continuity.panel_balance(horizon, *STORE_DAY)
-    unavailable = (
-        quality.column_availability(horizon, name).select("n_missing").toDF(f"{name}_missing")
-        for name in ("customers", "open")
+    unknown = {f"{name}_missing": F.col(name).isNull() for name in ("customers", "open")}
+    sizes = continuity.series_sizes(horizon, *STORE_DAY, **unknown)
+    complete = continuity.complete_keys(continuity.observations_per_key(horizon, *STORE_DAY))
+    summary = side_by_side(_panel_totals(horizon, sizes, *unknown), complete).select(
+        *_EXTENT, *_DUPLICATES, "n_stores", "n_complete", *unknown
     )
     return {
-        "summary": side_by_side(
-            profile.table_shape(horizon),
-            continuity.date_coverage(horizon, "date"),
-            *_duplicates(horizon),
-            balance.select(F.col("n_keys").alias("n_stores"), "n_complete"),
-            *unavailable,
-        ),
+        "summary": summary,
         "columns": profile.schema_profile(horizon),
         "first_rows": first_rows(horizon),
         "missing_open": quality.rows_with_null(horizon, "open"),
-        **_frequencies(horizon, FLAGS),
+        "frequencies": _frequencies(horizon, FLAGS),
     }
 
 
@@ -173,7 +168,7 @@ def store_list_report(inputs: Mapping[str, DataFrame]) -> Report:
         "columns": profile.schema_profile(stores),
         "first_rows": first_rows(stores),
         "numeric_summary": profile.describe_numeric(stores),
-        **_frequencies(stores, STORE_CODES),
+        "frequencies": _frequencies(stores, STORE_CODES),
     }
 
 

@@ -7,7 +7,12 @@ from tillbook.analysis.store_days import dated
 from tillbook.functions.missing import all_known
 from tillbook.functions.retail import active_while_closed
 from tillbook.functions.stats import ratio, total
-from tillbook.operators.continuity import date_coverage, series_spans, with_missing_days
+from tillbook.operators.continuity import (
+    date_coverage,
+    series_sizes,
+    series_spans,
+    with_missing_days,
+)
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import last_rows
 from tillbook.operators.quality import rows_with_null
@@ -46,19 +51,13 @@ def horizon_alignment(history: DataFrame, horizon: DataFrame) -> DataFrame:
 
 def quality_scorecard(history: DataFrame, horizon: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store of any input: the counts of all checks, and whether it is ``ready``."""
-    spans = series_spans(
+    sizes = series_sizes(
         _named(history),
-        "store_id",
-        "date",
-        history_rows=F.lit(True),
-        undated=F.col("date").isNull(),
+        *STORE_DAY,
         null_sales=F.col("sales").isNull(),
         closed_violations=active_while_closed(),
     )
-    distinct_dates = F.col("actual_days") + F.least("undated", F.lit(1))
-    past = with_missing_days(spans).withColumn(
-        "duplicate_keys", F.col("history_rows") - distinct_dates
-    )
+    past = with_missing_days(sizes).withColumnRenamed("n_rows", "history_rows")
     planned = _named(horizon).select(
         "store_id",
         F.lit(1).alias("future_rows"),

@@ -1,6 +1,6 @@
 """Likely ranges of sales, read off each store's comparable days."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analysis.store_days import dated
@@ -10,6 +10,7 @@ from tillbook.functions.retail import is_closed, traded
 from tillbook.operators.joins import lookup
 from tillbook.operators.profile import column_range
 from tillbook.operators.quantiles import summarise
+from tillbook.operators.reshape import stack
 from tillbook.operators.skew import oversized
 from tillbook.schemas import STORE_DAY
 
@@ -33,14 +34,19 @@ def empirical_intervals(history: DataFrame, horizon: DataFrame, lookback: int =
         .select(*alike, F.col("date").alias("seen"), "sales")
     )
     targets = planned.groupBy(alike).agg(F.collect_set("date").alias("dates"))
-    comparable = (
-        lookup(past, targets, alike, "inner")
-        .select(*alike, "seen", "sales", F.explode("dates").alias("date"))
-        .where(F.datediff("date", "seen").between(1, lookback))
-    )
-    day = [*STORE_DAY, "promo"]
-    ranges = summarise(comparable, day, "sales", RANGE, split=oversized(past, alike))
-    return lookup(planned, ranges.select(*day, "count", *RANGE), day).select(
+    day = [*alike, "date"]
+
+    def ranges_of(matched: DataFrame, split: Column | None) -> DataFrame:
+        rows = matched.select(*alike, "seen", "sales", F.explode("dates").alias("date"))
+        comparable = rows.where(F.datediff("date", "seen").between(1, lookback))
+        return summarise(comparable, day, "sales", RANGE, split=split).select(*day, "count", *RANGE)
+
+    # Ordinary groups are shuffled once, before each row is repeated for the dates it serves.
+    large = oversized(past, alike)
+    ordinary = past.where(~large).repartition(*alike).join(targets, alike)
+    crowded = lookup(past.where(large), targets.where(large), alike, "inner")
+    ranges = stack([ranges_of(ordinary, F.lit(False)), ranges_of(crowded, None)])
+    return lookup(planned, ranges, day).select(
         *STORE_DAY,
         F.coalesce("count", F.lit(0)).alias("n_comparable"),
         *(F.when(is_closed(), 0.0).otherwise(F.col(name)).alias(name) for name in RANGE),

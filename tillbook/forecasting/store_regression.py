@@ -77,5 +77,5 @@ def regression_forecast(history: DataFrame, horizon: DataFrame) -> DataFrame:
     terms = enumerate([*_inputs(), F.lit(1.0)])
     fitted = sum(F.col("coefficients")[place] * value for place, value in terms)
     forecast = F.when(is_closed(), 0.0).otherwise(not_negative(fitted))
-    rows = lookup(_with_inputs(horizon), models, ["store_id"])
+    rows = lookup(_with_inputs(horizon.drop("customers")), models, ["store_id"])
     return rows.select(*STORE_DAY, forecast.alias("forecast"))

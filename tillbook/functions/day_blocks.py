@@ -30,7 +30,10 @@ def without(days: Column, others: Column) -> Column:
 
 def dates_in(block: Column, days: Column) -> Column:
     """The sorted array of the dates in a bitmap."""
-    places = F.filter(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1)), lambda i: F.getbit(days, i) == 1)
+    digits = F.bin(days)
+    highest = F.length(digits) - 1
+    lowest = F.length(F.substring_index(digits, "1", -1))
+    places = F.filter(F.sequence(lowest, highest), lambda i: F.getbit(days, i) == 1)
     return F.transform(places, lambda i: F.date_from_unix_date(block * BLOCK_DAYS + i))
 
 

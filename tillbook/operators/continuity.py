@@ -47,6 +47,16 @@ def series_spans(df: DataFrame, key: str, date: str, **counted: Column) -> DataF
     )
 
 
+def series_sizes(df: DataFrame, key: str, date: str, **counted: Column) -> DataFrame:
+    """The ``series_spans``, with ``n_rows`` and the ``duplicate_keys`` beyond one row per date.
+
+    Null counts as one date here. This finds repeated dates without shuffling them.
+    """
+    spans = series_spans(df, key, date, n_rows=F.lit(True), undated=~all_known(date), **counted)
+    distinct_dates = F.col("actual_days") + F.least("undated", F.lit(1))
+    return spans.withColumn("duplicate_keys", F.col("n_rows") - distinct_dates).drop("undated")
+
+
 def with_missing_days(spans: DataFrame) -> DataFrame:
     """Add to series spans their ``expected_days``, and how many of these are ``missing_days``."""
     expected = (F.datediff("end_date", "start_date") + 1).cast("bigint")
@@ -82,7 +92,8 @@ def first_gapped_keys(report: DataFrame, key: str, n: int = 10) -> DataFrame:
 
 def _pieces(blocks: DataFrame, key: str) -> DataFrame:
     """Each run of days within a block, with the last day of the run before it in ``previous``."""
-    pieces = blocks.select(key, F.inline(runs_in(F.col("block"), F.col("days"))))
+    # The bitmaps are shuffled before they are unpacked.
+    pieces = blocks.repartition(key).select(key, F.inline(runs_in(F.col("block"), F.col("days"))))
     in_order = Window.partitionBy(key).orderBy("first")
     return pieces.withColumn("previous", F.lag("last").over(in_order))
 
@@ -128,14 +139,14 @@ def observations_per_key(df: DataFrame, key: str, date: str) -> DataFrame:
     return df.where(all_known(key)).groupBy(key).agg(F.count(date).alias("n_obs"))
 
 
+def complete_keys(observations: DataFrame) -> DataFrame:
+    """From observations per key, one row: ``n_complete``, the keys that have the largest number."""
+    sizes = observations.groupBy("n_obs").count()
+    return sizes.agg(F.coalesce(F.max_by("count", "n_obs"), F.lit(0)).alias("n_complete"))
+
+
 def panel_balance(df: DataFrame, key: str, date: str) -> DataFrame:
-    """One row describing the observations per key; ``n_complete`` keys have the largest number."""
-    sizes = (
-        observations_per_key(df, key, date)
-        .groupBy(F.col("n_obs").cast("double").alias("n_obs"))
-        .agg(F.count("*").alias("n_keys"))
-    )
-    return side_by_side(
-        summarise(sizes, [], "n_obs", weight="n_keys").withColumnRenamed("count", "n_keys"),
-        sizes.agg(F.coalesce(F.max_by("n_keys", "n_obs"), F.lit(0)).alias("n_complete")),
-    )
+    """One row: ``n_keys``, the statistics of their observations, and ``n_complete``."""
+    observations = observations_per_key(df, key, date).select(F.col("n_obs").cast("double"))
+    statistics = summarise(observations, [], "n_obs").withColumnRenamed("count", "n_keys")
+    return side_by_side(statistics, complete_keys(observations))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import stats
 from tillbook.functions.labels import as_rows, record
 from tillbook.functions.missing import present
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import null_safe_join
 from tillbook.operators.reshape import aggregate_to_rows, stack
 
 Pair = tuple[str, str]
@@ -58,19 +58,25 @@ def joined_correlations(
 ) -> DataFrame:
     """Per pair of column names: ``r`` over the rows of ``fact`` left-joined to ``dim``.
 
-    A key that ``dim`` repeats counts that many times, but its rows are not multiplied. The copies
-    are reduced to their moments before the join, and the joined rows are pooled under weights.
+    No rows are joined. Each side is reduced to cells, which hold the moments of one key's rows
+    that lack the same variables. A joined cell stands for every row of one side with every row of
+    the other, so its weight is the product of their sizes and the sides do not covary within it.
     """
     names = list(dict.fromkeys(name for pair in pairs for name in pair))
     products = list(dict.fromkeys([*pairs, *((name, name) for name in names)]))
-    attributes = [name for name in names if name not in fact.columns]
 
-    copies = _pool(_as_cells(dim, on, attributes), [on], attributes, products)
-    rows = _as_cells(fact, on, [name for name in names if name in fact.columns])
-    joined = lookup(rows, copies.withColumnRenamed("_n", "_copies"), [on])
-    cells = _pool(joined, ["_copies"], names, products)
+    def cells_of(df: DataFrame, own: Sequence[str], size: str) -> DataFrame:
+        return _pool(_as_cells(df, on, own), [on], own, products).withColumnRenamed("_n", size)
 
-    weight = F.col("_n").cast("double") * F.coalesce("_copies", F.lit(1))
+    joined = null_safe_join(
+        cells_of(fact, [name for name in names if name in fact.columns], "_rows"),
+        cells_of(dim, [name for name in names if name not in fact.columns], "_matches"),
+        [on],
+    )
+    size = F.col("_rows").cast("double") * F.coalesce("_matches", F.lit(1))
+    cells = _pool(joined.withColumn("_size", size), ["_size"], names, products)
+
+    weight = F.col("_n") * F.col("_size")
     moments = cells.select(weight.alias("weight"), as_rows(_pair_moments(*pair) for pair in pairs))
     labels = as_rows(record(col_x=x, col_y=y) for x, y in pairs)
     every_pair = fact.sparkSession.range(1, numPartitions=1).select(labels)

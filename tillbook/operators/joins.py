@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from tillbook.functions.missing import named
 from tillbook.operators.skew import fingerprint, hot_fingerprints
 
 _SALT = "_salt"
@@ -47,8 +49,10 @@ def lookup(
     # Equal values of different types hash differently, so both sides use the types of ``rows``.
     keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in on]
     ways = F.when(fingerprint(keys).isin(hot), salts).otherwise(1)
-    # The partition number also separates identical rows, and is the same when a task is retried.
-    dealt = rows.withColumn(_SALT, F.spark_partition_id() % ways)
+    # A row's values and its partition are the same when a task is retried, unlike its position.
+    # The partition is what separates identical rows.
+    values = (named(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
+    dealt = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *values), ways))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return null_safe_join(dealt, copied, [*on, _SALT], how).drop(_SALT)
 

@@ -5,12 +5,12 @@ Every operator covers all the columns it is given in one scan.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 from tillbook.functions.labels import record
-from tillbook.functions.missing import present
+from tillbook.functions.missing import named, present
 from tillbook.functions.stats import scale_round, total
 from tillbook.operators.ordering import number_rows
 from tillbook.operators.quantiles import summarise
@@ -55,10 +55,10 @@ def column_range(df: DataFrame, column: str) -> DataFrame:
     return df.agg(F.min(value).alias("min"), F.max(value).alias("max"))
 
 
-def long_form(df: DataFrame, cols: Sequence[str], data_type: str) -> DataFrame:
-    """One row per cell of ``cols``: its ``column_name``, and its ``value`` as ``data_type``."""
+def _cells(df: DataFrame, cols: Sequence[str], data_type: str) -> Column:
+    """A generator of a row per cell: its ``column_name``, and its ``value`` as ``data_type``."""
     cells = [part for name in cols for part in (F.lit(name), present(df, name).cast(data_type))]
-    return df.select(F.stack(F.lit(len(cols)), *cells).alias("column_name", "value"))
+    return F.stack(F.lit(len(cols)), *cells).alias("column_name", "value")
 
 
 def _columns_of_type(df: DataFrame, kind: type[DataType]) -> list[str]:
@@ -76,13 +76,19 @@ def _blank_cells(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per numeric column: count, mean, sample deviation, extremes and exact quartiles."""
     cols = cols or _columns_of_type(df, NumericType)
-    cells = stack([long_form(df, cols, "double"), _blank_cells(df, cols)])
+    cells = stack([df.select(_cells(df, cols, "double")), _blank_cells(df, cols)])
     return summarise(cells, ["column_name"], "value")
 
 
 def value_counts(df: DataFrame, cols: Sequence[str], dropna: bool = True) -> DataFrame:
     """Per column and value, as text: its ``count``. Without ``dropna``, null is a value too."""
-    counts = long_form(df, cols, "string").groupBy("column_name", "value").count()
+    # Categories have few combinations, so counting these first saves a row and a cast per cell.
+    combinations = df.groupBy(*map(named, cols)).agg(F.count("*").alias("_rows"))
+    counts = (
+        combinations.select(_cells(df, cols, "string"), "_rows")
+        .groupBy("column_name", "value")
+        .agg(F.sum("_rows").alias("count"))
+    )
     return counts.where(F.col("value").isNotNull()) if dropna else counts
 
 
@@ -92,20 +98,21 @@ def most_frequent_first(counts: DataFrame, within: Sequence[str] = ("column_name
     return numbered.withColumn("ordinal", F.col("ordinal").cast("int"))
 
 
+def with_shares(counts: DataFrame) -> DataFrame:
+    """Add to value counts each value's ``share`` of its column's present values; null has none."""
+    known = F.when(F.col("value").isNotNull(), F.col("count"))
+    sizes = counts.groupBy("column_name").agg(F.sum(known).alias("n_present"))
+    # There is one size per column.
+    sized = counts.join(F.broadcast(sizes), "column_name")
+    return sized.select(*counts.columns, (known / F.col("n_present")).alias("share"))
+
+
 def value_shares(
     df: DataFrame, cols: Sequence[str], scale: float = 1, digits: int | None = None
 ) -> DataFrame:
     """Per column and value: its ``share`` of the present values, and that as it is ``shown``."""
-    counts = value_counts(df, cols)
-    sizes = counts.groupBy("column_name").agg(F.sum("count").alias("n_present"))
-    share = F.col("count") / F.col("n_present")
-    # There is one size for each of ``cols``.
-    return counts.join(F.broadcast(sizes), "column_name").select(
-        "column_name",
-        "value",
-        share.alias("share"),
-        scale_round(share, scale, digits).alias("shown"),
-    )
+    shares = with_shares(value_counts(df, cols)).drop("count")
+    return shares.withColumn("shown", scale_round(F.col("share"), scale, digits))
 
 
 def describe_categorical(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

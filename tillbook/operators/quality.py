@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.labels import as_rows, record
 from tillbook.functions.missing import differs, present
 from tillbook.functions.stats import total, varies
-from tillbook.operators.joins import enrich
+from tillbook.operators.joins import enrich, lookup
 from tillbook.operators.profile import null_counts
 from tillbook.operators.reshape import aggregate_to_rows, by_dataset, side_by_side, stack
+from tillbook.sources.scratch import materialize
 
 
 def rows_with_null(df: DataFrame, column: str) -> DataFrame:
@@ -56,21 +57,24 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key with several rows: ``n_rows``, distinct ``n_versions`` and the ``differing`` columns."""
+    """Per key with several rows: ``n_rows``, distinct ``n_versions`` and ``differing`` columns.
+
+    The repeated keys are found first, so that only their rows have to be compared.
+    """
 
     def unequal(name: str) -> Column:
         return varies(F.col(name)) | F.count(name).between(1, F.count("*") - 1)
 
     differing = [F.when(unequal(name), name) for name in df.columns if name not in keys]
+    repeated = _copies(df, keys).where(F.col("_copies") > 1).select(*keys)
     return (
-        _copies(df, df.columns)
+        _copies(lookup(df, materialize(repeated, "repeated-keys"), keys, "left_semi"), df.columns)
         .groupBy(*keys)
         .agg(
             F.sum("_copies").alias("n_rows"),
             F.count("*").alias("n_versions"),
             F.concat_ws(",", *differing).alias("differing"),
         )
-        .where(F.col("n_rows") > 1)
     )
 
 

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import as_rows, record
-from tillbook.functions.missing import all_known
-from tillbook.operators.profile import long_form
+from tillbook.functions.missing import all_known, named, present
 
 Rollup = Callable[[Column], Sequence[Column]]
 
@@ -86,16 +85,30 @@ def approx_frequent_values(df: DataFrame, cols: Sequence[str], min_share: float)
     if min_share < 2 / _TRACKED_ITEMS:
         raise ValueError(f"Shares below {2 / _TRACKED_ITEMS} are within the error of the sketch")
     tracked = F.lit(_TRACKED_ITEMS)
-    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), tracked)
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    top = F.call_function("approx_top_k_estimate", merged, tracked)
+
+    def sketch(name: str) -> Column:
+        value = present(df, name)
+        items = F.call_function("approx_top_k_accumulate", value, tracked)
+        return record(n=F.count(value), items=items).alias(name)
+
+    def merged(name: str) -> Column:
+        items = F.call_function("approx_top_k_combine", named(name)["items"], tracked)
+        top = F.call_function("approx_top_k_estimate", items, tracked)
+        return record(
+            column_name=name,
+            n_values=F.sum(named(name)["n"]),
+            top=top.cast("array<struct<value: string, estimate: bigint>>"),
+        )
+
     return (
-        _sharded(long_form(df, cols, "string").where(F.col("value").isNotNull()))
-        .groupBy("column_name", "_shard")
-        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
-        .groupBy("column_name")
-        .agg(F.sum("n").alias("n_values"), top.alias("top"))
-        .select("column_name", "n_values", F.inline("top").alias("value", "estimate"))
-        .where(F.col("estimate") >= min_share * F.col("n_values"))
+        _sharded(df.select(*map(named, cols)))
+        .groupBy("_shard")
+        .agg(*map(sketch, cols))
+        # Unlike a plain aggregate, a group is not formed when there is no sketch to merge.
+        .groupBy(F.lit(True))
+        .agg(F.array(*map(merged, cols)).alias("columns"))
+        .select(F.inline("columns"))
+        .select("column_name", "n_values", F.inline("top"))
+        .where(all_known("value") & (F.col("estimate") >= min_share * F.col("n_values")))
         .select("column_name", "value", "n_values", "estimate")
     )

@@ -15,45 +15,48 @@ def level_and_date_effects(
     Factors start at 1. Each sweep scales the levels to every key's total, and then the factors to
     every date's total (iterative proportional fitting). The three columns must not hold nulls.
 
-    The rows are shuffled once, into one array of dates per key. A sweep is then a scan with an
+    The rows are first gathered into one array of dates per key. A sweep is then a scan with an
     aggregation by date, and only the factors pass from one to the next: one per calendar day.
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed")
-    cells = df.groupBy(key, F.unix_date(date).alias("day")).agg(
-        F.count("*").alias("n"), F.sum(F.col(measure).cast("double")).alias("amount")
-    )
+    day, amount = F.unix_date(date).alias("day"), F.sum(F.col(measure).cast("double"))
+    date_totals = dict(df.groupBy(day).agg(amount).collect())
     series = materialize(
-        cells.groupBy(key).agg(
+        df.groupBy(key, day)
+        .agg(F.count("*").alias("n"), amount.alias("total"))
+        .groupBy(key)
+        .agg(
             F.sum("n").alias("n_rows"),
-            F.sum("amount").alias("total"),
-            F.collect_list(F.struct("day", "n", "amount")).alias("cells"),
+            F.sum("total").alias("total"),
+            F.collect_list(F.struct("day", "n")).alias("cells"),
         ),
         "series",
     )
+
+    def factors(level: Column) -> DataFrame:
+        factor = _on_day(date_totals, F.col("day")) / F.sum(F.col("n") * F.col("level"))
+        return (
+            series.select(level.alias("level"), "cells")
+            .select("level", F.inline("cells"))
+            .groupBy("day")
+            .agg(F.sum("n").alias("n_rows"), factor.alias("effect"))
+        )
+
     level = F.col("total") / F.col("n_rows")
     for _ in range(sweeps - 1):
-        level = _level(dict(_factors(series, level).select("day", "effect").collect()))
-    dates = _factors(series, level).select(
-        F.date_from_unix_date("day").alias(date), "n_rows", "effect"
-    )
+        level = _level(dict(factors(level).select("day", "effect").collect()))
+    dates = factors(level).select(F.date_from_unix_date("day").alias(date), "n_rows", "effect")
     return series.select(key, "n_rows", level.alias("effect")), dates
 
 
-def _factors(series: DataFrame, level: Column) -> DataFrame:
-    factor = F.sum("amount") / F.sum(F.col("n") * F.col("level"))
-    return (
-        series.select(level.alias("level"), "cells")
-        .select("level", F.inline("cells"))
-        .groupBy("day")
-        .agg(F.sum("n").alias("n_rows"), factor.alias("effect"))
-    )
+def _on_day(figures: dict[int, float], day: Column) -> Column:
+    first, last = min(figures, default=0), max(figures, default=0)
+    return constant([figures.get(n) for n in range(first, last + 1)], "array<double>")[day - first]
 
 
 def _level(factors: dict[int, float]) -> Column:
-    first, last = min(factors, default=0), max(factors, default=0)
-    by_day = constant([factors.get(day) for day in range(first, last + 1)], "array<double>")
-    exposure = F.aggregate(
-        "cells", F.lit(0.0), lambda so_far, cell: so_far + cell["n"] * by_day[cell["day"] - first]
-    )
-    return F.col("total") / exposure
+    def add(exposure: Column, cell: Column) -> Column:
+        return exposure + cell["n"] * _on_day(factors, cell["day"])
+
+    return F.col("total") / F.aggregate("cells", F.lit(0.0), add)
