@@ -15,7 +15,10 @@ HORIZON_START = FIRST_DAY + timedelta(N_DAYS)
 NAN = float("nan")
 
 # Ids that differ only in case, blanks or Unicode form, and two whose UTF-16 order is reversed.
-ODD_IDS = ["", " ", "NA", "Store_2", "store_2 ", "st\u00f6re", "sto\u0308re", "\uff5e", "\U0001f6d2"]
+ODD_IDS = [
+    *("", " ", "NA", "Store_2", "store_2 ", "st\u00f6re", "sto\u0308re"),
+    *("\uff5e", "\U0001f6d2"),
+]
 QUOTED_ID = 'store_5 ("rear", annex \\ #1)'
 
 BROKEN_HISTORY_LINES = [

@@ -62,14 +62,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 @contextmanager
 def stop_at_move(allowed: int) -> Iterator[None]:
     """Let publishing make ``allowed`` moves, and then stop it as a crash would."""
-    move, made = folders._move, count()
+    move, made = folders.move, count()
 
     def move_or_stop(*arguments: object) -> None:
         if next(made) >= allowed:
             raise InterruptedError
         move(*arguments)
 
-    with mock.patch.object(folders, "_move", move_or_stop):
+    with mock.patch.object(folders, "move", move_or_stop):
         yield
 
 

@@ -9,6 +9,7 @@ from tests.tiny import jan
 from tillbook.functions.dates import day_name, parse_date
 from tillbook.operators.cleaning import impute_median
 from tillbook.operators.joins import enrich, lookup
+from tillbook.operators.skew import MAX_GROUP_ROWS_SETTING
 from tillbook.preparation import inputs
 
 
@@ -26,21 +27,24 @@ def test_only_the_chosen_stores_gaps_are_filled(horizon):
         ("x double", [None, float("nan")], [None, None]),
     ],
 )
-def test_median_fills_what_is_missing(spark, schema, values, filled):
-    once = impute_median(frame(spark, zip(values), schema), "x")
+@pytest.mark.parametrize("max_group_rows", ["1", "100"])
+def test_median_fills_what_is_missing(spark, schema, values, filled, max_group_rows):
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: max_group_rows}):
+        once = impute_median(frame(spark, zip(values), schema), "x")
     assert_rows(once, zip(filled))
     assert_rows(impute_median(once, "x"), zip(filled))
 
 
 def test_filling_by_habit_twice_changes_nothing(history, horizon):
     once = inputs.fill_open_by_habit(horizon, history)
-    assert_rows(once.where("was_filled").select("store_id", "open"), [("store_1", 1), ("store_2", 1)])
+    filled = once.where("was_filled").select("store_id", "open")
+    assert_rows(filled, [("store_1", 1), ("store_2", 1)])
     twice = inputs.fill_open_by_habit(once.drop("was_filled"), history)
     assert_rows(twice.drop("was_filled"), tuples(once.drop("was_filled")))
 
 
 def test_panels_with_text_dates_are_parsed_cleaned_and_merged(history, horizon, stores):
-    as_text = (panel.withColumn("date", F.col("date").cast("string")) for panel in (history, horizon))
+    as_text = (df.withColumn("date", F.col("date").cast("string")) for df in (history, horizon))
     past, planned = inputs.prepare_forecast_inputs(*as_text, stores, fill_store="store_2")
     assert_rows(past.select(*history.columns), tuples(history))
     assert_rows(
@@ -83,7 +87,8 @@ def test_spreading_hot_keys_leaves_the_result_unchanged(spark, how):
         "left_semi": [(key,) for key, names in matches if names],
         "left_anti": [(key,) for key, names in matches if not names],
     }
-    rows, table = frame(spark, zip(keys), "key int"), frame(spark, listed, "key bigint, name string")
+    rows = frame(spark, zip(keys), "key int")
+    table = frame(spark, listed, "key bigint, name string")
     assert_rows(lookup(rows, table, ["key"], how), expected[how])
 
 

@@ -1,4 +1,4 @@
-"""Reading delivered CSV files and writing exports. All corrupted lines are made up for the tests."""
+"""Reading delivered CSV files and writing exports. Corrupted lines are made up for the tests."""
 
 import csv
 from pathlib import Path
@@ -40,7 +40,8 @@ def _assert_exported(folder: Path, df) -> None:
 
 def test_text_survives_writing_and_reading(spark, tmp_path):
     texts = [" padded ", 'a "quote", a comma', "back\\slash\\", "#hash", "two\nlines", None]
-    df = frame(spark, [(text, 12_345_678.5, jan(2)) for text in texts], "t string, x double, d date")
+    rows = [(text, 12_345_678.5, jan(2)) for text in texts]
+    df = frame(spark, rows, "t string, x double, d date")
     csv_sink(df, str(tmp_path / "out"))
     _assert_exported(tmp_path / "out", df)
     assert_rows(csv_scan(spark, str(tmp_path / "out"), df.schema, multi_line=True), tuples(df))
@@ -97,14 +98,15 @@ def test_plain_csv_files_give_both_exports_and_a_quarantine(spark, tmp_path):
 
     assert_rows(result, run_sql(tables, stated_sql(jobs.export_from_files))[1])
     _assert_exported(out / "sales-meta", result.where("dataset = 'history'").drop("dataset"))
-    _assert_exported(out / "future-meta", result.where("dataset = 'future'").drop("dataset", "sales"))
+    planned = result.where("dataset = 'future'").drop("dataset", "sales")
+    _assert_exported(out / "future-meta", planned)
     _, faults = run_sql(tables, stated_sql(jobs.validate_input_files))
     quarantined = spark.read.parquet(str(out / "quarantine")).drop("dataset", "line_id", "line")
     assert_rows(quarantined, [fault[2:] for fault in faults])
 
 
 def test_strict_mode_stops_before_anything_is_written(spark, awkward_dir, tmp_path):
-    with pytest.raises(deliveries.MalformedDateError, match=r"history_broken.csv, line \d+: s,2023"):
+    with pytest.raises(deliveries.MalformedDateError, match=r"broken.csv, line \d+: s,2023"):
         jobs.export_from_files(spark, awkward_dir, str(tmp_path / "out"), strict=True)
     assert not (tmp_path / "out").exists()
 

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import stop_at_move, tuples
-from tillbook.sources import folders, scratch
+from tillbook.sources import folders, paths, scratch
 
 
 def _publish(spark, folder: Path, **contents: str) -> None:
@@ -18,7 +18,7 @@ def _publish(spark, folder: Path, **contents: str) -> None:
 
 
 def _contents(spark, folder: Path) -> dict[str, str]:
-    names = folders.entries(spark, str(folder))
+    names = paths.entries(spark, str(folder))
     return {name: (folder / name / "data").read_text() for name in names}
 
 
@@ -48,10 +48,15 @@ def test_replaced_entries_are_kept(spark, tmp_path):
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3), "numbers")
     assert sorted(tuples(stored)) == [(0,), (1,), (2,)]
-    shared = folders.absolute_path(spark, scratch.shared_folder(spark))
+    shared = paths.absolute_path(spark, scratch.shared_folder(spark))
     assert all(shared in path for path in stored.inputFiles())
 
 
+def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        paths.create_temporary(spark, str(tmp_path))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

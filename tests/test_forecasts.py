@@ -76,7 +76,9 @@ def test_store_regressions_equal_least_squares_on_the_raw_rows(spark, any_dir):
             return 0.0
         return max(0.0, float(models[store] @ _inputs(*day))) if store in models else None
 
-    _, planned = run_sql(any_dir, f"SELECT store_id, open, {columns} FROM future_days WHERE {keyed}")
+    _, planned = run_sql(
+        any_dir, f"SELECT store_id, open, {columns} FROM future_days WHERE {keyed}"
+    )
     expected = [(row[0], row[2], forecast(*row)) for row in planned]
     assert_rows(jobs.forecast_store_regression(spark, any_dir), expected, 1e-7)
 

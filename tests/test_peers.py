@@ -76,7 +76,7 @@ def test_clusters_are_settled_and_beat_grouping_by_saturday(spark, any_dir):
     simple, _ = _squared_distances(points, np.arange(len(stores)) * 4 // max(len(stores), 1))
     assert set(clusters) == set(range(4 if stores else 0))
     assert [found[store].distance for store in stores] == pytest.approx(np.sqrt(own), abs=1e-12)
-    assert [found[store].saturday_share for store in stores] == pytest.approx([p[5] for p in points])
+    assert all(found[store].saturday_share == pytest.approx(patterns[store][5]) for store in stores)
     assert (own > least + 1e-15).sum() <= 0.01 * len(stores)
     assert own.sum() <= simple.sum()
 

@@ -32,6 +32,13 @@ def test_the_history_is_merged_without_a_shuffle_when_the_store_list_is_small(sp
     assert "ShuffleQueryStage" not in plan
 
 
+def test_a_table_that_only_looks_small_is_not_broadcast(spark, lopsided):
+    table = spark.range(1).select(F.explode(F.sequence("id", F.lit(5_000))).alias("key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert "Broadcast" in final_plan(lopsided.join(table, "key"))
+        assert "Broadcast" not in final_plan(lookup(lopsided, table, ["key"]))
+
+
 @pytest.mark.usefixtures("large_data_routes")
 @pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["distinct rows", "copies"])
 def test_a_hot_key_is_joined_in_many_tasks(spark, lopsided, columns):

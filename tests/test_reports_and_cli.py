@@ -8,7 +8,7 @@ from tillbook import cli
 from tillbook.plans.audits import jobs
 from tillbook.plans.catalog import all_jobs
 from tillbook.plans.exports.jobs import clean_inputs
-from tillbook.sources.folders import entries
+from tillbook.sources.paths import entries
 
 PROFILE = {"summary": 1, "first_rows": 5}
 

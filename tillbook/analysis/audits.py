@@ -1,11 +1,13 @@
 """The reports on the three inputs. A report is a set of tables by name, one being its summary."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analysis import chain
+from tillbook.concurrency import in_parallel
 from tillbook.functions.labels import as_rows, record
 from tillbook.functions.missing import differs
 from tillbook.functions.retail import is_closed
@@ -43,51 +45,40 @@ def coverage_differences(inputs: Mapping[str, DataFrame]) -> DataFrame:
     return key_differences(inputs, "store_id", list(COVERAGE_CHECKS.values()))
 
 
+def _finding(check: str, dataset: Column | str, value: Column, subject: object = "all") -> Column:
+    return record(
+        check_name=check,
+        dataset=dataset,
+        subject=F.lit(subject).cast("string"),
+        value=value.cast("bigint"),
+    )
+
+
 def input_findings(inputs: Mapping[str, DataFrame], columns: DataFrame) -> DataFrame:
     """One row per finding on shapes, missing values, store sets and the history's continuity.
 
     ``columns`` is the ``schema_profile`` of the inputs by dataset.
     """
-
-    def finding(check: str, dataset: Column | str, value: Column, subject: object = "all") -> Column:
-        return record(
-            check_name=check,
-            dataset=dataset,
-            subject=F.lit(subject).cast("string"),
-            value=value.cast("bigint"),
-        )
-
-    def findings(table: DataFrame, *found: Column) -> DataFrame:
-        return table.select(as_rows(found))
-
-    dataset = F.col("dataset")
+    dataset, n_missing = F.col("dataset"), F.col("n_missing")
     shapes = columns.groupBy(dataset).agg(
-        F.max(F.col("n_present") + F.col("n_missing")).alias("rows"), F.count("*").alias("columns")
-    )
-    report = continuity.continuity_report(inputs[HISTORY], *STORE_DAY)
-    return stack(
-        [
-            findings(shapes, *(finding(name, dataset, F.col(name)) for name in ("rows", "columns"))),
-            findings(
-                columns.where(F.col("n_missing") > 0),
-                finding("missing", dataset, F.col("n_missing"), F.col("column_name")),
-            ),
-            findings(key_set_sizes(inputs, "store_id"), finding("stores", dataset, F.col("n_keys"))),
-            findings(
-                key_sets_equal(inputs, "store_id"),
-                finding("same_stores", F.col("left_name"), F.col("is_equal"), F.col("right_name")),
-            ),
-            findings(
-                profile.column_range(inputs[HISTORY], "date"),
-                finding("first_date", HISTORY, F.date_format("min", "yyyyMMdd")),
-                finding("last_date", HISTORY, F.date_format("max", "yyyyMMdd")),
-            ),
-            findings(
-                continuity.gap_distribution(report),
-                finding("gaps", HISTORY, F.col("n_keys"), F.col("missing_days")),
-            ),
-        ]
+        F.max(F.col("n_present") + n_missing).alias("rows"), F.count("*").alias("columns")
     )
+    incomplete = columns.where(n_missing > 0)
+    sizes, pairs = key_set_sizes(inputs, "store_id"), key_sets_equal(inputs, "store_id")
+    period = profile.column_range(inputs[HISTORY], "date").toDF("first_date", "last_date")
+    gaps = continuity.gap_distribution(continuity.continuity_report(inputs[HISTORY], *STORE_DAY))
+
+    left, right = F.col("left_name"), F.col("right_name")
+    ends = {name: F.date_format(name, "yyyyMMdd") for name in period.columns}
+    findings = [
+        (shapes, [_finding(name, dataset, F.col(name)) for name in ("rows", "columns")]),
+        (incomplete, [_finding("missing", dataset, n_missing, F.col("column_name"))]),
+        (sizes, [_finding("stores", dataset, F.col("n_keys"))]),
+        (pairs, [_finding("same_stores", left, F.col("is_equal"), right)]),
+        (period, [_finding(name, HISTORY, day) for name, day in ends.items()]),
+        (gaps, [_finding("gaps", HISTORY, F.col("n_keys"), F.col("missing_days"))]),
+    ]
+    return stack(table.select(as_rows(found)) for table, found in findings)
 
 
 def _frequencies(table: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -174,11 +165,13 @@ def store_list_report(inputs: Mapping[str, DataFrame]) -> Report:
 
 def exploration_report(history: DataFrame, stores: DataFrame) -> Report:
     """The tables behind all charts of the sales exploration; its bar charts are the summary."""
-    return {
-        "summary": chain.chart_bars(history),
-        "histogram": histogram(history, "sales"),
-        "box_stats": box_stats(history, "sales"),
-        "correlation_matrix": chain.correlations(history, stores),
-        "daily_trend": chain.sales_trend(history),
-        "scatter_sample": sample_n(history),
+    charts = {
+        "summary": partial(chain.chart_bars, history),
+        "histogram": partial(histogram, history, "sales"),
+        "box_stats": partial(box_stats, history, "sales"),
+        "correlation_matrix": partial(chain.correlations, history, stores),
+        "daily_trend": partial(chain.sales_trend, history),
+        "scatter_sample": partial(sample_n, history),
     }
+    # Several of these make a first pass over the history as soon as they are called.
+    return in_parallel(history.sparkSession, charts)

@@ -28,7 +28,7 @@ def _named(table: DataFrame) -> DataFrame:
 
 
 def horizon_alignment(history: DataFrame, horizon: DataFrame) -> DataFrame:
-    """Per store: whether its horizon has every planned date and starts the day after its history."""
+    """Per store: whether its horizon has all dates and starts the day after its history."""
     ends = _named(history).groupBy("store_id").agg(F.max("date").alias("history_end"))
     plans = series_spans(_named(horizon), "store_id", "date", n_obs=all_known("date"))
     all_dates = date_coverage(horizon, "date").select("n_dates").scalar()

@@ -13,7 +13,7 @@ from tillbook.functions.retail import traded
 from tillbook.functions.stats import ratio
 from tillbook.operators.correlation import joined_correlations
 from tillbook.operators.joins import lookup, null_safe_join
-from tillbook.operators.quantiles import MEDIAN, QUARTILES, summarise
+from tillbook.operators.quantiles import MEDIAN, QUARTILES, column_summary, summarise
 from tillbook.operators.reshape import aggregate_to_rows
 from tillbook.schemas import STORE_CODES
 
@@ -56,9 +56,8 @@ def segment_totals(history: DataFrame, stores: DataFrame) -> DataFrame:
 
 def distance_bands(history: DataFrame, stores: DataFrame) -> DataFrame:
     """Open-day sales by quartile ``band`` of competitor distance, 1 to 4, or 0 if it is unknown."""
-    quartiles = summarise(stores, [], DISTANCE).select(*QUARTILES).first()
-    distance = present(stores, DISTANCE)
-    band = sum(((distance > quartile).cast("int") for quartile in quartiles), F.lit(1))
+    listed, distance = column_summary(stores, DISTANCE), present(stores, DISTANCE)
+    band = sum(((distance > listed[name]).cast("int") for name in QUARTILES), F.lit(1))
     bands = _listings(stores, band.alias("band"))
     unlisted = {"band": 0, "listings": 1}
 
@@ -106,7 +105,7 @@ def monthly_type_trend(history: DataFrame, stores: DataFrame) -> DataFrame:
 
 def distance_imputation_options(history: DataFrame, stores: DataFrame) -> DataFrame:
     """Per way of filling unknown distances: what it does to their mean and their link to sales."""
-    known = summarise(stores, [], DISTANCE, MEDIAN).select("median", "max").first()
+    known = column_summary(stores, DISTANCE, MEDIAN)
     values = {"none": None, "median": known.median, "max": known.max, "special": SPECIAL_DISTANCE}
     fills = {strategy: F.lit(value).cast("double") for strategy, value in values.items()}
     filled = stores.select(

@@ -46,7 +46,7 @@ class GlobalModel:
     chain_sizes: DataFrame
 
     def predict(self, days: DataFrame) -> DataFrame:
-        """Add a ``forecast`` to days from ``with_store_codes``; a new store gets the chain's size."""
+        """Add a ``forecast`` to days from ``with_store_codes``; new stores get chain sizes."""
         weekday = F.col("weekday")
         size = F.coalesce(F.col("sizes")[weekday], "mean_size", "chain_size", F.lit(0.0))
         response = F.coalesce(F.col("responses")[F.col("promo")], F.lit(1.0))

@@ -1,6 +1,6 @@
 """Likely ranges of sales, read off each store's comparable days."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analysis.store_days import dated
@@ -13,6 +13,7 @@ from tillbook.operators.quantiles import summarise
 from tillbook.operators.reshape import stack
 from tillbook.operators.skew import oversized
 from tillbook.schemas import STORE_DAY
+from tillbook.sources.scratch import materialize
 
 RANGE = {"low": 0.1, "middle": 0.5, "high": 0.9}
 
@@ -24,19 +25,19 @@ def empirical_intervals(history: DataFrame, horizon: DataFrame, lookback: int =
     before it. A past row therefore serves at most ``lookback / 7`` planned dates.
     """
     alike = ["store_id", "weekday", "promo"]
-    planned = dated(horizon).select(*STORE_DAY, "open", "promo", weekday_no("date").alias("weekday"))
+    weekday = weekday_no("date").alias("weekday")
+    planned = dated(horizon).select(*STORE_DAY, "open", "promo", weekday)
     first, last = (F.lit(day).cast("date") for day in column_range(planned, "date").first())
     past = (
         dated(history)
         .where(traded() & all_known("promo"))
         .where(F.col("date").between(F.date_sub(first, lookback), last))
-        .withColumn("weekday", weekday_no("date"))
-        .select(*alike, F.col("date").alias("seen"), "sales")
+        .select("store_id", weekday, "promo", F.col("date").alias("seen"), "sales")
     )
     targets = planned.groupBy(alike).agg(F.collect_set("date").alias("dates"))
     day = [*alike, "date"]
 
-    def ranges_of(matched: DataFrame, split: Column | None) -> DataFrame:
+    def ranges_of(matched: DataFrame, split: bool) -> DataFrame:
         rows = matched.select(*alike, "seen", "sales", F.explode("dates").alias("date"))
         comparable = rows.where(F.datediff("date", "seen").between(1, lookback))
         return summarise(comparable, day, "sales", RANGE, split=split).select(*day, "count", *RANGE)
@@ -45,8 +46,8 @@ def empirical_intervals(history: DataFrame, horizon: DataFrame, lookback: int =
     large = oversized(past, alike)
     ordinary = past.where(~large).repartition(*alike).join(targets, alike)
     crowded = lookup(past.where(large), targets.where(large), alike, "inner")
-    ranges = stack([ranges_of(ordinary, F.lit(False)), ranges_of(crowded, None)])
-    return lookup(planned, ranges, day).select(
+    ranges = stack([ranges_of(ordinary, split=False), ranges_of(crowded, split=True)])
+    return lookup(planned, materialize(ranges, "ranges"), day).select(
         *STORE_DAY,
         F.coalesce("count", F.lit(0)).alias("n_comparable"),
         *(F.when(is_closed(), 0.0).otherwise(F.col(name)).alias(name) for name in RANGE),

@@ -42,7 +42,8 @@ _MEMORY_DAYS = 364
 
 
 def _candidates() -> Column:
-    return constant(CANDIDATES, "array<struct<name: string, gains: array<double>, lags: array<int>>>")
+    model_type = "struct<name: string, gains: array<double>, lags: array<int>>"
+    return constant(CANDIDATES, f"array<{model_type}>")
 
 
 def _promo_lift(counted: Column) -> Column:
@@ -79,11 +80,14 @@ def _series(history: DataFrame, holdout_days: int) -> DataFrame:
 
 
 def _predict(tasks: DataFrame) -> DataFrame:
-    """Fit each row's ``model`` to its ``past``; return a ``prediction`` per ``target`` in ``targets``."""
+    """Fit each row's ``model`` to its ``past``; return a ``prediction`` for each ``target``."""
 
     def boost(day: Column) -> Column:
         return F.when(day["promo"] == 1, F.col("lift")).otherwise(1.0)
 
+    def without_boost(day: Column) -> Column:
+        return record(date=day["date"], sales=day["sales"] / boost(day))
+
     def day_numbers(days: str) -> Column:
         return F.transform(days, lambda day: F.unix_date(day["date"]))
 
@@ -93,8 +97,7 @@ def _predict(tasks: DataFrame) -> DataFrame:
     ) -> pd.Series:
         return pd.Series(map(_autoregress, days, sales, lags, targets))
 
-    plain = F.transform("past", lambda day: record(date=day["date"], sales=day["sales"] / boost(day)))
-    tasks = tasks.withColumn("past", plain)
+    tasks = tasks.withColumn("past", F.transform("past", without_boost))
     kept = tasks.drop("past", "targets").columns
     gains, lags, target = F.col("model.gains"), F.col("model.lags"), F.col("target")
     smoothed = (
@@ -136,7 +139,7 @@ def _autoregress(
 
 
 def _best_models(series: DataFrame) -> DataFrame:
-    """Per store that is old enough to be tested: the winning ``model``, its ``mae`` and ``rmse``."""
+    """Per store old enough to be tested: the winning ``model``, its ``mae`` and ``rmse``."""
     trials = series.where(F.size("training") >= _MIN_TRAINING_DAYS).select(
         "store_id",
         F.col("training").alias("past"),

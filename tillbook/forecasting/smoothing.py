@@ -49,11 +49,12 @@ def smoothing_forecast(
     A store's series is one array with a value per day, so the calendar bounds its length.
     """
     series = F.sort_array(F.collect_list(F.struct("date", "sales")))
+    state = smoothed_state(F.col("series"), level_gain, weekday_gain)
     states = (
         open_day_means(history)
         .groupBy("store_id")
         .agg(series.alias("series"))
-        .select("store_id", smoothed_state(F.col("series"), level_gain, weekday_gain).alias("state"))
+        .select("store_id", state.alias("state"))
     )
     expected = not_negative(smoothed_forecast(F.col("state"), F.col("date")))
     forecast = F.when(F.col("closed"), 0.0).otherwise(expected)

@@ -43,7 +43,9 @@ def iso_year(date: Column | str) -> Column:
 
 def month_label(date: Column | str) -> Column:
     """The month as ``yyyy-MM``, or ``unknown`` for a null date."""
-    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit(UNKNOWN_MONTH))
+    # ``date_format`` would take every row through a timestamp and a time zone.
+    label = F.concat(F.lpad(F.year(date), 4, "0"), F.lit("-"), F.lpad(F.month(date), 2, "0"))
+    return F.coalesce(label, F.lit(UNKNOWN_MONTH))
 
 
 def date_spine(start: Column | str, end: Column | str) -> Column:

@@ -16,11 +16,6 @@ def share(condition: Column) -> Column:
     return F.avg(condition.cast("int"))
 
 
-def weighted_mean(value: Column, weight: Column) -> Column:
-    """Aggregate: the mean of ``value`` under ``weight``."""
-    return F.try_divide(F.sum(value.cast("double") * weight), F.sum(weight))
-
-
 def varies(column: Column) -> Column:
     """Aggregate: whether there are two different values. A variance can be off by rounding."""
     return F.min(column) < F.max(column)

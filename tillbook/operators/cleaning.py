@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.missing import present
-from tillbook.operators.quantiles import MEDIAN, summarise
+from tillbook.operators.quantiles import MEDIAN, column_summary
 
 
 def fill_where(df: DataFrame, column: str, value: object, condition: Column) -> DataFrame:
@@ -18,6 +18,6 @@ def impute_median(df: DataFrame, column: str) -> DataFrame:
 
     The median is computed at once, so that later uses of the result do not repeat that work.
     """
-    median = summarise(df, [], column, MEDIAN).select("median").first().median
+    median = column_summary(df, column, MEDIAN).median
     filled = F.coalesce(present(df, column).cast("double"), F.lit(median).cast("double"))
     return df.withColumn(column, filled)

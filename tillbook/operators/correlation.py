@@ -1,4 +1,4 @@
-"""Pearson correlations. Each pair uses the rows having both values, and is null unless both vary."""
+"""Pearson correlations. A pair uses the rows with both values, and is null unless both vary."""
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement

@@ -7,7 +7,7 @@ from pyspark.sql.types import IntegralType
 from tillbook.functions.missing import present
 from tillbook.functions.stats import WHISKER_LENGTH, fences, total
 from tillbook.operators.profile import column_range
-from tillbook.operators.quantiles import QUARTILES, summarise
+from tillbook.operators.quantiles import QUARTILES, column_summary
 from tillbook.operators.reshape import stack
 
 
@@ -51,8 +51,8 @@ def _exact_place(value: Column, extremes: Row, bins: int) -> Column:
 
 def _quartiles(df: DataFrame, column: str) -> list[Column]:
     """The exact quartiles as constants, which Spark can push down into a second scan."""
-    found = summarise(df, [], column).select(*QUARTILES).first()
-    return [F.lit(quartile).cast("double") for quartile in found]
+    summary = column_summary(df, column)
+    return [F.lit(summary[name]).cast("double") for name in QUARTILES]
 
 
 def box_stats(df: DataFrame, column: str, whis: float = WHISKER_LENGTH) -> DataFrame:

@@ -1,14 +1,17 @@
 """Joins in which null matches null and no key, however frequent, ends up in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tillbook.functions.missing import named
+from tillbook.functions.stats import total
 from tillbook.operators.skew import fingerprint, hot_fingerprints
 
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 _SALT = "_salt"
 
 
@@ -30,21 +33,35 @@ def lookup(
 ) -> DataFrame:
     """Join ``table`` to ``rows``, of which one key may hold any share.
 
-    Spark broadcasts a table that is within its size threshold, and ``rows`` is then not shuffled.
-    For a larger one, a sample finds the hot keys. Their rows are dealt out over all shuffle
-    partitions, and only their part of ``table`` is copied to each. A stream cannot be sampled,
-    so it needs ``keys_like``: a static table in which the same keys are hot.
+    ``table`` is measured at once, so store it first if it is costly to compute. Within Spark's
+    broadcast threshold it is broadcast, and ``rows`` is not shuffled. Beyond it, a sample finds
+    the hot keys. Their rows are dealt out over all shuffle partitions, and only their part of
+    ``table`` is copied to each. A stream cannot be sampled, so it needs ``keys_like``: a static
+    table in which the same keys are hot.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    if _within_broadcast_threshold(table):
-        return null_safe_join(rows, table, on, how)
+    if _fits_broadcast(table):
+        return null_safe_join(rows, F.broadcast(table), on, how)
     hot = hot_fingerprints(rows if keys_like is None else keys_like, on)
-    if not hot:
-        return null_safe_join(rows, table, on, how)
+    if hot:
+        rows, table = _salted(rows, table, on, hot)
+        on = [*on, _SALT]
+    return null_safe_join(rows, table.hint("merge"), on, how).drop(_SALT)
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Measure the table as text. Spark's own estimate sees neither compression nor ``explode``."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    size = total(F.octet_length(F.struct("*").cast("string")))
+    return threshold >= 0 and table.agg(size).first()[0] <= threshold
+
 
+def _salted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: list[int]
+) -> tuple[DataFrame, DataFrame]:
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Equal values of different types hash differently, so both sides use the types of ``rows``.
     keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in on]
@@ -52,18 +69,14 @@ def lookup(
     # A row's values and its partition are the same when a task is retried, unlike its position.
     # The partition is what separates identical rows.
     values = (named(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *values), ways))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return null_safe_join(dealt, copied, [*on, _SALT], how).drop(_SALT)
-
-
-def _within_broadcast_threshold(table: DataFrame) -> bool:
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return (
+        rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *values), ways)),
+        table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1))),
+    )
 
 
 def enrich(
-    fact: DataFrame, dim: DataFrame, on: str, cols: Sequence[str] | None = None
+    fact: DataFrame, dim: DataFrame, on: str, cols: Sequence[str] | None = None, join: Join = lookup
 ) -> DataFrame:
     """Attach the columns ``cols`` of ``dim``, by default all, to every row of ``fact``.
 
@@ -72,7 +85,7 @@ def enrich(
     """
     attributes = [name for name in (dim.columns if cols is None else cols) if name != on]
     clashes = [name for name in attributes if name in fact.columns]
-    return lookup(
+    return join(
         fact.withColumnsRenamed({name: f"{name}_x" for name in clashes}),
         dim.select(on, *attributes).withColumnsRenamed({name: f"{name}_y" for name in clashes}),
         [on],

@@ -44,7 +44,7 @@ def key_sets_equal(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
 def key_differences(
     tables: Mapping[str, DataFrame], key: str, pairs: Sequence[tuple[str, str]]
 ) -> DataFrame:
-    """For each pair of table names: the keys ``present_in`` the first, ``absent_from`` the second."""
+    """Per pair of table names: the keys ``present_in`` the first, ``absent_from`` the second."""
     comparisons = (
         record(present_in=left, absent_from=right, _differs=_found_in(left) & ~_found_in(right))
         for left, right in pairs

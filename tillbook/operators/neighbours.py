@@ -58,7 +58,7 @@ def nearest_neighbours(
     )
     others = F.slice(F.filter("peers", lambda peer: peer["peer_id"] != F.col("id")), 1, k)
     return (
-        lookup(everyone, nearest, ["at"])
+        lookup(everyone, materialize(nearest, "nearest"), ["at"])
         .select(F.col("id").alias(key), F.posexplode(others).alias("place", "peer"))
         .select(key, (F.col("place") + 1).alias("ordinal"), "peer.peer_id", "peer.distance")
     )
@@ -71,7 +71,7 @@ def _coordinate() -> Column:
 def _cut_into_cells(
     points: DataFrame, dimensions: int, cell_points: int
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """Give each point a ``cell``; also return, per level, the ``axis`` and ``cuts`` of its cells."""
+    """Give each point a ``cell``; also return each level's ``axis`` and ``cuts`` per cell."""
     shares = [part / _FAN_OUT for part in range(1, _FAN_OUT)]
     axes = (
         record(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.labels import as_rows, record
 from tillbook.functions.missing import differs, present
 from tillbook.functions.stats import total, varies
-from tillbook.operators.joins import enrich, lookup
+from tillbook.operators.joins import enrich, lookup, null_safe_join
 from tillbook.operators.profile import null_counts
 from tillbook.operators.reshape import aggregate_to_rows, by_dataset, side_by_side, stack
 from tillbook.sources.scratch import materialize
@@ -145,6 +145,6 @@ def enrich_audit(fact: DataFrame, dim: DataFrame, on: str) -> DataFrame:
         return df.groupBy(*marks).agg(F.count("*").alias(weight))
 
     before = patterns(fact, "_rows")
-    joined = enrich(before, patterns(dim, "_matches"), on)
+    joined = enrich(before, patterns(dim, "_matches"), on, join=null_safe_join)
     rows = F.col("_rows") * F.coalesce("_matches", F.lit(1))
     return join_audit(before, joined.withColumn("_rows", rows).drop("_matches"), "_rows")

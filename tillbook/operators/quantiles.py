@@ -7,11 +7,12 @@ neighbours of each wanted position.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.missing import all_known, present
 from tillbook.functions.stats import ratio, total, varies
+from tillbook.operators.skew import max_group_rows
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 MEDIAN = {"median": 0.5}
@@ -26,7 +27,7 @@ def summarise(
     column: str,
     quantiles: Mapping[str, float] = QUARTILES,
     weight: str | None = None,
-    split: Column | None = None,
+    split: Column | bool = True,
 ) -> DataFrame:
     """Per group: ``count``, ``mean``, sample ``std``, ``min``, the named quantiles and ``max``.
 
@@ -34,18 +35,23 @@ def summarise(
     are skipped, and so are rows with a null in ``by``. ``weight`` names a column that says how
     many times each row counts. Without ``by`` there is always exactly one row.
 
-    By default every group is spread over many tasks. With very many small groups it is cheaper to
-    sort each in one task: pass ``split=skew.oversized(...)`` to spread only the large ones.
+    ``split`` says which groups are spread over many tasks: all, none, or those meeting a condition
+    on the ``by`` columns. With very many small groups, pass ``skew.oversized``.
     """
+    if isinstance(split, Column):
+        large = summarise(df.where(split), by, column, quantiles, weight, True)
+        return large.unionByName(summarise(df.where(~split), by, column, quantiles, weight, False))
     value = present(df, column)
-    copies = F.lit(1) if weight is None else F.col(weight)
-    grouped = df.where(all_known(*by))
-    shape = [*by, value.alias("_value"), F.when(value.isNull(), 0).otherwise(copies).alias("_n")]
-    if split is None or not by:
-        return _statistics(_rank_in_bands(grouped.select(*shape), by), by, quantiles)
-    large = _rank_in_bands(grouped.where(split).select(*shape), by)
-    small = _rank_in_place(grouped.where(~split).select(*shape), by, "_value", _mass())
-    return _statistics(large, by, quantiles).unionByName(_statistics(small, by, quantiles))
+    copies = F.when(value.isNull(), 0).otherwise(1 if weight is None else F.col(weight))
+    values = df.where(all_known(*by)).select(*by, value.alias("_value"), copies.alias("_n"))
+    ranked = _rank_in_bands(values, by) if split else _rank_in_place(values, by, "_value", _mass())
+    return _statistics(ranked, by, quantiles)
+
+
+def column_summary(df: DataFrame, column: str, quantiles: Mapping[str, float] = QUARTILES) -> Row:
+    """The one row that ``summarise`` gives for a whole column, computed at once."""
+    large = df.count() > max_group_rows(df.sparkSession)
+    return summarise(df, [], column, quantiles, split=large).first()
 
 
 def _mass() -> Column:

@@ -1,4 +1,4 @@
-"""From a table of CSV lines to typed records. Every line is judged on its own, without a shuffle."""
+"""From a table of CSV lines to typed records. Each line is judged alone, without a shuffle."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -40,7 +40,7 @@ def label_table(spark: SparkSession, name: str, labels: Sequence[object]) -> Dat
 
 
 def reindex(df: DataFrame, column: str, labels: Sequence[object]) -> DataFrame:
-    """Arrange rows by ``labels``: an absent label gets a row of nulls, an unlisted one is dropped."""
+    """Order by ``labels``: an absent label gets a row of nulls, an unlisted one is dropped."""
     listed = df.where(F.col(column).isin(*labels))
     others = [name for name in df.columns if name != column]
     return (

@@ -5,7 +5,7 @@ The answer only chooses between two ways of getting the same result, so a sample
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS_SETTING = "spark.tillbook.maxGroupRows"
@@ -16,6 +16,11 @@ _SAMPLED_AT_LIMIT = 200
 _MAX_LISTED = 1_000
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a single task is given to sort or to join."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
 def fingerprint(keys: Sequence[Column | str]) -> Column:
     """A 64-bit stand-in for a key of any length."""
     return F.xxhash64(*keys)
@@ -23,7 +28,7 @@ def fingerprint(keys: Sequence[Column | str]) -> Column:
 
 def hot_fingerprints(rows: DataFrame, by: Sequence[str]) -> list[int]:
     """The fingerprints of the groups above the row limit, largest first, a thousand at most."""
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = max_group_rows(rows.sparkSession)
     rate = min(1.0, _SAMPLED_AT_LIMIT / limit)
     largest = (
         rows.select(*by)

@@ -5,8 +5,8 @@ WITH listed AS (
     FROM store_meta
 ),
 variables AS (
-    SELECT unnest(['sales', 'customers', 'promo', 'school_holiday', 'competition_distance']) AS name,
-        unnest([1, 2, 3, 4, 5]) AS place
+    SELECT unnest([1, 2, 3, 4, 5]) AS place,
+        unnest(['sales', 'customers', 'promo', 'school_holiday', 'competition_distance']) AS name
 ),
 joined AS (
     SELECT [sales, customers, promo, school_holiday, competition_distance] AS figures,

@@ -18,7 +18,7 @@ def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_days(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """Find the dates that most exceeded the four weeks before, with their promotions and holidays."""
+    """Find the dates that most exceeded the four weeks before, and the events on them."""
     return chain.peak_days(read_history(spark, data_dir), n)
 
 
@@ -97,7 +97,9 @@ def sales_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.box_outliers(read_history(spark, data_dir), "sales")
 
 
-def scatter_sample(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 42) -> DataFrame:
+def scatter_sample(
+    spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 42
+) -> DataFrame:
     """Draw a repeatable random sample of the history, small enough to plot."""
     return sample_n(read_history(spark, data_dir), n, seed)
 

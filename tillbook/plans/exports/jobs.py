@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators.joins import enrich
 from tillbook.operators.ordering import number_rows
 from tillbook.operators.quality import cleaning_audit, enrich_audit
-from tillbook.operators.records import infer_schemas, rejected_lines
+from tillbook.operators.records import infer_schemas
 from tillbook.operators.reshape import by_dataset
 from tillbook.preparation import deliveries, inputs, updates
 from tillbook.preparation.inputs import FILL_STORE
@@ -115,8 +115,7 @@ def ingest_history_files(
 
 def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the delivered lines that cannot be loaded, each with its place and first fault."""
-    parsed = deliveries.parse_deliveries(read_deliveries(spark, data_dir))
-    return by_dataset(parsed, rejected_lines).drop("line")
+    return deliveries.faulty_lines(read_deliveries(spark, data_dir)).drop("line")
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,5 +60,5 @@ def forecast_global_model(
 
 
 def predict_open_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the chance of being open where the horizon does not say, tested on the last six weeks."""
+    """Give the chance of being open where the horizon does not say, and test it on the past."""
     return open_status.predict_open_status(*_panels(spark, data_dir))

@@ -6,7 +6,7 @@ Run again with the same ``output_dir``, a job takes in only the files that have
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schemas import HISTORY_LINES, LINES_SCHEMA, REPORTS, REPORTS_SCHEMA
-from tillbook.sources.folders import exists
+from tillbook.sources.paths import exists
 from tillbook.sources.scratch import new_folder
 from tillbook.sources.tables import read_history, read_stores, table_path
 from tillbook.streaming import files, monitors, tables

@@ -1,11 +1,13 @@
 """Loading delivered CSV lines, with the broken ones set aside."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.concurrency import in_parallel
 from tillbook.operators.records import PLACE, accepted_records, parse_lines, rejected_lines
 from tillbook.operators.reshape import by_dataset
 from tillbook.preparation.inputs import (
@@ -14,7 +16,7 @@ from tillbook.preparation.inputs import (
     HORIZON_EXPORT,
     prepare_forecast_inputs,
 )
-from tillbook.schemas import RECORD_SCHEMAS
+from tillbook.schemas import HISTORY_LINES, RECORD_SCHEMAS
 from tillbook.sources.csv_files import csv_sink
 from tillbook.sources.folders import append_new, publishing
 from tillbook.sources.scratch import materialize
@@ -27,15 +29,16 @@ class MalformedDateError(ValueError):
     """A delivered line holds a date that cannot be read."""
 
 
-def parse_deliveries(lines: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The lines of the history, the horizon and the store list, parsed by their declared schemas."""
-    return {kind: parse_lines(lines[kind], schema) for kind, schema in RECORD_SCHEMAS.items()}
+def faulty_lines(lines: Mapping[str, DataFrame]) -> DataFrame:
+    """The lines of each kind of delivery that would be rejected, with their first fault."""
+    parsed = {kind: parse_lines(table, RECORD_SCHEMAS[kind]) for kind, table in lines.items()}
+    return by_dataset(parsed, rejected_lines)
 
 
-def _parsed_once(parsed: DataFrame) -> DataFrame:
+def _parsed_once(lines: DataFrame, schema: StructType) -> DataFrame:
     """Store parsed lines for several uses, keeping the text of the faulty ones only."""
     faulty_text = F.when(F.col("reason").isNotNull(), F.col("line"))
-    return materialize(parsed.withColumn("line", faulty_text), "parsed-lines")
+    return materialize(parse_lines(lines, schema).withColumn("line", faulty_text), "parsed-lines")
 
 
 def load_lines(lines: DataFrame, schema: StructType, folder: str) -> DataFrame:
@@ -43,7 +46,7 @@ def load_lines(lines: DataFrame, schema: StructType, folder: str) -> DataFrame:
 
     A line is known by its file name and number, so loading the same files again adds nothing.
     """
-    parsed = _parsed_once(parse_lines(lines, schema))
+    parsed = _parsed_once(lines, schema)
     identity = ["file_name", "line_no"]
     append_new(rejected_lines(parsed), f"{folder}/{QUARANTINE}", identity)
     return append_new(accepted_records(parsed), f"{folder}/{RECORDS}", identity)
@@ -57,16 +60,23 @@ def export_deliveries(
     Both exports and the quarantine of rejected lines replace earlier ones in a single commit.
     With ``strict``, a malformed date stops the job before anything is written to ``folder``.
     """
-    parsed = {kind: _parsed_once(table) for kind, table in parse_deliveries(lines).items()}
+    spark = lines[HISTORY_LINES].sparkSession
+    parsing = {
+        kind: partial(_parsed_once, lines[kind], schema) for kind, schema in RECORD_SCHEMAS.items()
+    }
+    parsed = in_parallel(spark, parsing)
     rejected = by_dataset(parsed, rejected_lines)
     if strict:
         _refuse_malformed_dates(rejected)
     tables = (accepted_records(table).drop(*PLACE) for table in parsed.values())
     history, horizon = prepare_forecast_inputs(*tables, fill_store)
-    with publishing(history.sparkSession, folder) as staging:
-        csv_sink(history, f"{staging}/{HISTORY_EXPORT}")
-        csv_sink(horizon, f"{staging}/{HORIZON_EXPORT}")
-        rejected.write.parquet(f"{staging}/{QUARANTINE}")
+    with publishing(spark, folder) as staging:
+        writes = {
+            HISTORY_EXPORT: partial(csv_sink, history, f"{staging}/{HISTORY_EXPORT}"),
+            HORIZON_EXPORT: partial(csv_sink, horizon, f"{staging}/{HORIZON_EXPORT}"),
+            QUARANTINE: partial(rejected.write.parquet, f"{staging}/{QUARANTINE}"),
+        }
+        in_parallel(spark, writes)
     return history, horizon
 
 

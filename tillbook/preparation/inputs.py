@@ -15,6 +15,7 @@ from tillbook.functions.retail import is_closed, is_open
 from tillbook.operators.cleaning import fill_where, impute_median
 from tillbook.operators.joins import enrich, lookup
 from tillbook.schemas import HISTORY, HORIZON, STORES
+from tillbook.sources.scratch import materialize
 
 # The store whose plan is known to lack days on which it normally opens.
 FILL_STORE = "store_379"
@@ -24,7 +25,7 @@ HORIZON_EXPORT = "future-meta"
 
 
 def clean_horizon(horizon: DataFrame, fill_store: str = FILL_STORE) -> DataFrame:
-    """Count ``fill_store`` as open wherever its status is missing; other stores stay as they are."""
+    """Count ``fill_store`` as open wherever its status is missing; other stores are unchanged."""
     return fill_where(horizon, "open", 1, F.col("store_id") == fill_store)
 
 
@@ -72,6 +73,6 @@ def fill_open_by_habit(horizon: DataFrame, history: DataFrame) -> DataFrame:
     )
     known = F.col("open").isNotNull()
     gaps = horizon.where(~known).drop("open").withColumn("weekday", weekday_no("date"))
-    filled = lookup(gaps, habits, ["store_id", "weekday"]).select(*horizon.columns)
+    filled = lookup(gaps, materialize(habits, "habits"), ["store_id", "weekday"]).drop("weekday")
     untouched = horizon.where(known).withColumn("was_filled", F.lit(False))
     return untouched.unionByName(filled.withColumn("was_filled", known))

@@ -5,57 +5,23 @@ work, and its entries are then moved into place. A run that stops before the com
 nothing, and one that stops after it is completed by the next run. Displaced entries are kept
 under ``_replaced``: nothing is ever deleted here. Spark skips all three folders when reading.
 
-A folder has one writer at a time.
+A folder has one writer at a time, and lies on a file system that renames folders atomically.
 """
 
 import time
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_STAGING, _READY, _REPLACED = "_staging", "_ready", "_replaced"
-
-
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    file_system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
-    if not file_system.exists(destination.getParent()):
-        file_system.mkdirs(destination.getParent())
-    if not file_system.rename(origin, destination):
-        raise OSError(f"Could not move {source} to {target}")
-
+from tillbook.concurrency import in_parallel
+from tillbook.sources.paths import entries, move
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """``path`` from the root of its file system, without scheme and host."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getPath()
-
-
-def entries(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder`` that are not hidden; none if there is no such folder."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+_STAGING, _READY, _REPLACED = "_staging", "_ready", "_replaced"
 
 
 def finish_publishing(spark: SparkSession, folder: str) -> None:
@@ -65,9 +31,9 @@ def finish_publishing(spark: SparkSession, folder: str) -> None:
         standing = set(entries(spark, folder))
         for name in entries(spark, f"{ready}/new"):
             if name in standing:
-                _move(spark, f"{folder}/{name}", f"{ready}/old/{name}")
-            _move(spark, f"{ready}/new/{name}", f"{folder}/{name}")
-        _move(spark, ready, f"{folder}/{_REPLACED}/{run}")
+                move(spark, f"{folder}/{name}", f"{ready}/old/{name}")
+            move(spark, f"{ready}/new/{name}", f"{folder}/{name}")
+        move(spark, ready, f"{folder}/{_REPLACED}/{run}")
 
 
 @contextmanager
@@ -77,7 +43,7 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex}"
     staging = f"{folder}/{_STAGING}/{run}"
     yield f"{staging}/new"
-    _move(spark, staging, f"{folder}/{_READY}/{run}")
+    move(spark, staging, f"{folder}/{_READY}/{run}")
     finish_publishing(spark, folder)
 
 
@@ -93,13 +59,12 @@ def publish_tables(
     spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:
     """Write the tables side by side, as Parquet in ``folder/<name>``, and return them as stored."""
-    with publishing(spark, folder) as staging, ThreadPoolExecutor(len(tables)) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(spark)(table.write.parquet), f"{staging}/{name}")
+    with publishing(spark, folder) as staging:
+        writes = {
+            name: partial(table.write.parquet, f"{staging}/{name}")
             for name, table in tables.items()
-        ]
-        for write in writes:
-            write.result()
+        }
+        in_parallel(spark, writes)
     return {
         name: spark.read.schema(table.schema).parquet(f"{folder}/{name}")
         for name, table in tables.items()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.schemas import HISTORY_LINES, HORIZON_LINES, STORES_LINES
-from tillbook.sources.folders import absolute_path, exists
+from tillbook.sources.paths import absolute_path, exists
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table, table_path
 

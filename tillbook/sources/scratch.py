@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.paths import create_temporary
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,11 +30,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once, into a table in the shared folder, and return that table.
 
-    This cuts the lineage, and lets Spark plan later joins from the table's real size.
+    This cuts the lineage. The table is kept until the application ends.
     """
     spark = df.sparkSession
     folder = new_folder(spark, label)
-    df.write.parquet(folder)
+    create_temporary(spark, folder)
+    df.write.parquet(folder, mode="append")
     return spark.read.schema(df.schema).parquet(folder)
 
 

@@ -13,7 +13,8 @@ from tillbook.operators.distribution import outlier_side
 from tillbook.operators.effects import rolling_mean
 from tillbook.operators.joins import lookup
 from tillbook.operators.reshape import stack
-from tillbook.sources.folders import exists, finish_publishing, publish_tables, read_published
+from tillbook.sources.folders import finish_publishing, publish_tables, read_published
+from tillbook.sources.paths import exists
 from tillbook.streaming.runner import first_deliveries, start
 
 DAILY_TOTALS = "daily_totals"
