@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.analysis.store_days import dated
 from tillbook.functions.missing import all_known
 from tillbook.functions.retail import active_while_closed
-from tillbook.functions.stats import ratio, total
+from tillbook.functions.stats import clamp, ratio, total
 from tillbook.operators.continuity import (
     date_coverage,
     series_sizes,
@@ -124,8 +124,9 @@ def covariate_shift(history: DataFrame, horizon: DataFrame) -> DataFrame:
         .where("in_both")
     )
     before, after = (ratio(F.col(side), F.col(f"n_{side}")) for side in panels)
+    shift = F.sum(F.when(known, F.abs(before - after))) / 2
     return (
         values.join(sizes, flag)
         .groupBy(*flag, "n_history", "n_future")
-        .agg((F.sum(F.when(known, F.abs(before - after))) / 2).alias("shift"))
+        .agg(clamp(shift, 0, 1).alias("shift"))
     )

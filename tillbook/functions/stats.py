@@ -21,10 +21,14 @@ def varies(column: Column) -> Column:
     return F.min(column) < F.max(column)
 
 
+def clamp(column: Column, low: float, high: float) -> Column:
+    """The value, kept from ``low`` to ``high``; unlike with ``least``, null stays null."""
+    return F.when(column < low, low).when(column > high, high).otherwise(column)
+
+
 def correlation(covariance: Column, variance_x: Column, variance_y: Column) -> Column:
     """The correlation belonging to second moments, kept within -1 and 1."""
-    r = F.try_divide(covariance, F.sqrt(variance_x * variance_y))
-    return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
+    return clamp(F.try_divide(covariance, F.sqrt(variance_x * variance_y)), -1, 1)
 
 
 def pearson(x: Column, y: Column) -> Column:

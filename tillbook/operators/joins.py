@@ -8,7 +8,7 @@ from pyspark.sql.types import AtomicType
 
 from tillbook.functions.missing import named
 from tillbook.functions.stats import total
-from tillbook.operators.skew import fingerprint, hot_fingerprints
+from tillbook.operators.skew import fingerprint, hot_fingerprints, shuffle_partitions
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
@@ -62,7 +62,7 @@ def _fits_broadcast(table: DataFrame) -> bool:
 def _salted(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot: list[int]
 ) -> tuple[DataFrame, DataFrame]:
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     # Equal values of different types hash differently, so both sides use the types of ``rows``.
     keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in on]
     ways = F.when(fingerprint(keys).isin(hot), salts).otherwise(1)

@@ -21,7 +21,7 @@ CELL_POINTS = 1_024
 
 # Cell c is cut into the cells 4c to 4c + 3, starting from cell 1.
 _ROOT, _FAN_OUT = 1, 4
-_VISITORS_AT_ONCE = 128
+_CHUNK_ROWS = 128
 _ROUNDING_MARGIN = 1 + 1e-9
 
 
@@ -40,9 +40,10 @@ def nearest_neighbours(
     candidates = everyone.withColumn("twin", twin).where(F.col("twin") <= wanted)
     points, levels = _cut_into_cells(candidates, dimensions, max(cell_points, _FAN_OUT * wanted))
     seekers = points.where(F.col("twin") == 1).drop("twin")
+    unlimited = F.lit(float("inf"))
 
-    at_home = materialize(_search(seekers, points, wanted), "neighbours")
-    farthest = F.when(F.count("*") == wanted, F.max("distance")).otherwise(float("inf"))
+    at_home = materialize(_search(seekers.withColumn("radius", unlimited), points, wanted), "peers")
+    farthest = F.when(F.count("*") == wanted, F.max("distance")).otherwise(unlimited)
     radii = at_home.groupBy("id").agg(farthest.alias("radius"))
     visitors = _cells_in_reach(seekers.join(radii, "id"), levels, dimensions)
     found = at_home.unionByName(_search(visitors, points, wanted))
@@ -136,31 +137,37 @@ def _cells_in_reach(seekers: DataFrame, levels: Sequence[DataFrame], dimensions:
 
 
 def _search(visitors: DataFrame, points: DataFrame, wanted: int) -> DataFrame:
-    """For each visitor, the ``wanted`` nearest points of the cell that it visits."""
+    """For each visitor, the ``wanted`` nearest points within its radius in the cell it visits."""
 
-    def nearest_in_cell(visiting: pd.DataFrame, resident: pd.DataFrame) -> pd.DataFrame:
+    def search_cell(visiting: pd.DataFrame, resident: pd.DataFrame) -> pd.DataFrame:
         if visiting.empty or resident.empty:
             return pd.DataFrame()
         resident = resident.sort_values("peer_id")
-        targets, peers = np.stack(resident["peer_at"]), resident["peer_id"].to_numpy()
-        found = []
-        for start in range(0, len(visiting), _VISITORS_AT_ONCE):
-            chunk = visiting.iloc[start : start + _VISITORS_AT_ONCE]
-            distances = np.linalg.norm(np.stack(chunk["at"])[:, None] - targets, axis=2)
-            best = np.argsort(distances, axis=1, kind="stable")[:, :wanted]
-            columns = {
-                "id": np.repeat(chunk["id"].to_numpy(), best.shape[1]),
-                "peer_id": peers[best].ravel(),
-                "distance": np.take_along_axis(distances, best, axis=1).ravel(),
-            }
-            found.append(pd.DataFrame(columns))
-        return pd.concat(found)
+        peers, places = resident["peer_id"].to_numpy(), np.stack(resident["peer_at"], axis=1)
+        chunks = (visiting[i : i + _CHUNK_ROWS] for i in range(0, len(visiting), _CHUNK_ROWS))
+        return pd.concat(_nearest_peers(chunk, peers, places, wanted) for chunk in chunks)
 
     id_type = points.schema["id"].dataType.simpleString()
     residents = points.select("cell", "id", "at").toDF("peer_cell", "peer_id", "peer_at")
     return (
-        visitors.select("cell", "id", "at")
+        visitors.select("cell", "id", "at", "radius")
         .groupBy("cell")
         .cogroup(residents.groupBy("peer_cell"))
-        .applyInPandas(nearest_in_cell, f"id {id_type}, peer_id {id_type}, distance double")
+        .applyInPandas(search_cell, f"id {id_type}, peer_id {id_type}, distance double")
     )
+
+
+def _nearest_peers(
+    visitors: pd.DataFrame, peers: np.ndarray, places: np.ndarray, wanted: int
+) -> pd.DataFrame:
+    """``peers`` are sorted, and ``places`` holds their coordinates with one row per axis."""
+    axes = zip(np.stack(visitors["at"], axis=1), places)
+    distances = np.sqrt(sum((own[:, None] - theirs) ** 2 for own, theirs in axes))
+    in_reach = distances <= visitors["radius"].to_numpy()[:, None]
+    # Most visitors find nobody in reach, and are spared the sorting.
+    finders = np.flatnonzero(in_reach.any(axis=1))
+    best = np.argsort(distances[finders], axis=1, kind="stable")[:, :wanted]
+    who, whom = np.repeat(finders, best.shape[1]), best.ravel()
+    ids = visitors["id"].to_numpy()
+    found = pd.DataFrame({"id": ids[who], "peer_id": peers[whom], "distance": distances[who, whom]})
+    return found[in_reach[who, whom]]

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup, null_safe_join
+from tillbook.operators.skew import shuffle_partitions
 from tillbook.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -63,7 +64,7 @@ def number_rows(
     ``within``, the result's partitions are in order and so are the files written from it.
     """
     keys = _sort_keys([*within, *order])
-    ranges = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_RANGES)
+    ranges = min(shuffle_partitions(df.sparkSession), _MAX_RANGES)
     # Range limits are sampled anew in each run of a plan, so the ranges have to be pinned down.
     # The source partition, as a last key, lets a long run of equal rows span several ranges.
     ranged = checkpoint(

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.missing import all_known, present
 from tillbook.functions.stats import ratio, total, varies
-from tillbook.operators.skew import max_group_rows
+from tillbook.operators.skew import max_group_rows, shuffle_partitions
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 MEDIAN = {"median": 0.5}
 
-# Each band covers about 2% of the magnitude of its values, so 64-bit integers span 4,032 bands.
-_BANDS_PER_DOUBLING = 32
+_MIN_BANDS_PER_DOUBLING = 32
 
 
 def summarise(
@@ -76,10 +75,12 @@ def _rank_in_place(rows: DataFrame, by: Sequence[str], order: str, mass: Column)
 def _rank_in_bands(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Like ``_rank_in_place``, but a task sorts only the distinct values of one narrow band.
 
-    Only the totals of the bands meet in one place, to give each band its offset in the group.
+    Bands lie on a logarithmic scale, with at least one per shuffle partition between any value
+    and its double. Only their totals meet in one place, to give each its offset in the group.
     """
     number = F.coalesce(F.col("_value").cast("double"), F.lit(0.0))
-    band = F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * _BANDS_PER_DOUBLING)
+    per_doubling = max(shuffle_partitions(values.sparkSession), _MIN_BANDS_PER_DOUBLING)
+    band = F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * per_doubling)
     keys = [*by, "_band"]
     distinct = (
         values.groupBy(*by, "_value")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.missing import named
+from tillbook.operators.skew import shuffle_partitions
 
 
 def sample_n(df: DataFrame, n: int = 10_000, seed: int = 42) -> DataFrame:
@@ -38,8 +39,10 @@ def sample_n(df: DataFrame, n: int = 10_000, seed: int = 42) -> DataFrame:
     so_far = Window.partitionBy(*columns).orderBy("_copy")
     numbers = F.sequence(F.lit(1), F.least(copies, F.lit(n)).cast("int"))
     return (
-        earliest.withColumn("_copy", F.explode(numbers))
+        earliest.repartition(min(shuffle_partitions(df.sparkSession), max(n, 1)), *columns)
+        .withColumn("_copy", F.explode(numbers))
         .withColumn("_arrival", F.sum(wait(F.col("_copy"))).over(so_far))
+        .where(early)
         .orderBy("_arrival", *columns)
         .limit(n)
         .select(*columns)

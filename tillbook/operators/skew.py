@@ -21,6 +21,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a large group can be spread over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fingerprint(keys: Sequence[Column | str]) -> Column:
     """A 64-bit stand-in for a key of any length."""
     return F.xxhash64(*keys)

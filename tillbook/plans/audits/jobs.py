@@ -59,6 +59,11 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_dataset(inputs, lambda table: quality.quality_summary(table, "store_id"))
 
 
+def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of each input that are exact copies of another."""
+    return by_dataset(read_inputs(spark, data_dir), quality.duplicate_rows)
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the surplus rows per store-day in the panels, and per store in the store list."""
 

@@ -41,6 +41,12 @@ def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.describe_categorical(read_history(spark, data_dir))
 
 
+def named_store_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the distinct store ids of each input, leaving out rows that have none."""
+    inputs = read_inputs(spark, data_dir)
+    return by_dataset(inputs, lambda table: profile.distinct_count(table, "store_id"))
+
+
 def distance_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the shortest and the longest distance to a competitor."""
     return profile.column_range(read_stores(spark, data_dir), "competition_distance")
