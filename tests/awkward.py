@@ -219,7 +219,7 @@ def history_files() -> dict[str, list[str]]:
     lines = [csv_line(row) for row in history()[:900]]
     return {
         "north/history_1.csv": [HISTORY_HEADER, *lines[:700]],
-        "south east/history+2%.csv": [HISTORY_HEADER, *lines[700:]],
+        "south east/history+[2]%.csv": [HISTORY_HEADER, *lines[700:]],
         "north/history_broken.csv": [HISTORY_HEADER, *BROKEN_HISTORY_LINES],
         "history_header_only.csv": [HISTORY_HEADER],
     }

@@ -20,9 +20,7 @@ from tillbook.operators.skew import MAX_GROUP_ROWS_SETTING
 from tillbook.sources import folders
 
 TABLE_SCHEMAS = {
-    schemas.HISTORY: schemas.HISTORY_SCHEMA,
-    schemas.HORIZON: schemas.HORIZON_SCHEMA,
-    schemas.STORES: schemas.STORES_SCHEMA,
+    **schemas.INPUT_SCHEMAS,
     schemas.REPORTS: schemas.REPORTS_SCHEMA,
     **dict.fromkeys(schemas.RECORD_SCHEMAS, schemas.LINES_SCHEMA),
 }

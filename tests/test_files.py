@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests import awkward
-from tests.support import assert_rows, frame, run_sql, tuples, write_tables
+from tests import awkward, tiny
+from tests.support import assert_matches_sql, assert_rows, frame, run_sql, tuples, write_tables
 from tests.tiny import jan
+from tillbook.plans.audits.jobs import audit_inputs
 from tillbook.plans.catalog import stated_sql
 from tillbook.plans.exports import jobs
 from tillbook.preparation import deliveries
@@ -105,6 +106,17 @@ def test_plain_csv_files_give_both_exports_and_a_quarantine(spark, tmp_path):
     assert_rows(quarantined, [fault[2:] for fault in faults])
 
 
+@pytest.mark.parametrize("job", [audit_inputs, jobs.prepare_future])
+def test_jobs_read_plain_csv_files_like_tables(spark, tmp_path, job):
+    files = {
+        "sales_2024.csv": [awkward.HISTORY_HEADER, *map(awkward.csv_line, tiny.HISTORY)],
+        "plans [new]/future.csv": [awkward.HORIZON_HEADER, *map(awkward.csv_line, tiny.HORIZON)],
+        "meta.csv": [awkward.STORES_HEADER, *map(awkward.csv_line, tiny.STORES)],
+    }
+    result = job(spark, awkward.deliver(tmp_path / "csv", files))
+    assert_matches_sql(result, write_tables(tmp_path / "same", **tiny.TABLES), stated_sql(job))
+
+
 def test_strict_mode_stops_before_anything_is_written(spark, awkward_dir, tmp_path):
     with pytest.raises(deliveries.MalformedDateError, match=r"broken.csv, line \d+: s,2023"):
         jobs.export_from_files(spark, awkward_dir, str(tmp_path / "out"), strict=True)

@@ -52,8 +52,7 @@ WRITTEN = {
 
 @pytest.fixture
 def tiny_dir(tmp_path):
-    rows = {"store_days": tiny.HISTORY, "future_days": tiny.HORIZON, "store_meta": tiny.STORES}
-    return write_tables(tmp_path / "in", **rows)
+    return write_tables(tmp_path / "in", **tiny.TABLES)
 
 
 @pytest.mark.parametrize("job", WRITTEN, ids=lambda job: job.__name__)

@@ -39,3 +39,5 @@ STORES = [
     ("store_2", "b", "c", None),
     ("store_4", "a", "c", 305.0),
 ]
+
+TABLES = {"store_days": HISTORY, "future_days": HORIZON, "store_meta": STORES}

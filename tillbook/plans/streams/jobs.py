@@ -6,9 +6,8 @@ Run again with the same ``output_dir``, a job takes in only the files that have
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schemas import HISTORY_LINES, LINES_SCHEMA, REPORTS, REPORTS_SCHEMA
-from tillbook.sources.paths import exists
 from tillbook.sources.scratch import new_folder
-from tillbook.sources.tables import read_history, read_stores, table_path
+from tillbook.sources.tables import has_table, read_history, read_stores
 from tillbook.streaming import files, monitors, tables
 from tillbook.streaming.runner import stream_table
 
@@ -79,7 +78,7 @@ def stream_file_ingest(
 ) -> DataFrame:
     """Load history lines, or else history CSV files, as they land; return the ledger per file."""
     folder = output_dir or new_folder(spark, "file-ingest")
-    if exists(spark, table_path(data_dir, HISTORY_LINES)):
+    if has_table(spark, data_dir, HISTORY_LINES):
         lines = stream_table(spark, data_dir, HISTORY_LINES, LINES_SCHEMA)
         query = files.start_line_ingest(lines, folder)
     else:

@@ -73,9 +73,18 @@ LINES_SCHEMA = StructType(
     ]
 )
 
+INPUT_SCHEMAS = {HISTORY: HISTORY_SCHEMA, HORIZON: HORIZON_SCHEMA, STORES: STORES_SCHEMA}
+
 # The record that each kind of delivered CSV line holds.
 RECORD_SCHEMAS = {
     HISTORY_LINES: HISTORY_SCHEMA,
     HORIZON_LINES: HORIZON_SCHEMA,
     STORES_LINES: STORES_SCHEMA,
 }
+
+# How the CSV files are named that stand in for a table.
+FILE_PATTERNS = {
+    **dict.fromkeys((HISTORY, HISTORY_LINES), "{history,sales}*.csv"),
+    **dict.fromkeys((HORIZON, HORIZON_LINES), "future*.csv"),
+    **dict.fromkeys((STORES, STORES_LINES), "{stores,meta}*.csv"),
+}

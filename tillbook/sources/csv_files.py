@@ -26,7 +26,7 @@ _DIALECT = {
 
 def csv_scan(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | None = None,
     missing: Sequence[str] = MISSING_TOKENS,
     multi_line: bool = False,
@@ -38,7 +38,9 @@ def csv_scan(
     from all rows. ``multi_line`` allows line breaks inside quotes, at the price of one task per
     file. To set bad lines aside instead of failing, use ``sources.lines``.
     """
-    raw = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **_DIALECT)
+    raw = spark.read.csv(
+        path, mode="FAILFAST", multiLine=multi_line, enforceSchema=False, **_DIALECT
+    )
     texts = raw.select(*(null_if_missing(named(name), missing).alias(name) for name in raw.columns))
     if schema is None:
         inferred = (inferred_type(named(name), SCIENTIFIC_NUMBER) for name in texts.columns)
@@ -46,7 +48,7 @@ def csv_scan(
     else:
         absent = [name for name in schema.names if name not in texts.columns]
         if absent:
-            raise ValueError(f"{path} lacks the columns {absent}")
+            raise ValueError(f"The header {texts.columns} lacks the columns {absent}")
         types = {field.name: field.dataType for field in schema}
     return texts.select(*(_convert(name, types.get(name, StringType())) for name in texts.columns))
 

@@ -1,54 +1,37 @@
 """Delivered CSV files as a table of numbered lines, ready to be checked one by one."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.schemas import HISTORY_LINES, HORIZON_LINES, STORES_LINES
-from tillbook.sources.paths import absolute_path, exists
+from tillbook.schemas import RECORD_SCHEMAS
+from tillbook.sources.paths import absolute_path
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import read_table, table_path
-
-# How the files of each kind are named, anywhere below the input folder.
-FILE_PATTERNS = {
-    HISTORY_LINES: "{history,sales}*.csv",
-    HORIZON_LINES: "future*.csv",
-    STORES_LINES: "{stores,meta}*.csv",
-}
+from tillbook.sources.tables import csv_paths, has_table, read_table
 
 
 def read_delivery(spark: SparkSession, input_dir: str, kind: str) -> DataFrame:
     """The lines of one kind: the line table of that name if there is one, else the CSV files."""
-    if exists(spark, table_path(input_dir, kind)):
+    if has_table(spark, input_dir, kind):
         return read_table(spark, input_dir, kind)
-    text = spark.read.text(input_dir, pathGlobFilter=FILE_PATTERNS[kind], recursiveFileLookup=True)
-    if not text.inputFiles():
-        raise FileNotFoundError(f"{input_dir} holds neither {kind} nor {FILE_PATTERNS[kind]}")
-    return _number_lines(text, input_dir)
+    return read_files(spark, csv_paths(spark, input_dir, kind), input_dir)
 
 
 def read_deliveries(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
     """The lines of the history, the horizon and the store list, in this order, by kind."""
-    return {kind: read_delivery(spark, input_dir, kind) for kind in FILE_PATTERNS}
-
-
-def read_files(spark: SparkSession, paths: Sequence[str], input_dir: str) -> DataFrame:
-    """The lines of the given files, which lie below ``input_dir``."""
-    return _number_lines(spark.read.text(list(paths)), input_dir)
+    return {kind: read_delivery(spark, input_dir, kind) for kind in RECORD_SCHEMAS}
 
 
-def _number_lines(text: DataFrame, input_dir: str) -> DataFrame:
-    """Number the lines of each file without bringing a file into one task.
+def read_files(spark: SparkSession, paths: list[str], input_dir: str) -> DataFrame:
+    """Number the lines of files that lie below ``input_dir``, each in as many tasks as it needs.
 
     Spark reads a large file in blocks, and ids are consecutive within a block. A line's number
     is its place in the block plus the sizes of the blocks before it.
     """
     block = ["file_name", "block_start"]
     lines = materialize(
-        text.select(
+        spark.read.text(paths).select(
             F.monotonically_increasing_id().alias("line_id"),
-            _relative_name(absolute_path(text.sparkSession, input_dir)).alias("file_name"),
+            _relative_name(absolute_path(spark, input_dir)).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("value").alias("line"),
         ),

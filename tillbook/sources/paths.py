@@ -1,5 +1,8 @@
 """Paths on any file system that Spark can reach, through Hadoop's ``FileSystem``."""
 
+import re
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -22,6 +25,11 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def literal_path(uri: str) -> str:
+    """Turn the URI by which Spark lists a file into a path that matches only that file."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder`` that are not hidden; none if there is no such folder."""
     file_system, location = _locate(spark, folder)

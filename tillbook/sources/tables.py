@@ -1,8 +1,10 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The input tables of a data folder: ``<name>.parquet``, or else plain CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.schemas import HISTORY, HORIZON, REPORTS, STORES
+from tillbook.schemas import FILE_PATTERNS, HISTORY, HORIZON, INPUT_SCHEMAS, REPORTS, STORES
+from tillbook.sources.csv_files import csv_scan
+from tillbook.sources.paths import exists, literal_path
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -10,8 +12,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds table ``name`` as Parquet."""
+    return exists(spark, table_path(data_dir, name))
+
+
+def csv_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The CSV files that stand in for table ``name``, anywhere below the folder."""
+    pattern = FILE_PATTERNS[name]
+    found = spark.read.text(data_dir, pathGlobFilter=pattern, recursiveFileLookup=True).inputFiles()
+    if not found:
+        raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {pattern}")
+    return [literal_path(uri) for uri in found]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Table ``name`` with the schema it was stored with."""
+    """Table ``name`` as it was stored, or its CSV files under the declared schema."""
+    if name in INPUT_SCHEMAS and not has_table(spark, data_dir, name):
+        return csv_scan(spark, csv_paths(spark, data_dir, name), INPUT_SCHEMAS[name])
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -8,9 +8,10 @@ from pyspark.sql.types import StructType
 from tillbook.functions.stats import total
 from tillbook.operators import records
 from tillbook.preparation.deliveries import QUARANTINE, RECORDS
-from tillbook.schemas import HISTORY_LINES, HISTORY_SCHEMA
+from tillbook.schemas import FILE_PATTERNS, HISTORY_LINES, HISTORY_SCHEMA
 from tillbook.sources.folders import publish_load, read_published
-from tillbook.sources.lines import FILE_PATTERNS, read_files
+from tillbook.sources.lines import read_files
+from tillbook.sources.paths import literal_path
 from tillbook.streaming.runner import each_batch, start
 
 LEDGER = "ledger"
@@ -56,7 +57,7 @@ def start_file_ingest(
     """
 
     def store(listing: DataFrame, number: int) -> None:
-        paths = [row.path for row in listing.collect()]
+        paths = [literal_path(row.file_path) for row in listing.collect()]
         if paths:
             lines = read_files(spark, paths, landing_dir)
             _store_batch(records.parse_lines(lines, HISTORY_SCHEMA), folder, number)
@@ -68,8 +69,8 @@ def start_file_ingest(
         pathGlobFilter=FILE_PATTERNS[HISTORY_LINES],
         recursiveFileLookup=True,
         maxFilesPerTrigger=MAX_BATCH_FILES,
-    )
-    return start(listing.select("path").writeStream.foreachBatch(store), folder, interval)
+    ).select("_metadata.file_path")
+    return start(listing.writeStream.foreachBatch(store), folder, interval)
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
