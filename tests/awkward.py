@@ -125,6 +125,9 @@ def history() -> list[tuple]:
         *fixed("symmetric", [10] * 30 + [50] * 30 + [10] * 30),
         *fixed("long_tail", [100, 101, 102, 103] * 2 + [round(100 + 1.7**n) for n in range(22)]),
         *fixed("single", [9]),
+        ("st\u00f6re_379 (annex)", _day(3), 5, 1, 1, 0, "0", 0),
+        ("store_10", _day(-90), 5, 1, 1, 0, "0", 0),
+        ("store_10", _day(150), 5, 1, 1, 0, "0", 0),
         ("undated", None, 5, 1, 1, 0, "0", 0),
         ("ancient", date(1969, 12, 30), 5, 1, 1, 0, "0", 0),
         ("ancient", date(1970, 1, 2), 6, 1, 1, 1, "0", 0),

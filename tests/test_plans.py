@@ -6,10 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, sample_dir, settings, tuples
+from tests.support import assert_matches_sql, final_plan, sample_dir, settings, tuples
 from tillbook.operators import skew
 from tillbook.operators.joins import lookup
-from tillbook.plans.catalog import all_jobs
+from tillbook.plans.catalog import all_jobs, stated_sql
 
 JOBS = all_jobs()
 
@@ -100,3 +100,15 @@ def test_each_line_is_split_once_and_never_shuffled(spark):
     plan = _plan(spark, "validate_input_files")
     assert plan.count("split(") == 3
     assert "Exchange" not in plan
+
+
+@pytest.mark.usefixtures("large_data_routes")
+@pytest.mark.parametrize("name", ["sorted_history_export", "store_outlier_rows"])
+def test_a_result_outlives_everything_that_executors_held(spark, awkward_dir, name):
+    result = JOBS[name](spark, awkward_dir)
+    result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_matches_sql(result, awkward_dir, stated_sql(JOBS[name]))

@@ -18,9 +18,9 @@ from tillbook.forecasting.smoothing import (
     smoothed_forecast,
     smoothed_state,
 )
-from tillbook.functions.dates import WEEKDAYS, weekday_no
+from tillbook.functions.dates import weekday_no
 from tillbook.functions.labels import constant, record
-from tillbook.functions.stats import not_negative, ratio
+from tillbook.functions.stats import not_negative
 from tillbook.schemas import STORE_DAY
 from tillbook.sources.scratch import materialize
 
@@ -46,36 +46,35 @@ def _candidates() -> Column:
     return constant(CANDIDATES, f"array<{model_type}>")
 
 
-def _promo_lift(counted: Column) -> Column:
-    """Aggregate: sales with a promotion over sales without, on the weekdays that have both."""
-    sides = [F.lit(0.0), F.lit(0.0)]
-    for number in range(1, len(WEEKDAYS) + 1):
-        day = counted & (weekday_no("date") == number)
-        means = [F.avg(F.when(day & (F.col("promo") == flag), F.col("sales"))) for flag in (1, 0)]
-        paired = (means[0] > 0) & (means[1] > 0)
-        sides = [side + F.when(paired, mean).otherwise(0.0) for side, mean in zip(sides, means)]
-    return F.coalesce(ratio(*sides), F.lit(1.0))
-
-
 def _series(history: DataFrame, holdout_days: int) -> DataFrame:
-    """One row per store: its days before and in the test period, and its promotion lifts."""
+    """One row per store: its days before and in the test period, and its promotion lifts.
+
+    A lift is sales with a promotion over sales without, on the weekdays that have both.
+    """
     last_date = F.max("date").over(Window.partitionBy("store_id"))
-    tested = F.col("tested")
+    tested, day = F.col("tested"), F.struct("date", "weekday", "promo", "sales")
+    periods = {"training": ~tested, "test": tested}
+    lifts = {"training_lift": ~tested, "whole_lift": F.lit(True)}
 
-    def days(chosen: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(chosen, F.struct("date", "promo", "sales"))))
+    def means(counted: Column) -> Column:
+        on, off = (F.avg(F.when(counted & (F.col("promo") == n), F.col("sales"))) for n in (1, 0))
+        return F.when((on > 0) & (off > 0), record(on=on, off=off))
 
     return (
         open_day_means(history)
         .withColumn("tested", F.datediff(last_date, "date") < holdout_days)
+        .withColumn("weekday", weekday_no("date"))
+        .groupBy("store_id", "weekday")
+        .agg(
+            *(F.collect_list(F.when(chosen, day)).alias(name) for name, chosen in periods.items()),
+            *(means(counted).alias(name) for name, counted in lifts.items()),
+        )
         .groupBy("store_id")
         .agg(
-            days(~tested).alias("training"),
-            days(tested).alias("test"),
-            _promo_lift(~tested).alias("training_lift"),
-            _promo_lift(F.lit(True)).alias("whole_lift"),
-            F.stddev_pop("sales").alias("spread"),
+            *(F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in periods),
+            *((F.sum(f"{name}.on") / F.sum(f"{name}.off")).alias(name) for name in lifts),
         )
+        .fillna(1.0, list(lifts))
     )
 
 
@@ -86,7 +85,7 @@ def _predict(tasks: DataFrame) -> DataFrame:
         return F.when(day["promo"] == 1, F.col("lift")).otherwise(1.0)
 
     def without_boost(day: Column) -> Column:
-        return record(date=day["date"], sales=day["sales"] / boost(day))
+        return day.withField("sales", day["sales"] / boost(day))
 
     def day_numbers(days: str) -> Column:
         return F.transform(days, lambda day: F.unix_date(day["date"]))
@@ -170,17 +169,20 @@ def select_and_forecast(
     targets = planned.groupBy("store_id").agg(
         F.collect_list(F.struct("date", "promo")).alias("targets")
     )
+    past = F.concat("training", "test")
+    # Without a test, a quarter of the range of sales stands in for the standard error.
+    rough_spread = (F.array_max(past["sales"]) - F.array_min(past["sales"])) / 4
     tasks = materialize(
         series.join(targets, "store_id")
         .join(_best_models(series), "store_id", "left")
         .select(
             "store_id",
-            F.concat("training", "test").alias("past"),
+            past.alias("past"),
             "targets",
             F.col("whole_lift").alias("lift"),
             F.coalesce("model", _candidates()[0]).alias("model"),
             F.col("mae").alias("holdout_mae"),
-            F.coalesce("rmse", "spread").alias("spread"),
+            F.coalesce("rmse", rough_spread).alias("spread"),
         ),
         "chosen-models",
     )

@@ -15,14 +15,14 @@ WEEKDAY_GAIN = 0.1
 def smoothed_state(
     series: Column, level_gain: Column | float, weekday_gain: Column | float
 ) -> Column:
-    """Fold a sorted, non-empty array of ``date`` and ``sales`` into an array of eight numbers.
+    """Fold a non-empty array of ``weekday`` and ``sales``, in date order, into eight numbers.
 
     Place 0 holds the final level and places 1 to 7 the final terms of the weekdays.
     """
     weekdays = range(1, len(WEEKDAYS) + 1)
 
     def step(state: Column, day: Column) -> Column:
-        weekday = weekday_no(day["date"])
+        weekday = day["weekday"]
         error = day["sales"] - state[0] - state[weekday]
         terms = (
             F.when(weekday == number, state[number] + error * weekday_gain).otherwise(state[number])
@@ -48,7 +48,8 @@ def smoothing_forecast(
 
     A store's series is one array with a value per day, so the calendar bounds its length.
     """
-    series = F.sort_array(F.collect_list(F.struct("date", "sales")))
+    day = F.struct("date", weekday_no("date").alias("weekday"), "sales")
+    series = F.sort_array(F.collect_list(day))
     state = smoothed_state(F.col("series"), level_gain, weekday_gain)
     states = (
         open_day_means(history)

@@ -112,14 +112,14 @@ def day_runs(blocks: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _reported_pieces(df: DataFrame, key: str, date: str) -> DataFrame:
+    blocks = df.where(all_known(key, date)).groupBy(key, block_of(date).alias("block"))
+    return _pieces(blocks.agg(day_set(date).alias("days")), key)
+
+
 def gap_runs(df: DataFrame, key: str, date: str) -> DataFrame:
     """Per unbroken stretch of missing days: its ``gap_start``, ``gap_end`` and ``n_days``."""
-    blocks = (
-        df.where(all_known(key, date))
-        .groupBy(key, block_of(date).alias("block"))
-        .agg(day_set(date).alias("days"))
-    )
-    between = _pieces(blocks, key).select(
+    between = _reported_pieces(df, key, date).select(
         key,
         F.date_add("previous", 1).alias("gap_start"),
         F.date_sub("first", 1).alias("gap_end"),
@@ -134,6 +134,20 @@ def missing_dates(df: DataFrame, key: str, date: str) -> DataFrame:
     return gap_runs(df, key, date).select(key, days.alias("missing_date"))
 
 
+def isolated_dates(df: DataFrame, key: str, date: str, min_distance: int = 28) -> DataFrame:
+    """Dates with ``min_distance`` or more ``days_to_nearest`` other date of their series."""
+    if min_distance < 2:
+        raise ValueError("A date next to another one is not isolated")
+    following = F.lead("first").over(Window.partitionBy(key).orderBy("first"))
+    nearest = F.least(F.datediff("first", "previous"), F.datediff(following, "last"))
+    return (
+        _reported_pieces(df, key, date)
+        .withColumn("days_to_nearest", nearest)
+        .where((F.col("first") == F.col("last")) & (F.col("days_to_nearest") >= min_distance))
+        .select(key, F.col("first").alias(date), "days_to_nearest")
+    )
+
+
 def observations_per_key(df: DataFrame, key: str, date: str) -> DataFrame:
     """Per key: ``n_obs``, its rows with a date. Repeats count, and the number may be 0."""
     return df.where(all_known(key)).groupBy(key).agg(F.count(date).alias("n_obs"))

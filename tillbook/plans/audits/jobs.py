@@ -2,15 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analysis import audits, readiness
+from tillbook.analysis import audits, readiness, suspects
 from tillbook.functions.retail import is_closed
 from tillbook.operators import key_sets, quality
 from tillbook.operators.profile import schema_profile
 from tillbook.operators.reshape import by_dataset
-from tillbook.schemas import HISTORY, HORIZON, MEASURES, STORE_DAY
+from tillbook.schemas import MEASURES, STORE_DAY
 from tillbook.sources.folders import publish_tables
 from tillbook.sources.scratch import materialize, new_folder
-from tillbook.sources.tables import read_history, read_horizon, read_inputs, read_stores
+from tillbook.sources.tables import (
+    read_history,
+    read_horizon,
+    read_inputs,
+    read_panels,
+    read_stores,
+)
 
 
 def _publish(spark: SparkSession, report: audits.Report, output_dir: str | None) -> DataFrame:
@@ -75,7 +81,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the store-days that a panel repeats, and the columns in which their rows disagree."""
-    panels = {HISTORY: read_history(spark, data_dir), HORIZON: read_horizon(spark, data_dir)}
+    panels = read_panels(spark, data_dir)
     return by_dataset(panels, lambda panel: quality.repeated_keys(panel, STORE_DAY))
 
 
@@ -109,6 +115,18 @@ def store_coverage_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.coverage_differences(read_inputs(spark, data_dir))
 
 
+def store_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find unlisted ids that differ from a listed one only in case, blanks, accents or a remark."""
+    stores = read_stores(spark, data_dir)
+    panels = read_panels(spark, data_dir)
+    return by_dataset(panels, lambda panel: suspects.id_variants(panel, stores))
+
+
+def stuck_sales_runs(spark: SparkSession, data_dir: str, min_days: int = 7) -> DataFrame:
+    """Find stores that report the very same sales on one open day after another."""
+    return suspects.stuck_runs(read_history(spark, data_dir), min_days)
+
+
 def store_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather all checks per store, and say whether it is ready to be forecast."""
     return readiness.quality_scorecard(*read_inputs(spark, data_dir).values())

@@ -7,13 +7,13 @@ from tillbook.operators import continuity
 from tillbook.operators.ordering import recent_history
 from tillbook.operators.reshape import by_dataset
 from tillbook.preparation.inputs import FILL_STORE
-from tillbook.schemas import HISTORY, HORIZON, STORE_DAY
-from tillbook.sources.tables import read_history, read_horizon
+from tillbook.schemas import STORE_DAY
+from tillbook.sources.tables import read_history, read_horizon, read_panels
 
 
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the first date, the last date and the number of dates of both panels."""
-    panels = {HISTORY: read_history(spark, data_dir), HORIZON: read_horizon(spark, data_dir)}
+    panels = read_panels(spark, data_dir)
     return by_dataset(panels, lambda panel: continuity.date_coverage(panel, "date"))
 
 
@@ -48,6 +48,11 @@ def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return continuity.missing_dates(read_history(spark, data_dir), *STORE_DAY)
 
 
+def isolated_store_days(spark: SparkSession, data_dir: str, min_distance: int = 28) -> DataFrame:
+    """List store-days far from all others, as a reset till clock leaves them; they feign gaps."""
+    return continuity.isolated_dates(read_history(spark, data_dir), *STORE_DAY, min_distance)
+
+
 def dense_store_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exactly one row per store and day, filling holes from the same weekday before."""
     return series.dense_calendar(read_history(spark, data_dir))

@@ -9,16 +9,12 @@ from tillbook.forecasting.model_selection import select_and_forecast
 from tillbook.forecasting.smoothing import smoothing_forecast
 from tillbook.forecasting.store_regression import regression_forecast
 from tillbook.sources.scratch import new_folder
-from tillbook.sources.tables import read_history, read_horizon, read_inputs
-
-
-def _panels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_history(spark, data_dir), read_horizon(spark, data_dir)
+from tillbook.sources.tables import read_history, read_inputs, read_panels
 
 
 def forecast_seasonal_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each day with the store's last open day of the same weekday."""
-    return baselines.seasonal_naive(*_panels(spark, data_dir))
+    return baselines.seasonal_naive(*read_panels(spark, data_dir).values())
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
@@ -33,22 +29,22 @@ def forecast_new_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each horizon row a likely range, from the store's comparable days of the last year."""
-    return empirical_intervals(*_panels(spark, data_dir))
+    return empirical_intervals(*read_panels(spark, data_dir).values())
 
 
 def forecast_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each store by exponential smoothing with a weekly season."""
-    return smoothing_forecast(*_panels(spark, data_dir))
+    return smoothing_forecast(*read_panels(spark, data_dir).values())
 
 
 def forecast_store_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each store with its own ridge regression on what is known ahead."""
-    return regression_forecast(*_panels(spark, data_dir))
+    return regression_forecast(*read_panels(spark, data_dir).values())
 
 
 def forecast_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each store's best smoothing or autoregressive model, and forecast with intervals."""
-    return select_and_forecast(*_panels(spark, data_dir))
+    return select_and_forecast(*read_panels(spark, data_dir).values())
 
 
 def forecast_global_model(
@@ -61,4 +57,4 @@ def forecast_global_model(
 
 def predict_open_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the chance of being open where the horizon does not say, and test it on the past."""
-    return open_status.predict_open_status(*_panels(spark, data_dir))
+    return open_status.predict_open_status(*read_panels(spark, data_dir).values())

@@ -53,6 +53,11 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, REPORTS)
 
 
+def read_panels(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The history and the horizon, in this order, by table name."""
+    return {name: read_table(spark, data_dir, name) for name in (HISTORY, HORIZON)}
+
+
 def read_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The history, the horizon and the store list, in this order, by table name."""
     return {name: read_table(spark, data_dir, name) for name in (HISTORY, HORIZON, STORES)}
