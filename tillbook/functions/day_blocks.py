@@ -30,6 +30,7 @@ def without(days: Column, others: Column) -> Column:
 
 def dates_in(block: Column, days: Column) -> Column:
     """The sorted array of the dates in a bitmap."""
+    # Only the places from the lowest to the highest set bit need a look.
     digits = F.bin(days)
     highest = F.length(digits) - 1
     lowest = F.length(F.substring_index(digits, "1", -1))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.concurrency import in_parallel
-from tillbook.sources.paths import entries, move
+from tillbook.sources.paths import entries, exists, move
 
 _STAGING, _READY, _REPLACED = "_staging", "_ready", "_replaced"
 
@@ -28,9 +28,8 @@ def finish_publishing(spark: SparkSession, folder: str) -> None:
     """Move everything that was committed for ``folder`` into place. Safe to repeat."""
     for run in entries(spark, f"{folder}/{_READY}"):
         ready = f"{folder}/{_READY}/{run}"
-        standing = set(entries(spark, folder))
         for name in entries(spark, f"{ready}/new"):
-            if name in standing:
+            if exists(spark, f"{folder}/{name}"):
                 move(spark, f"{folder}/{name}", f"{ready}/old/{name}")
             move(spark, f"{ready}/new/{name}", f"{folder}/{name}")
         move(spark, ready, f"{folder}/{_REPLACED}/{run}")
@@ -49,7 +48,7 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
 
 def read_published(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet table in ``folder``, which is empty until something has been published."""
-    if not entries(spark, folder):
+    if not any(entries(spark, folder)):
         nothing = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
         return spark.range(0).select(*nothing)
     return spark.read.schema(schema).parquet(folder).select(*schema.names)
@@ -83,7 +82,7 @@ def publish_partitions(rows: DataFrame, folder: str, column: str) -> None:
 def create_partitions(rows: DataFrame, folder: str, column: str) -> None:
     """Start a partitioned table from ``rows``, unless an earlier run has already done so."""
     finish_publishing(rows.sparkSession, folder)
-    if not entries(rows.sparkSession, folder):
+    if not any(entries(rows.sparkSession, folder)):
         publish_partitions(rows, folder, column)
 
 

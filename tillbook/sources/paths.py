@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach, through Hadoop's ``FileSystem``."""
 
 import re
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -30,13 +31,12 @@ def literal_path(uri: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
 
 
-def entries(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder`` that are not hidden; none if there is no such folder."""
+def entries(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in ``folder`` that are not hidden; none if there is no such folder."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    listing = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (status.getPath().getName() for status in listing)
+    return (name for name in names if not name.startswith(("_", ".")))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
