@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, tuples
 from tests.tiny import jan
+from tillbook.analysis import readiness
 from tillbook.operators import continuity, effects
 from tillbook.operators.reshape import reindex
 from tillbook.schemas import STORE_DAY
@@ -68,3 +69,15 @@ def test_groups_without_values_stay_and_rows_without_a_group_go(spark):
 def test_reindexing_adds_absent_labels_and_drops_unlisted_ones(spark):
     df = frame(spark, [("x", 1), ("y", 2)], "label string, n int")
     assert tuples(reindex(df, "label", ["z", "x"])) == [(1, "z", None), (2, "x", 1)]
+
+
+def test_a_store_is_ready_and_aligned_only_if_nothing_is_amiss(history, horizon, stores):
+    scorecard = readiness.quality_scorecard(history, horizon, stores)
+    assert scorecard.where("ready").isEmpty()
+    filled = readiness.quality_scorecard(history, horizon.fillna({"open": 1}), stores)
+    assert tuples(filled.where("ready").select("store_id")) == [("store_1",)]
+    alignment = readiness.horizon_alignment(history, horizon)
+    assert_rows(
+        alignment.select("lead_days", "aligned"),
+        [(1, True), (4, False), (None, False), (None, False)],
+    )

@@ -52,9 +52,11 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in stored.inputFiles())
 
 
-def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        paths.create_temporary(spark, str(tmp_path))
+def test_a_stored_batch_is_removed_after_use(spark):
+    with scratch.stored_batch(spark.range(3), spark) as rows:
+        files = rows.inputFiles()
+        assert files and rows.count() == 3
+    assert not any(paths.exists(spark, path) for path in files)
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -20,6 +20,8 @@ from tillbook.plans.catalog import jobs_of, stated_sql
 from tillbook.plans.exports.jobs import ingest_history_files
 from tillbook.plans.streams import jobs
 from tillbook.schemas import HISTORY, HISTORY_LINES, REPORTS, STORES
+from tillbook.streaming import tables
+from tillbook.streaming.runner import stream_table
 
 STREAMS = jobs_of("streams")
 PARTS = 3
@@ -33,7 +35,8 @@ def _arrive(data_dir: Path, part: int) -> str:
             folder = data_dir / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
             table = arrow_table(rows[part::PARTS] if feed else rows, TABLE_SCHEMAS[name])
-            pq.write_table(table, folder / f"part-{part}.parquet")
+            pq.write_table(table, folder / "_arriving")
+            (folder / "_arriving").rename(folder / f"part-{part}.parquet")
     return str(data_dir)
 
 
@@ -74,6 +77,22 @@ def test_a_stop_while_months_are_being_swapped_loses_none(spark, awkward_dir, tm
     assert_matches_sql(result, awkward_dir, stated_sql(job))
 
 
+def test_a_running_stream_takes_in_new_files_in_few_output_files(spark, awkward_dir, tmp_path):
+    reports = stream_table(spark, _arrive(tmp_path / "feed", 0), REPORTS, TABLE_SCHEMAS[REPORTS])
+    output = tmp_path / "out"
+    query = tables.start_latest_store_days(reports, str(output), interval="1 second")
+    try:
+        for part in range(1, PARTS):
+            query.processAllAvailable()
+            _arrive(tmp_path / "feed", part)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    latest = tables.read_latest_store_days(spark, str(output))
+    assert_matches_sql(latest, awkward_dir, stated_sql(jobs.stream_latest_store_days))
+    assert len(latest.inputFiles()) == len(list((output / tables.LATEST).glob("month=*")))
+
+
 def test_csv_files_are_loaded_as_they_land(spark, tmp_path):
     files = awkward.history_files()
     for names in (list(files)[:2], list(files)[2:]):

@@ -8,7 +8,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -16,13 +16,13 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme and host."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().getPath()
 
 
@@ -33,7 +33,7 @@ def literal_path(uri: str) -> str:
 
 def entries(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in ``folder`` that are not hidden; none if there is no such folder."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     listing = file_system.listStatus(location) if file_system.exists(location) else []
     names = (status.getPath().getName() for status in listing)
     return (name for name in names if not name.startswith(("_", ".")))
@@ -41,18 +41,9 @@ def entries(spark: SparkSession, folder: str) -> Iterator[str]:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet; its parents are created."""
-    file_system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    file_system, origin = locate(spark, source)
+    _, destination = locate(spark, target)
     if not file_system.exists(destination.getParent()):
         file_system.mkdirs(destination.getParent())
     if file_system.exists(destination) or not file_system.rename(origin, destination):
         raise OSError(f"Could not move {source} to {target}")
-
-
-def create_temporary(spark: SparkSession, folder: str) -> None:
-    """Create a folder that goes away when the application ends. It must not exist yet."""
-    file_system, location = _locate(spark, folder)
-    if file_system.exists(location):
-        raise FileExistsError(folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)

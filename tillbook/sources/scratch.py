@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.paths import create_temporary
+from tillbook.sources.paths import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -27,16 +29,35 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tillbook/{label}-{uuid.uuid4().hex}"
 
 
+def _stored(df: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    """Write a new table, which fails if ``folder`` exists, and read it in session ``spark``."""
+    df.write.parquet(folder, mode="errorifexists")
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` once, into a table in the shared folder, and return that table.
+    """Compute ``df`` once, into a new table in the shared folder, and return that table.
 
-    This cuts the lineage. The table is kept until the application ends.
+    This cuts the lineage. The table is removed when the application ends.
     """
     spark = df.sparkSession
     folder = new_folder(spark, label)
-    create_temporary(spark, folder)
-    df.write.parquet(folder, mode="append")
-    return spark.read.schema(df.schema).parquet(folder)
+    table = _stored(df, folder, spark)
+    file_system, location = locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return table
+
+
+@contextmanager
+def stored_batch(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """A stream's batch as a new table of session ``spark``, which is removed after the block."""
+    folder = new_folder(spark, "batch")
+    table = _stored(batch, folder, spark)
+    try:
+        yield table
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

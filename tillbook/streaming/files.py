@@ -12,6 +12,7 @@ from tillbook.schemas import FILE_PATTERNS, HISTORY_LINES, HISTORY_SCHEMA
 from tillbook.sources.folders import publish_load, read_published
 from tillbook.sources.lines import read_files
 from tillbook.sources.paths import literal_path
+from tillbook.sources.scratch import stored_batch
 from tillbook.streaming.runner import each_batch, start
 
 LEDGER = "ledger"
@@ -24,7 +25,7 @@ _LEDGER_SCHEMA = (
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def _store_batch(parsed: DataFrame, folder: str, number: int) -> None:
+def _publish_lines(parsed: DataFrame, folder: str, number: int) -> None:
     status = F.col("status")
     # One absurd but valid figure must not overflow the sum and stop the stream for good.
     sales = F.col("sales").cast("decimal(38, 0)")
@@ -41,7 +42,7 @@ def start_line_ingest(lines: DataFrame, folder: str, interval: str | None = None
     """Append a stream of history lines to ``records`` or ``quarantine``, and to the ledger."""
 
     def store(parsed: DataFrame, number: int) -> None:
-        _store_batch(parsed, folder, number)
+        _publish_lines(parsed, folder, number)
 
     parsed = records.parse_lines(lines, HISTORY_SCHEMA)
     return start(each_batch(parsed, "append", store), folder, interval)
@@ -60,7 +61,8 @@ def start_file_ingest(
         paths = [literal_path(row.file_path) for row in listing.collect()]
         if paths:
             lines = read_files(spark, paths, landing_dir)
-            _store_batch(records.parse_lines(lines, HISTORY_SCHEMA), folder, number)
+            with stored_batch(records.parse_lines(lines, HISTORY_SCHEMA), spark) as parsed:
+                _publish_lines(parsed, folder, number)
 
     listing = spark.readStream.load(
         landing_dir,

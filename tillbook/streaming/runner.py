@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillbook.sources.scratch import stored_batch
+
 # A backlog is worked off in batches of this size.
 MAX_BATCH_BYTES = 16 * 2**30
 
@@ -39,17 +41,14 @@ def each_batch(
 ) -> DataStreamWriter:
     """A writer that hands each batch and its number to ``store``, which may read it many times.
 
+    The batch is computed once and read back in the caller's session. A stateful stream's own
+    session has no adaptive execution, and would write a small file from every partition.
     A batch is handed over again after a stop, so ``store`` must be safe to repeat.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            # State is committed only by the partitions that are read to their end.
-            batch.count()
-            store(batch, number)
-        finally:
-            batch.unpersist()
+        with stored_batch(batch, stream.sparkSession) as rows:
+            store(rows, number)
 
     return stream.writeStream.outputMode(mode).foreachBatch(handle)
 
