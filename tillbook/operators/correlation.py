@@ -32,7 +32,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def correlation_ranking(matrix: DataFrame, target: str) -> DataFrame:
     """The correlations with ``target``, by descending signed ``r``; it leads among equals."""
     others_last = F.col("column_name") != target
-    order = Window.orderBy(F.desc_nulls_last("r"), others_last, "column_name")
+    # Correlations that differ only by the order of summing are equal.
+    order = Window.orderBy(F.round("r", 12).desc_nulls_last(), others_last, "column_name")
     return (
         matrix.where(F.col("col_x") == target)
         .select(F.col("col_y").alias("column_name"), "r")

@@ -37,14 +37,14 @@ def inspect_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def inspect_future(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Report on the horizon: size, period, duplicates, balance and what is not known ahead."""
+    """Check the plan before forecasting from it: how even it is, what it repeats and lacks."""
     return _publish(spark, audits.horizon_report(read_horizon(spark, data_dir)), output_dir)
 
 
 def inspect_metadata(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Report on the store list: size, gaps, duplicates, distances and coverage of both panels."""
+    """Check the store list before merging it, since its repeats and holes spread to the panels."""
     return _publish(spark, audits.store_list_report(read_inputs(spark, data_dir)), output_dir)
 
 

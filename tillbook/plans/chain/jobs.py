@@ -23,12 +23,12 @@ def peak_days(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def store_and_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell store size from daily demand, for a trend that openings and closures do not bend."""
+    """Estimate a demand index per date that does not depend on which stores reported that day."""
     return chain.store_and_day_effects(read_history(spark, data_dir))
 
 
 def open_status_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the range and mean of sales and customers on open and on closed days."""
+    """Show how low, high and typical both measures are by open status; closed should mean 0."""
     return effects.group_ranges(read_history(spark, data_dir), "open", MEASURES)
 
 
@@ -43,7 +43,7 @@ def weekday_profile_open(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promo_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean, median and spread of sales with and without a promotion."""
+    """Show what promotions go with across the chain: mean, median and deviation of sales."""
     return effects.group_effect(read_history(spark, data_dir), "promo", "sales")
 
 
@@ -88,7 +88,7 @@ def sales_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataF
 
 
 def sales_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the quartiles, whiskers and number of outliers of sales."""
+    """Compute what a box plot of sales needs, so that it can be drawn without the rows."""
     return distribution.box_stats(read_history(spark, data_dir), "sales")
 
 
@@ -110,17 +110,17 @@ def customers_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate sales, customers, promotion, school holiday and competitor distance pairwise."""
+    """Compute Pearson's r for all pairs of candidate model inputs and sales, as for a heat map."""
     return chain.correlations(read_history(spark, data_dir), read_stores(spark, data_dir))
 
 
 def correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the variables of the correlation matrix by their correlation with sales."""
+    """Show which candidate model inputs move with sales, from most positive to most negative."""
     return correlation.correlation_ranking(correlation_matrix(spark, data_dir), "sales")
 
 
 def segment_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the open-day sales by store type, assortment and promotion, with all subtotals."""
+    """Build a sales cube of trading days over type, assortment and promotion, to drill into."""
     return segments.segment_totals(read_history(spark, data_dir), read_stores(spark, data_dir))
 
 

@@ -18,7 +18,7 @@ def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def continuity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each store's period, and how many of its days are present and missing."""
+    """Compare the days that each store reported with the days its period should have."""
     return continuity.continuity_report(read_history(spark, data_dir), *STORE_DAY)
 
 
@@ -34,7 +34,7 @@ def gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_gapped_stores(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Show the first stores, by id, whose history has gaps."""
+    """Name a few stores with missing days, lowest ids first, as examples to look into."""
     return continuity.first_gapped_keys(continuity_report(spark, data_dir), "store_id", n)
 
 
@@ -44,7 +44,7 @@ def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every day that a store's history lacks, so that it can be asked for again."""
+    """Spell out the absent store-days one by one, as a worklist for chasing reports."""
     return continuity.missing_dates(read_history(spark, data_dir), *STORE_DAY)
 
 
@@ -54,7 +54,7 @@ def isolated_store_days(spark: SparkSession, data_dir: str, min_distance: int =
 
 
 def dense_store_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exactly one row per store and day, filling holes from the same weekday before."""
+    """Make gap-free daily series for models that need them; a hole repeats an earlier week."""
     return series.dense_calendar(read_history(spark, data_dir))
 
 

@@ -15,7 +15,7 @@ WHOLE_PERIOD = "all"
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quartiles and tails of open-day sales per month and overall, to 0.1% of rank."""
+    """Sketch the distribution of trading-day sales month by month, to 0.1% of rank."""
 
     def periods(month: Column) -> list[Column]:
         return [month_label(month), F.lit(WHOLE_PERIOD)]
@@ -25,7 +25,7 @@ def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct stores, store-days and sales figures per month, per year and overall."""
+    """Sketch how many stores, store-days and figures each period has, to see coverage change."""
 
     def periods(month: Column) -> list[Column]:
         return [month_label(month), F.date_format(month, "yyyy"), F.lit(WHOLE_PERIOD)]
@@ -38,6 +38,6 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_values(
     spark: SparkSession, data_dir: str, min_share: float = 0.015
 ) -> DataFrame:
-    """Find the values that dominate a column of the history, such as a default store number."""
+    """Sketch each history column's heavy hitters, which reveal placeholders and skewed keys."""
     history = read_history(spark, data_dir)
     return sketches.approx_frequent_values(history, history.columns, min_share)

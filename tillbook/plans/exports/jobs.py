@@ -39,7 +39,7 @@ def export_from_files(
     strict: bool = False,
     fill_store: str = FILL_STORE,
 ) -> DataFrame:
-    """Turn the three delivered CSV inputs into the two merged exports that forecasting reads.
+    """Parse, clean and merge a whole delivery of CSV files, ready for a forecasting tool.
 
     Writes ``sales-meta``, ``future-meta`` and a ``quarantine`` of broken lines, and returns the
     rows of both exports. With ``strict``, a malformed date stops the job before it writes.
@@ -114,7 +114,7 @@ def ingest_history_files(
 
 
 def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the delivered lines that cannot be loaded, each with its place and first fault."""
+    """Tell the sender of a delivery which lines would be rejected, where they are and why."""
     return deliveries.faulty_lines(read_deliveries(spark, data_dir)).drop("line")
 
 
@@ -135,7 +135,7 @@ def sorted_history_export(
 def upsert_day_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge new, late and corrected reports into the stored history, and return all of it."""
+    """Let each store-day's latest report overrule the stored history, and return the outcome."""
     folder = output_dir or new_folder(spark, "stored-history")
     updates.store_history(read_history(spark, data_dir), folder)
     return updates.upsert_reports(read_reports(spark, data_dir), folder)

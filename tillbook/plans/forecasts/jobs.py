@@ -18,22 +18,22 @@ def forecast_seasonal_naive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
-    """Score three baseline methods on the last six-week periods of the history."""
+    """Replay the naive methods on past horizons, to set the error that a model has to beat."""
     return baselines.backtest(read_history(spark, data_dir), folds)
 
 
 def forecast_new_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast stores that have never traded from those of the same type and assortment."""
+    """Lend a store without a past the usual sales of its segment, or else of the chain."""
     return baselines.new_store_forecast(*read_inputs(spark, data_dir).values())
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each horizon row a likely range, from the store's comparable days of the last year."""
+    """Bracket each planned day by the 10th and 90th percentile of like days in that store."""
     return empirical_intervals(*read_panels(spark, data_dir).values())
 
 
 def forecast_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each store by exponential smoothing with a weekly season."""
+    """Carry each store's smoothed level and weekday terms forward, to follow slow drifts."""
     return smoothing_forecast(*read_panels(spark, data_dir).values())
 
 
@@ -50,7 +50,7 @@ def forecast_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_global_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train one model for all stores, test it on the last six weeks, save it and forecast."""
+    """Pool all stores in a saved model; return its held-out predictions and its forecast."""
     folder = output_dir or new_folder(spark, "global-model")
     return train_test_and_forecast(*read_inputs(spark, data_dir).values(), folder)
 

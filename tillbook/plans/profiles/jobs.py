@@ -31,7 +31,7 @@ def preview_history(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the numeric columns of the history and the store list, with exact quartiles."""
+    """Give the mean, deviation and five-number summary of each figure, to spot absurd values."""
     tables = {HISTORY: read_history(spark, data_dir), STORES: read_stores(spark, data_dir)}
     return by_dataset(tables, profile.describe_numeric)
 

@@ -9,7 +9,7 @@ from tillbook.sources.tables import read_history
 
 
 def store_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each store's open-day sales with exact quartiles, and rank it by its median."""
+    """Draw up a league table of stores by median trading day, with each one's distribution."""
     return stores.sales_summary(read_history(spark, data_dir))
 
 
@@ -19,7 +19,7 @@ def store_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strip each store's outliers until none is left, giving its normal range and a robust mean."""
+    """Find what is normal for a store by applying the box plot rule until it stops biting."""
     return trim_outliers(stores.trading_rows(read_history(spark, data_dir)), "store_id", "sales")
 
 
@@ -55,12 +55,12 @@ def store_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each store's sales into a trend and weekday factors, and adjust for the latter."""
+    """Take the weekday rhythm out of every series, so that neighbouring days can be compared."""
     return series.weekly_decomposition(read_history(spark, data_dir))
 
 
 def store_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find when each store's sales level changed most, to judge if its older history applies."""
+    """Locate the likeliest break in each store's sales, such as a refit or a new competitor."""
     return series.level_shifts(read_history(spark, data_dir))
 
 
@@ -70,5 +70,5 @@ def similar_stores(spark: SparkSession, data_dir: str, peers: int = 5) -> DataFr
 
 
 def store_weekday_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    """Group the stores into families with a similar weekly pattern."""
+    """Cluster stores by how their sales spread over the week, so that they can be planned alike."""
     return stores.weekday_clusters(read_history(spark, data_dir), k)

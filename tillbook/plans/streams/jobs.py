@@ -19,7 +19,7 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the chain's sales per date, and their rolling mean, current with the reports."""
+    """Add arriving reports to a stored trend of daily sales, counting each report once."""
     folder = output_dir or new_folder(spark, "daily-totals")
     monitors.start_daily_totals(_reports(spark, data_dir), folder).awaitTermination()
     return monitors.read_daily_totals(spark, folder)
@@ -28,7 +28,7 @@ def stream_daily_totals(
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count the repeated, incomplete, contradictory and late reports of every hour."""
+    """Watch the health of the feed hour by hour: copies, blanks, contradictions and delays."""
     folder = output_dir or new_folder(spark, "quality-monitor")
     monitors.start_quality_monitor(_reports(spark, data_dir), folder).awaitTermination()
     return monitors.read_quality_monitor(spark, folder)
@@ -37,7 +37,7 @@ def stream_quality_monitor(
 def stream_sales_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raise an alert for each report of sales on a closed day or far from the store's range."""
+    """Flag reports that need a look at once: takings while closed, or beyond the store's fences."""
     folder = output_dir or new_folder(spark, "sales-alerts")
     history = read_history(spark, data_dir)
     monitors.start_sales_alerts(_reports(spark, data_dir), history, folder).awaitTermination()
@@ -57,7 +57,7 @@ def stream_enriched_export(
 def stream_latest_store_days(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the latest reported version of every store-day while corrections arrive."""
+    """Resolve competing reports as they come, into a table with one current row per store-day."""
     folder = output_dir or new_folder(spark, "latest-store-days")
     tables.start_latest_store_days(_reports(spark, data_dir), folder).awaitTermination()
     return tables.read_latest_store_days(spark, folder)
@@ -66,7 +66,7 @@ def stream_latest_store_days(
 def stream_continuity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Follow each store's missing days as reports extend its history and close its gaps."""
+    """Tick off reported days in a stored calendar, to see which stores still owe some."""
     folder = output_dir or new_folder(spark, "continuity")
     history = read_history(spark, data_dir)
     tables.start_continuity(_reports(spark, data_dir), history, folder).awaitTermination()
