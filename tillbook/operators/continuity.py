@@ -14,6 +14,7 @@ from tillbook.functions.stats import total
 from tillbook.operators.ordering import preview
 from tillbook.operators.quantiles import summarise
 from tillbook.operators.reshape import side_by_side
+from tillbook.operators.skew import shuffle_partitions
 
 
 def date_coverage(df: DataFrame, date: str) -> DataFrame:
@@ -92,8 +93,9 @@ def first_gapped_keys(report: DataFrame, key: str, n: int = 10) -> DataFrame:
 
 def _pieces(blocks: DataFrame, key: str) -> DataFrame:
     """Each run of days within a block, with the last day of the run before it in ``previous``."""
-    # The bitmaps are shuffled before they are unpacked.
-    pieces = blocks.repartition(key).select(key, F.inline(runs_in(F.col("block"), F.col("days"))))
+    # Bitmaps are shuffled before they are unpacked, and are too dense to be merged by their size.
+    spread = blocks.repartition(shuffle_partitions(blocks.sparkSession), key)
+    pieces = spread.select(key, F.inline(runs_in(F.col("block"), F.col("days"))))
     in_order = Window.partitionBy(key).orderBy("first")
     return pieces.withColumn("previous", F.lag("last").over(in_order))
 

@@ -73,10 +73,10 @@ def publish_tables(
 def publish_partitions(rows: DataFrame, folder: str, column: str) -> None:
     """Replace the partitions of a Parquet table that occur in ``rows``, leaving all others alone.
 
-    Rebalancing merges small partitions into few files and splits large ones over many tasks.
+    Nothing is shuffled: each task writes a file for every partition that its rows fall into.
     """
     with publishing(rows.sparkSession, folder) as staging:
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(staging)
+        rows.write.partitionBy(column).parquet(staging)
 
 
 def create_partitions(rows: DataFrame, folder: str, column: str) -> None:

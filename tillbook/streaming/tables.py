@@ -74,7 +74,8 @@ def start_latest_store_days(
         stored = folders.read_touched_partitions(current, table, _LATEST_SCHEMA, "month")
         unchanged = stored.join(current, list(STORE_DAY), "left_anti")
         merged = unchanged.unionByName(current.select(*_LATEST_SCHEMA.names))
-        folders.publish_partitions(merged, table, "month")
+        # Many small batches would otherwise scatter each month over many small files.
+        folders.publish_partitions(merged.hint("rebalance", "month"), table, "month")
 
     # A report without store or date forms a group of its own, and so passes through once.
     own_group = F.when(~placed, F.col("report_id")).alias("own_group")
