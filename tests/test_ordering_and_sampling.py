@@ -29,8 +29,9 @@ def test_ties_share_a_rank(spark):
     assert_rows(ranked, [(9, 1), (5, 2), (5, 2), (1, 4), (None, 5)])
 
 
+@pytest.mark.usefixtures("large_data_routes")
 def test_identical_rows_are_numbered_in_several_tasks(spark):
-    copies = spark.range(4_000, numPartitions=8).select(F.lit("same").alias("x"))
+    copies = spark.range(4_000, numPartitions=1).select(F.lit("same").alias("x"))
     numbered = ordering.number_rows(copies, ["x"]).withColumn("task", F.spark_partition_id())
     _, ordinals, tasks = zip(*tuples(numbered))
     assert list(ordinals) == list(range(1, 4_001))

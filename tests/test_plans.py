@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, final_plan, sample_dir, settings, tuples
+from tests.support import assert_matches_sql, final_plan, frame, sample_dir, settings, tuples
 from tillbook.operators import skew
 from tillbook.operators.joins import lookup
 from tillbook.plans.catalog import all_jobs, stated_sql
@@ -23,7 +23,7 @@ def _plan(spark, name):
 def lopsided(spark):
     """Rows of which a third have key 0, and another third no key."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
-    return spark.range(30_000, numPartitions=64).withColumn("key", key)
+    return spark.range(30_000, numPartitions=1).withColumn("key", key)
 
 
 def test_the_history_is_merged_without_a_shuffle_when_the_store_list_is_small(spark):
@@ -49,6 +49,21 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, lopsided, columns):
     assert max(per_task.values()) < 30_000 / 8
 
 
+def test_a_retried_task_scatters_its_rows_alike_in_whatever_order_they_come(spark):
+    rows = [(1, None), (None, 1), (2, 2)] * 40
+    hot = (F.col("a") + F.col("b")).isNull()
+
+    def scattered(ordered):
+        one_task = frame(spark, ordered, "a int, b int").coalesce(1)
+        # The shuffle above would let Spark drop a sort that nothing seemed to depend on.
+        return Counter(tuples(skew.scatter(one_task, hot, 4, "lot").repartition("lot")))
+
+    first_try = scattered(rows)
+    every_lot = {(*row, lot) for row in rows[:2] for lot in range(4)}
+    assert set(first_try) == every_lot | {(2, 2, 0)}
+    assert scattered(rows[::-1]) == first_try
+
+
 @pytest.mark.usefixtures("large_data_routes")
 def test_only_large_groups_are_oversized_unless_there_are_too_many_to_list(spark, lopsided):
     large = lopsided.where(skew.oversized(lopsided, ["key"]))

@@ -61,7 +61,8 @@ def chart_bars(history: DataFrame) -> DataFrame:
         as_rows([record(chart="correlation", scope="all", label="customers", ordinal=1)]),
         F.col("r").alias("value"),
     )
-    return stack([number_rows(bars, ["number", "label"], ["chart", "scope"]), link]).select(
+    numbered = number_rows(bars, ["number", "label"], ["chart", "scope"], unique=True)
+    return stack([numbered, link]).select(
         "chart", "scope", "label", F.col("ordinal").cast("int"), "value"
     )
 

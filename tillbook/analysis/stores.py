@@ -144,7 +144,8 @@ def weekday_clusters(history: DataFrame, k: int = 4) -> DataFrame:
     """Group stores by weekly pattern, starting from ``k`` equal groups by ``saturday_share``."""
     saturday = F.col("pattern")[WEEKDAYS.index("Saturday")]
     patterns = weekly_patterns(history).withColumn("saturday_share", saturday)
-    ordered = materialize(number_rows(patterns, ["saturday_share", "store_id"]), "patterns")
+    numbered = number_rows(patterns, ["saturday_share", "store_id"], unique=True)
+    ordered = materialize(numbered, "patterns")
     start = F.floor((F.col("ordinal") - 1) * k / max(ordered.count(), 1))
     clustered = k_means(ordered, "pattern", len(WEEKDAYS), start, k)
     return clustered.select("store_id", "cluster", "saturday_share", "distance")

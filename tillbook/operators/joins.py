@@ -4,11 +4,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
-from tillbook.functions.missing import named
 from tillbook.functions.stats import total
-from tillbook.operators.skew import fingerprint, hot_fingerprints, shuffle_partitions
+from tillbook.operators.skew import fingerprint, hot_fingerprints, scatter, shuffle_partitions
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
@@ -62,17 +60,11 @@ def _fits_broadcast(table: DataFrame) -> bool:
 def _salted(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot: list[int]
 ) -> tuple[DataFrame, DataFrame]:
-    salts = shuffle_partitions(rows.sparkSession)
     # Equal values of different types hash differently, so both sides use the types of ``rows``.
-    keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in on]
-    ways = F.when(fingerprint(keys).isin(hot), salts).otherwise(1)
-    # A row's values and its partition are the same when a task is retried, unlike its position.
-    # The partition is what separates identical rows.
-    values = (named(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
-    return (
-        rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *values), ways)),
-        table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1))),
-    )
+    is_hot = fingerprint([F.col(key).try_cast(rows.schema[key].dataType) for key in on]).isin(hot)
+    lots = shuffle_partitions(rows.sparkSession)
+    every_lot = F.explode(F.sequence(F.lit(0), F.when(is_hot, lots - 1).otherwise(0)))
+    return scatter(rows, is_hot, lots, _SALT), table.withColumn(_SALT, every_lot)
 
 
 def enrich(

@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup, null_safe_join
-from tillbook.operators.skew import shuffle_partitions
+from tillbook.operators.skew import oversized, row_fingerprint, scatter, shuffle_partitions
 from tillbook.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
 # Spark pads the numbers in file names to five digits; more ranges would not list in order.
 _MAX_RANGES = 100_000
+# A lot of copies cannot be divided, so it has to be much smaller than a range.
+_LOTS_PER_RANGE = 32
 
 
 def _sort_keys(order: Order) -> list[Column]:
@@ -55,22 +57,30 @@ def recent_history(
 
 
 def number_rows(
-    df: DataFrame, order: Order, within: Sequence[str] = (), name: str = "ordinal"
+    df: DataFrame,
+    order: Order,
+    within: Sequence[str] = (),
+    name: str = "ordinal",
+    unique: bool = False,
 ) -> DataFrame:
     """Add each row's place from 1, starting anew in each group of ``within``.
 
     This is ``row_number`` without its single task per group. The rows are sorted in ranges and
     counted per range, and each range is shifted by the size of those before it. Without
     ``within``, the result's partitions are in order and so are the files written from it.
+
+    Rows that tie, even identical ones, are spread over ranges too. Pass ``unique`` if there are no
+    ties, which saves the search for rows with very many copies.
     """
     keys = _sort_keys([*within, *order])
     ranges = min(shuffle_partitions(df.sparkSession), _MAX_RANGES)
+    lots = _LOTS_PER_RANGE * ranges
+    dealt = df if unique else scatter(df, oversized(df, df.columns), lots, "_lot")
+    tie_breakers = [] if unique else [row_fingerprint(dealt)]
     # Range limits are sampled anew in each run of a plan, so the ranges have to be pinned down.
-    # The source partition, as a last key, lets a long run of equal rows span several ranges.
     ranged = checkpoint(
-        df.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(ranges, *keys, "_source")
-        .drop("_source")
+        dealt.repartitionByRange(ranges, *keys, *tie_breakers)
+        .drop("_lot")
         .sortWithinPartitions(*keys)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )

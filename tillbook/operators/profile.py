@@ -94,7 +94,7 @@ def value_counts(df: DataFrame, cols: Sequence[str], dropna: bool = True) -> Dat
 
 def most_frequent_first(counts: DataFrame, within: Sequence[str] = ("column_name",)) -> DataFrame:
     """Add to value counts each value's ``ordinal``: by descending count, then by value."""
-    numbered = number_rows(counts, [F.desc("count"), "value"], within)
+    numbered = number_rows(counts, [F.desc("count"), "value"], within, unique=True)
     return numbered.withColumn("ordinal", F.col("ordinal").cast("int"))
 
 
@@ -133,7 +133,7 @@ def describe_categorical(df: DataFrame, cols: Sequence[str] | None = None) -> Da
 
 def level_codes(counts: DataFrame, within: Sequence[str] = ("column_name",)) -> DataFrame:
     """Turn value counts into a code book: each value's ``code`` is its sorted place from 0."""
-    numbered = number_rows(counts.drop("count"), ["value"], within, name="code")
+    numbered = number_rows(counts.drop("count"), ["value"], within, name="code", unique=True)
     return numbered.withColumn("code", F.col("code") - 1)
 
 

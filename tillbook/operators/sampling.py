@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.missing import named
-from tillbook.operators.skew import shuffle_partitions
+from tillbook.operators.skew import row_fingerprint, shuffle_partitions
 
 
 def sample_n(df: DataFrame, n: int = 10_000, seed: int = 42) -> DataFrame:
@@ -17,11 +17,10 @@ def sample_n(df: DataFrame, n: int = 10_000, seed: int = 42) -> DataFrame:
     ``n`` copies of the ``n`` earliest distinct rows can be drawn, and no others are produced.
     """
     columns = [named(name) for name in df.columns]
-    copies = F.col("_copies")
+    content, copies = row_fingerprint(df), F.col("_copies")
 
     def wait(copy: Column) -> Column:
-        # A hash skips nulls; the flags keep (1, null) apart from (null, 1).
-        bits = F.xxhash64(F.lit(seed), *columns, *(column.isNull() for column in columns), copy)
+        bits = F.xxhash64(F.lit(seed), content, copy)
         uniform = F.shiftrightunsigned(bits, 11) / float(2**53)
         return -F.log1p(-uniform) / (copies - copy + 1)
 

@@ -1,12 +1,15 @@
-"""Finding the groups that are too large for one task.
+"""Finding and splitting the groups that are too large for one task.
 
-The answer only chooses between two ways of getting the same result, so a sample is enough.
+Finding one only chooses between two ways of getting the same result, so a sample is enough.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
+
+from tillbook.functions.missing import named
 
 MAX_GROUP_ROWS_SETTING = "spark.tillbook.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -31,6 +34,14 @@ def fingerprint(keys: Sequence[Column | str]) -> Column:
     return F.xxhash64(*keys)
 
 
+def row_fingerprint(df: DataFrame) -> Column:
+    """A 64-bit stand-in for a whole row of ``df``."""
+    nested = {field.name for field in df.schema if not isinstance(field.dataType, AtomicType)}
+    values = [named(name).cast("string") if name in nested else named(name) for name in df.columns]
+    # A hash skips nulls; the flags keep (1, null) apart from (null, 1).
+    return fingerprint([*values, *(value.isNull() for value in values)])
+
+
 def hot_fingerprints(rows: DataFrame, by: Sequence[str]) -> list[int]:
     """The fingerprints of the groups above the row limit, largest first, a thousand at most."""
     limit = max_group_rows(rows.sparkSession)
@@ -56,3 +67,18 @@ def oversized(rows: DataFrame, by: Sequence[str]) -> Column:
     if len(hot) == _MAX_LISTED:
         return F.lit(True)
     return fingerprint(by).isin(hot) if hot else F.lit(False)
+
+
+def scatter(rows: DataFrame, hot: Column, lots: int, name: str) -> DataFrame:
+    """Deal the ``hot`` rows, even identical ones, into ``lots`` from 0; all others get lot 0.
+
+    The lot comes from a row's position, so each task first sorts its hot rows. A retried task,
+    which may receive them in another order, then deals them out just as the lost one did. A stream
+    cannot be sorted, and there identical rows get different lots only in different partitions.
+    """
+    content = F.when(hot, row_fingerprint(rows))
+    if rows.isStreaming:
+        draw = F.hash(content, F.spark_partition_id())
+    else:
+        rows, draw = rows.sortWithinPartitions(content), F.hash(F.monotonically_increasing_id())
+    return rows.withColumn(name, F.when(hot, F.pmod(draw, F.lit(lots))).otherwise(0))
