@@ -83,7 +83,7 @@ def holiday_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
-    """Count the store-days in bins of sales of equal width."""
+    """Count the history's rows in bins of sales of equal width."""
     return distribution.histogram(read_history(spark, data_dir), "sales", bins)
 
 
