@@ -2,15 +2,24 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.stats import total
-from tillbook.operators.skew import fingerprint, hot_fingerprints, scatter, shuffle_partitions
+from tillbook.operators.skew import (
+    Split,
+    fingerprint,
+    max_group_rows,
+    plan_split,
+    sampled_sizes,
+    scatter,
+    shuffle_partitions,
+)
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 _SALT = "_salt"
+_LOTS = "_lots"
 
 
 def null_safe_join(
@@ -28,43 +37,74 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     keys_like: DataFrame | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
-    """Join ``table`` to ``rows``, of which one key may hold any share.
+    """Join ``table`` to ``rows``; one key may hold any share of either.
 
-    ``table`` is measured at once, so store it first if it is costly to compute. Within Spark's
-    broadcast threshold it is broadcast, and ``rows`` is not shuffled. Beyond it, a sample finds
-    the hot keys. Their rows are dealt out over all shuffle partitions, and only their part of
-    ``table`` is copied to each. A stream cannot be sampled, so it needs ``keys_like``: a static
-    table in which the same keys are hot.
+    ``table`` is measured at once, so store it first if it is costly to compute, or pass as
+    ``small`` what ``fits_broadcast`` said of it earlier. Within Spark's broadcast threshold it is
+    broadcast, and ``rows`` is not shuffled. Beyond it, a sample finds the hot keys. Their rows are
+    dealt into as many lots as their size calls for, and only their part of ``table`` is copied to
+    each. A stream cannot be sampled, so it needs ``keys_like``: a static table in which the same
+    keys are hot.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    if _fits_broadcast(table):
+    if fits_broadcast(table) if small is None else small:
         return null_safe_join(rows, F.broadcast(table), on, how)
-    hot = hot_fingerprints(rows if keys_like is None else keys_like, on)
-    if hot:
-        rows, table = _salted(rows, table, on, hot)
-        on = [*on, _SALT]
+    keys = _typed_like(rows, on)
+    sizes = sampled_sizes(rows if keys_like is None else keys_like, keys)
+    # Each row meets all entries of its key, so a key that is hot in ``table`` is split as well.
+    limit = max_group_rows(rows.sparkSession)
+    entries = sampled_sizes(table, keys).where(F.col("rows") > limit)
+    finest = entries.withColumn("rows", F.lit(limit * shuffle_partitions(rows.sparkSession)))
+    rows, table, on = salted(rows, table, on, plan_split(sizes.unionByName(finest)))
     return null_safe_join(rows, table.hint("merge"), on, how).drop(_SALT)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def counted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``lookup``, for keys without nulls that were counted already, so nothing is sampled.
+
+    Column ``rows`` of ``sizes``, by default of ``table``, says how many rows each key will give.
+    It is read at once. Whether a stored ``table`` is small enough to broadcast is left to Spark.
+    """
+    counted = table if sizes is None else sizes
+    split = plan_split(counted.select(fingerprint(on).alias("fingerprint"), "rows"))
+    rows, table, on = salted(rows, table, on, split)
+    return rows.join(table, on, how).drop(_SALT)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table as text. Spark's own estimate sees neither compression nor ``explode``."""
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     size = total(F.octet_length(F.struct("*").cast("string")))
     return threshold >= 0 and table.agg(size).first()[0] <= threshold
 
 
-def _salted(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: list[int]
-) -> tuple[DataFrame, DataFrame]:
-    # Equal values of different types hash differently, so both sides use the types of ``rows``.
-    is_hot = fingerprint([F.col(key).try_cast(rows.schema[key].dataType) for key in on]).isin(hot)
-    lots = shuffle_partitions(rows.sparkSession)
-    every_lot = F.explode(F.sequence(F.lit(0), F.when(is_hot, lots - 1).otherwise(0)))
-    return scatter(rows, is_hot, lots, _SALT), table.withColumn(_SALT, every_lot)
+def _typed_like(rows: DataFrame, on: Sequence[str]) -> list[Column]:
+    """Equal values of different types hash differently, so both sides use the types of ``rows``."""
+    return [F.col(key).try_cast(rows.schema[key].dataType) for key in on]
+
+
+def salted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], split: Split | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Deal ``rows`` into lots, copy ``table`` to each, and return both with the keys to join on."""
+    if split is None:
+        return rows, table, list(on)
+    keys, lots = _typed_like(rows, on), F.col(_LOTS)
+    dealt = scatter(split.with_lots(rows, keys, _LOTS), lots > 1, lots, _SALT)
+    every_lot = F.explode(F.sequence(F.lit(0), lots - 1))
+    copied = split.with_lots(table, keys, _LOTS).withColumn(_SALT, every_lot)
+    return dealt.drop(_LOTS), copied.drop(_LOTS), [*on, _SALT]
 
 
 def enrich(

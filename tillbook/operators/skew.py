@@ -4,6 +4,7 @@ Finding one only chooses between two ways of getting the same result, so a sampl
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 
 # A group just at the limit is expected this often in the sample.
 _SAMPLED_AT_LIMIT = 200
-_MAX_LISTED = 1_000
+_MAX_LISTED = 100_000
+_MAX_SPELLED_OUT = 1_000
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -42,34 +44,59 @@ def row_fingerprint(df: DataFrame) -> Column:
     return fingerprint([*values, *(value.isNull() for value in values)])
 
 
-def hot_fingerprints(rows: DataFrame, by: Sequence[str]) -> list[int]:
-    """The fingerprints of the groups above the row limit, largest first, a thousand at most."""
-    limit = max_group_rows(rows.sparkSession)
-    rate = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    largest = (
-        rows.select(*by)
-        .sample(fraction=rate, seed=0)
-        .groupBy(fingerprint(by).alias("fingerprint"))
-        .count()
-        .where(F.col("count") > limit * rate)
-        .orderBy(F.desc("count"))
-        .take(_MAX_LISTED)
-    )
-    return [row.fingerprint for row in largest]
+def sampled_sizes(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Estimate the ``rows`` of each ``fingerprint`` well enough to tell the oversized groups."""
+    rate = min(1.0, _SAMPLED_AT_LIMIT / max_group_rows(rows.sparkSession))
+    sample = rows.select(fingerprint(keys).alias("fingerprint")).sample(fraction=rate, seed=0)
+    return sample.groupBy("fingerprint").agg((F.count("*") / rate).alias("rows"))
+
+
+@dataclass(frozen=True)
+class Split:
+    """Into how many lots each group is cut: as ``listed`` by fingerprint, or else ``unlisted``."""
+
+    listed: DataFrame
+    unlisted: int
+
+    def with_lots(self, df: DataFrame, keys: Sequence[Column | str], name: str) -> DataFrame:
+        """Add to each row the number of lots of its group."""
+        listed = F.broadcast(self.listed.toDF("_hot_key", name))
+        joined = df.join(listed, fingerprint(keys) == F.col("_hot_key"), "left").drop("_hot_key")
+        return joined.withColumn(name, F.coalesce(name, F.lit(self.unlisted)))
+
+
+def plan_split(sizes: DataFrame) -> Split | None:
+    """Give every group above the row limit as many lots as its size calls for; None if none is.
+
+    ``sizes`` holds ``fingerprint`` and ``rows``. The list is broadcast, so it is bounded. If more
+    groups are oversized than it holds, all the others are cut as finely as the last listed one.
+    """
+    spark = sizes.sparkSession
+    limit = max_group_rows(spark)
+    lots = F.least(F.ceil(F.col("rows") / limit), F.lit(shuffle_partitions(spark))).cast("int")
+    hot = sizes.where(F.col("rows") > limit).select("fingerprint", lots.alias("lots"))
+    largest = hot.orderBy(F.desc("lots")).limit(_MAX_LISTED).toArrow()
+    if not largest.num_rows:
+        return None
+    unlisted = largest["lots"][-1].as_py() if largest.num_rows == _MAX_LISTED else 1
+    # Two groups may share a fingerprint, and must not match two entries.
+    listed = largest.group_by("fingerprint").aggregate([("lots", "max")])
+    return Split(spark.createDataFrame(listed.select(["fingerprint", "lots_max"])), unlisted)
 
 
 def oversized(rows: DataFrame, by: Sequence[str]) -> Column:
     """A condition on the ``by`` columns that holds for every group above the row limit.
 
-    If there are too many such groups to list, it holds for all groups.
+    If there are too many such groups to spell out, it holds for all groups.
     """
-    hot = hot_fingerprints(rows, by)
-    if len(hot) == _MAX_LISTED:
+    above = sampled_sizes(rows, by).where(F.col("rows") > max_group_rows(rows.sparkSession))
+    hot = [row.fingerprint for row in above.orderBy("fingerprint").take(_MAX_SPELLED_OUT)]
+    if len(hot) == _MAX_SPELLED_OUT:
         return F.lit(True)
     return fingerprint(by).isin(hot) if hot else F.lit(False)
 
 
-def scatter(rows: DataFrame, hot: Column, lots: int, name: str) -> DataFrame:
+def scatter(rows: DataFrame, hot: Column, lots: Column | int, name: str) -> DataFrame:
     """Deal the ``hot`` rows, even identical ones, into ``lots`` from 0; all others get lot 0.
 
     The lot comes from a row's position, so each task first sorts its hot rows. A retried task,
