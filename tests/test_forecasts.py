@@ -1,22 +1,23 @@
 """Fitted models, against a direct solution or by their accuracy on days they have not seen."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, run_sql, sample_dir, tuples
+from tests.support import assert_rows, frame, run_sql, sample_dir, tuples
 from tillbook.analysis.store_days import open_day_means
 from tillbook.forecasting import HORIZON_DAYS
 from tillbook.forecasting.baselines import seasonal_naive
+from tillbook.forecasting.candidates import Autoregression
 from tillbook.forecasting.global_model import GlobalModel, train_test_and_forecast
 from tillbook.forecasting.model_selection import select_and_forecast
 from tillbook.forecasting.open_status import predict_open_status
 from tillbook.forecasting.smoothing import smoothing_forecast
 from tillbook.plans.forecasts import jobs
-from tillbook.schemas import STORE_DAY
+from tillbook.schemas import HISTORY_SCHEMA, HORIZON_SCHEMA, STORE_DAY
 from tillbook.sources.tables import read_history, read_inputs
 
 PLANNED_DAYS = """
@@ -200,3 +201,42 @@ def test_selected_models_beat_fixed_ones_and_their_intervals_hold(spark):
     for coverage in (80, 95):
         inside = selected.sales.between(selected[f"low_{coverage}"], selected[f"high_{coverage}"])
         assert inside.mean() == pytest.approx(coverage / 100, abs=0.07)
+        week = (pd.to_datetime(selected.date) - pd.Timestamp(selected.date.min())).dt.days // 7
+        for number in (0, 5):
+            assert inside[week == number].mean() == pytest.approx(coverage / 100, abs=0.08)
+
+
+def test_young_stores_are_searched_too_and_intervals_widen_with_lead_time(spark):
+    def day(number):
+        return date(2024, 1, 1) + timedelta(number)
+
+    series = {f"{n} days": [1_000 + 100 * (i % 7) for i in range(n)] for n in (1, 15, 69, 70)}
+    series["wandering"] = 9_000 + np.random.default_rng(0).integers(-99, 100, 70).cumsum()
+    rows = [(s, day(i), x, 1, 1, 0, "0", 0) for s in series for i, x in enumerate(series[s])]
+    plan = [(store, day(i), None, 1, 0, "0", 0) for store in series for i in (76, 111)]
+    result = select_and_forecast(
+        frame(spark, rows, HISTORY_SCHEMA), frame(spark, plan, HORIZON_SCHEMA)
+    )
+    found = {row[:2]: row for row in result.collect()}
+
+    for store in ("15 days", "69 days", "70 days"):
+        assert found[store, day(76)].forecast == pytest.approx(1_600)
+    assert found["1 days", day(76)][3:] == (None, 1_000, None, None, None, None)
+    near, far = (
+        row.high_95 - row.low_95 for row in (found["wandering", day(i)] for i in (76, 111))
+    )
+    assert far > near > 0
+
+
+def test_an_autoregression_is_followed_to_any_distance():
+    days = np.arange(700)
+    sales = 1_000.0 + days
+    means = np.array([sales[weekday::7].mean() for weekday in range(7)])
+    deviations = sales - means[days % 7]
+    weight = min(0.99, deviations[7:] @ deviations[:-7] / (deviations[:-7] @ deviations[:-7]))
+    weeks = np.array([1, 52, 53, 100, 400_000])
+
+    expected, growth = Autoregression((7,)).forecast(days, sales, days[-1] + 7 * weeks)
+    assert expected == pytest.approx(means[days[-1] % 7] + deviations[-1] * weight**weeks)
+    assert growth == pytest.approx((1 - weight ** (2 * weeks)) / (1 - weight**2))
+    assert expected[3] > expected[4] + 50

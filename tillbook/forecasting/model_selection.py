@@ -1,160 +1,101 @@
 """Choosing, store by store, among smoothing and seasonal autoregressive models.
 
-Every candidate is fitted without the store's last six weeks and scored on them. The one with the
-least absolute error is refitted on everything, and its errors in that test set the width of the
-prediction intervals. All models see sales with the store's promotion lift taken out.
+Every candidate is fitted without the store's last six weeks, or the last third of a shorter
+history, and scored on them. The one with the least absolute error is refitted on everything. Its
+errors in earlier periods, which had no say in the choice, set the width of the prediction
+intervals, and these widen with lead time as the model implies. All models see sales with the
+store's promotion lift taken out.
 """
 
+import math
+from typing import NamedTuple
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from tillbook.analysis.store_days import open_day_means, planned_days
 from tillbook.forecasting import HORIZON_DAYS
-from tillbook.forecasting.smoothing import (
-    LEVEL_GAIN,
-    WEEKDAY_GAIN,
-    smoothed_forecast,
-    smoothed_state,
-)
-from tillbook.functions.dates import weekday_no
-from tillbook.functions.labels import constant, record
+from tillbook.forecasting.candidates import Autoregression, Smoothing
+from tillbook.forecasting.smoothing import LEVEL_GAIN, WEEKDAY_GAIN
 from tillbook.functions.stats import not_negative
-from tillbook.schemas import STORE_DAY
-from tillbook.sources.scratch import materialize
 
-# Gains of the level and of the weekday terms. The first serves stores too young to be tested.
-SMOOTHING_GAINS = ((LEVEL_GAIN, WEEKDAY_GAIN), (0.02, 0.05), (0.1, 0.05), (0.25, 0.05))
-# Lags in days.
-AUTOREGRESSIVE_LAGS = ((7,), (1, 7), (1, 2, 7, 14), (1, 2, 3, 4, 5, 6, 7, 14, 21, 28))
+Model = Smoothing | Autoregression
+
+# The first candidate wins a tie.
+CANDIDATES = (
+    Smoothing(LEVEL_GAIN, WEEKDAY_GAIN),
+    Smoothing(0.02, 0.05),
+    Smoothing(0.1, 0.05),
+    Smoothing(0.25, 0.05),
+    Autoregression((7,)),
+    Autoregression((1, 7)),
+    Autoregression((1, 2, 7, 14)),
+    Autoregression((1, 2, 3, 4, 5, 6, 7, 14, 21, 28)),
+)
 # Standard normal quantiles of the central intervals, by their coverage in percent.
 INTERVAL_WIDTHS = {80: 1.2816, 95: 1.9600}
-
-CANDIDATES = [
-    *({"name": f"smoothing{list(gains)}", "gains": gains} for gains in SMOOTHING_GAINS),
-    *({"name": f"autoregression{list(lags)}", "lags": lags} for lags in AUTOREGRESSIVE_LAGS),
-]
-
-_MIN_TRAINING_DAYS = 28
-# A deviation from the weekday mean is followed this far ahead; after that it has died away.
-_MEMORY_DAYS = 364
-
-
-def _candidates() -> Column:
-    model_type = "struct<name: string, gains: array<double>, lags: array<int>>"
-    return constant(CANDIDATES, f"array<{model_type}>")
-
-
-def _series(history: DataFrame, holdout_days: int) -> DataFrame:
-    """One row per store: its days before and in the test period, and its promotion lifts.
-
-    A lift is sales with a promotion over sales without, on the weekdays that have both.
-    """
-    last_date = F.max("date").over(Window.partitionBy("store_id"))
-    tested, day = F.col("tested"), F.struct("date", "weekday", "promo", "sales")
-    periods = {"training": ~tested, "test": tested}
-    lifts = {"training_lift": ~tested, "whole_lift": F.lit(True)}
-
-    def means(counted: Column) -> Column:
-        on, off = (F.avg(F.when(counted & (F.col("promo") == n), F.col("sales"))) for n in (1, 0))
-        return F.when((on > 0) & (off > 0), record(on=on, off=off))
-
-    return (
-        open_day_means(history)
-        .withColumn("tested", F.datediff(last_date, "date") < holdout_days)
-        .withColumn("weekday", weekday_no("date"))
-        .groupBy("store_id", "weekday")
-        .agg(
-            *(F.collect_list(F.when(chosen, day)).alias(name) for name, chosen in periods.items()),
-            *(means(counted).alias(name) for name, counted in lifts.items()),
-        )
-        .groupBy("store_id")
-        .agg(
-            *(F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in periods),
-            *((F.sum(f"{name}.on") / F.sum(f"{name}.off")).alias(name) for name in lifts),
-        )
-        .fillna(1.0, list(lifts))
-    )
-
-
-def _predict(tasks: DataFrame) -> DataFrame:
-    """Fit each row's ``model`` to its ``past``; return a ``prediction`` for each ``target``."""
-
-    def boost(day: Column) -> Column:
-        return F.when(day["promo"] == 1, F.col("lift")).otherwise(1.0)
-
-    def without_boost(day: Column) -> Column:
-        return day.withField("sales", day["sales"] / boost(day))
-
-    def day_numbers(days: str) -> Column:
-        return F.transform(days, lambda day: F.unix_date(day["date"]))
-
-    @F.pandas_udf("array<double>")
-    def autoregress(
-        days: pd.Series, sales: pd.Series, lags: pd.Series, targets: pd.Series
-    ) -> pd.Series:
-        return pd.Series(map(_autoregress, days, sales, lags, targets))
-
-    tasks = tasks.withColumn("past", F.transform("past", without_boost))
-    kept = tasks.drop("past", "targets").columns
-    gains, lags, target = F.col("model.gains"), F.col("model.lags"), F.col("target")
-    smoothed = (
-        tasks.where(gains.isNotNull())
-        .withColumn("state", smoothed_state(F.col("past"), gains[0], gains[1]))
-        .select(*kept, "state", F.explode("targets").alias("target"))
-        .select(*kept, target, smoothed_forecast(F.col("state"), target["date"]).alias("plain"))
-    )
-    path = autoregress(day_numbers("past"), F.col("past.sales"), lags, day_numbers("targets"))
-    regressed = (
-        tasks.where(lags.isNotNull())
-        .withColumn("path", path)
-        .select(*kept, F.inline(F.arrays_zip("targets", "path")).alias("target", "plain"))
-    )
-    prediction = not_negative(F.col("plain") * boost(target))
-    return smoothed.unionByName(regressed).withColumn("prediction", prediction)
-
-
-def _autoregress(
-    days: np.ndarray, sales: np.ndarray, lags: np.ndarray, targets: np.ndarray
-) -> np.ndarray:
-    """Regress deviations from the weekday means on their own past; a day without sales has none."""
-    counts = np.bincount(days % 7, minlength=7)
-    sums = np.bincount(days % 7, sales, minlength=7)
-    means = np.where(counts > 0, sums / np.maximum(counts, 1), sales.mean())
-
-    origin = days[0] - lags.max()
-    seen, wanted = days - origin, targets - origin
-    deviations = np.zeros(np.clip(wanted.max(), seen[-1], seen[-1] + _MEMORY_DAYS) + 1)
-    deviations[seen] = sales - means[days % 7]
-    weights = np.linalg.lstsq(deviations[seen[:, None] - lags], deviations[seen], rcond=None)[0]
-    # Weights whose sizes add up to less than 1 cannot make the forecast run away.
-    weights /= max(1.0, np.abs(weights).sum() / 0.99)
-    for day in range(seen[-1] + 1, len(deviations)):
-        deviations[day] = weights @ deviations[day - lags]
-
-    followed = (wanted > seen[-1]) & (wanted < len(deviations))
-    return means[targets % 7] + np.where(followed, deviations.take(wanted, mode="clip"), 0.0)
-
-
-def _best_models(series: DataFrame) -> DataFrame:
-    """Per store old enough to be tested: the winning ``model``, its ``mae`` and ``rmse``."""
-    trials = series.where(F.size("training") >= _MIN_TRAINING_DAYS).select(
-        "store_id",
-        F.col("training").alias("past"),
-        F.col("test").alias("targets"),
-        F.col("training_lift").alias("lift"),
-        F.posexplode(_candidates()).alias("place", "model"),
-    )
-    error = F.abs(F.col("target.sales") - F.col("prediction"))
-    return (
-        _predict(trials)
-        .groupBy("store_id", "place")
-        .agg(F.avg(error).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"))
-        .groupBy("store_id")
-        .agg(F.min(F.struct("mae", "place", "rmse")).alias("best"))
-        .select("store_id", _candidates()[F.col("best.place")].alias("model"), "best.*")
-    )
+# The winner's errors are measured on this many periods before the one that chose it.
+CALIBRATION_PERIODS = 3
+
+_OUTCOME = "model string, holdout_mae double, expected array<double>, spread array<double>"
+
+
+class Series(NamedTuple):
+    """A store's open days in order: their numbers, whether a promotion ran, and their sales."""
+
+    days: np.ndarray
+    promo: np.ndarray
+    sales: np.ndarray
+
+    def split(self, holdout_days: int) -> tuple["Series", "Series"]:
+        """The days to learn from and the days to test on, of a series with at least two."""
+        recent = np.count_nonzero(self.days[-1] - self.days < holdout_days)
+        cut = len(self.days) - max(1, min(recent, len(self.days) // 3))
+        return Series(*(part[:cut] for part in self)), Series(*(part[cut:] for part in self))
+
+    def promo_lift(self) -> float:
+        """Sales with a promotion over sales without, on the weekdays that have both."""
+        cells = 7 * self.promo + self.days % 7
+        means = np.bincount(cells, self.sales, 14) / np.maximum(np.bincount(cells, minlength=14), 1)
+        off, on = means.reshape(2, 7)
+        both = (on > 0) & (off > 0)
+        return on[both].sum() / off[both].sum() if both.any() else 1.0
+
+
+def _predict(
+    model: Model, past: Series, days: np.ndarray, promo: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The expected sales on ``days``, and how their standard errors compare with each other."""
+    lift = past.promo_lift()
+    plain, growth = model.forecast(past.days, past.sales / lift**past.promo, days)
+    return np.maximum(plain * lift**promo, 0.0), np.sqrt(growth) * lift**promo
+
+
+def _errors(model: Model, past: Series, test: Series) -> tuple[np.ndarray, np.ndarray]:
+    """The absolute errors on the test days: as they are, and as those of a plain next day."""
+    expected, scale = _predict(model, past, test.days, test.promo)
+    return np.abs(test.sales - expected), np.abs(test.sales - expected) / scale
+
+
+def forecast_store(series: Series, days: np.ndarray, promo: np.ndarray, holdout_days: int) -> tuple:
+    """The best model's name and holdout error, and each day's expected sales and their spread."""
+    if len(series.days) < 2:
+        return str(CANDIDATES[0]), None, _predict(CANDIDATES[0], series, days, promo)[0], None
+    past, test = series.split(holdout_days)
+    trials = {model: _errors(model, past, test) for model in CANDIDATES}
+    best = min(CANDIDATES, key=lambda model: trials[model][0].mean())
+    earlier = []
+    while len(earlier) < CALIBRATION_PERIODS and len(past.days) > 1:
+        past, test = past.split(holdout_days)
+        earlier.append(_errors(best, past, test)[1])
+    # The mean absolute error gives the standard error without letting one absurd day decide it.
+    standard_error = math.sqrt(math.pi / 2) * np.concatenate(earlier or [trials[best][1]]).mean()
+    expected, scale = _predict(best, series, days, promo)
+    return str(best), trials[best][0].mean(), expected, standard_error * scale
 
 
 def select_and_forecast(
@@ -163,44 +104,46 @@ def select_and_forecast(
     """Per planned store-day: the chosen ``model``, its ``holdout_mae``, forecast and intervals.
 
     A store that has never traded has no model, and no forecast for the days on which it opens.
+    One with a single open day is forecast with that day's sales, but has no error and no bounds.
     """
-    series = materialize(_series(history, holdout_days), "store-series")
-    planned = planned_days(horizon)
-    targets = planned.groupBy("store_id").agg(
-        F.collect_list(F.struct("date", "promo")).alias("targets")
-    )
-    past = F.concat("training", "test")
-    # Without a test, a quarter of the range of sales stands in for the standard error.
-    rough_spread = (F.array_max(past["sales"]) - F.array_min(past["sales"])) / 4
-    tasks = materialize(
-        series.join(targets, "store_id")
-        .join(_best_models(series), "store_id", "left")
-        .select(
-            "store_id",
-            past.alias("past"),
-            "targets",
-            F.col("whole_lift").alias("lift"),
-            F.coalesce("model", _candidates()[0]).alias("model"),
-            F.col("mae").alias("holdout_mae"),
-            F.coalesce("rmse", rough_spread).alias("spread"),
-        ),
-        "chosen-models",
-    )
-    predictions = _predict(tasks).withColumn("date", F.col("target.date"))
+    outcome_type = to_arrow_type(DataType.fromDDL(_OUTCOME))
+
+    def per_store(days: DataFrame, name: str, figure: str) -> DataFrame:
+        day = F.struct(F.unix_date("date").alias("day"), "promo", figure)
+        return days.groupBy("store_id").agg(F.sort_array(F.collect_list(day)).alias(name))
+
+    def fit(past: pa.ListScalar, plan: pa.ListScalar) -> tuple | None:
+        if not past.is_valid:
+            return None
+        series = Series(*(field.to_numpy() for field in past.values.flatten()))
+        days, promo = (plan.values.field(name).to_numpy() for name in ("day", "promo"))
+        return forecast_store(series, days, promo, holdout_days)
+
+    @F.arrow_udf(_OUTCOME)
+    def fitted(pasts: pa.Array, plans: pa.Array) -> pa.Array:
+        return pa.array(map(fit, pasts, plans), outcome_type)
 
     def sales(widths: float) -> Column:
-        bound = not_negative(F.col("prediction") + widths * F.col("spread"))
-        return F.when(F.col("closed"), 0.0).otherwise(bound)
+        expected, spread = (F.get(name, F.col("place")) for name in ("expected", "spread"))
+        bound = not_negative(expected + widths * spread) if widths else expected
+        return F.when(F.col("planned.closed"), 0.0).otherwise(bound)
 
     bounds = (
         sales(sign * width).alias(f"{side}_{coverage}")
         for coverage, width in INTERVAL_WIDTHS.items()
         for side, sign in (("low", -1), ("high", 1))
     )
-    return planned.join(predictions, list(STORE_DAY), "left").select(
-        *STORE_DAY,
-        F.col("model.name").alias("model"),
-        "holdout_mae",
-        sales(0).alias("forecast"),
-        *bounds,
+    return (
+        per_store(planned_days(horizon), "plan", "closed")
+        .join(per_store(open_day_means(history), "past", "sales"), "store_id", "left")
+        .select("store_id", "plan", fitted("past", "plan").alias("outcome"))
+        .select("store_id", "outcome.*", F.posexplode("plan").alias("place", "planned"))
+        .select(
+            "store_id",
+            F.date_from_unix_date("planned.day").alias("date"),
+            "model",
+            "holdout_mae",
+            sales(0).alias("forecast"),
+            *bounds,
+        )
     )
