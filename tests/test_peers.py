@@ -2,12 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, run_sql, sample_dir, tuples
+from tests.support import assert_rows, frame, run_sql, sample_dir, settings, tuples
 from tillbook.analysis.stores import weekday_clusters
+from tillbook.operators import neighbours
 from tillbook.operators.clustering import k_means
 from tillbook.operators.neighbours import nearest_neighbours
+from tillbook.operators.skew import MAX_GROUP_ROWS_SETTING
 from tillbook.plans.stores import jobs
 from tillbook.sources.tables import read_history
 
@@ -57,6 +60,25 @@ def test_neighbours_are_found_across_many_small_cells(spark, draw):
     assert_rows(nearest_neighbours(df, "n", "v", 3, k=4, cell_points=20), _brute_force(points, 4))
 
 
+def test_a_crowded_cell_is_searched_in_several_tasks(spark, monkeypatch):
+    points = dict(enumerate(_scattered(np.random.default_rng(0))))
+    df = frame(spark, [(key, at.tolist()) for key, at in points.items()], "n int, v array<double>")
+    search = neighbours._nearest_peers
+    visits = [spark.sparkContext.accumulator(0) for _ in range(16)]
+
+    def counted(visitors, *others):
+        visits[TaskContext.get().partitionId()].add(len(visitors))
+        return search(visitors, *others)
+
+    monkeypatch.setattr(neighbours, "_nearest_peers", counted)
+    unmerged = {
+        MAX_GROUP_ROWS_SETTING: "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"
+    }
+    with settings(spark, unmerged):
+        assert_rows(nearest_neighbours(df, "n", "v", 3, k=4), _brute_force(points, 4))
+    assert sum(task.value > 0 for task in visits) > 1
+
+
 def _squared_distances(points, groups):
     means = {group: points[groups == group].mean(axis=0) for group in set(groups)}
     own = np.array([((point - means[group]) ** 2).sum() for point, group in zip(points, groups)])
@@ -96,3 +118,9 @@ def test_identical_points_end_the_search(spark):
     df = frame(spark, [(n, [0.1, 0.7]) for n in range(9)], "n int, v array<double>")
     distances = k_means(df, "v", 2, start=F.col("n") % 4, k=4).select("distance")
     assert_rows(distances, [(0.0,)] * 9)
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark):
+    df = frame(spark, [([x],) for x in (0.0, 0.1, 5.0, 5.1, 9.0, 9.1)], "v array<double>")
+    with pytest.raises(RuntimeError, match="not settled"):
+        k_means(df, "v", 1, start=F.lit(0), k=3, max_steps=1)

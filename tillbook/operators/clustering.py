@@ -29,6 +29,7 @@ def k_means(
 
     ``start`` gives the first cluster of each row. The search ends when at most the share
     ``tolerance`` of the rows is nearer to another cluster's mean. ``df`` is read once per step.
+    If that takes more than ``max_steps``, an error is raised: unsettled clusters are no result.
     """
     point = F.col(vector)
     member = start.cast("int")
@@ -42,6 +43,8 @@ def k_means(
         if moved <= tolerance * size and (len(clusters) == k or not _remote_points(following)):
             break
         member, clusters = nearest, following
+    else:
+        raise RuntimeError(f"The clusters have not settled after {max_steps} steps")
     own_distance = _distances(point, _means(clusters, k))[F.col("cluster")]
     return df.withColumn("cluster", member).withColumn("distance", own_distance)
 

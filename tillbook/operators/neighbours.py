@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import record
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, salted
+from tillbook.operators.skew import plan_split, sampled_sizes
 from tillbook.sources.scratch import materialize
 
 CELL_POINTS = 1_024
@@ -137,7 +138,10 @@ def _cells_in_reach(seekers: DataFrame, levels: Sequence[DataFrame], dimensions:
 
 
 def _search(visitors: DataFrame, points: DataFrame, wanted: int) -> DataFrame:
-    """For each visitor, the ``wanted`` nearest points within its radius in the cell it visits."""
+    """For each visitor, the ``wanted`` nearest points within its radius in the cell it visits.
+
+    A cell with too many visitors for one task is copied, and its visitors are dealt out.
+    """
 
     def search_cell(visiting: pd.DataFrame, resident: pd.DataFrame) -> pd.DataFrame:
         if visiting.empty or resident.empty:
@@ -148,11 +152,16 @@ def _search(visitors: DataFrame, points: DataFrame, wanted: int) -> DataFrame:
         return pd.concat(_nearest_peers(chunk, peers, places, wanted) for chunk in chunks)
 
     id_type = points.schema["id"].dataType.simpleString()
-    residents = points.select("cell", "id", "at").toDF("peer_cell", "peer_id", "peer_at")
+    visitors, residents, keys = salted(
+        visitors.select("cell", "id", "at", "radius"),
+        points.select("cell", "id", "at"),
+        ["cell"],
+        plan_split(sampled_sizes(visitors, ["cell"])),
+    )
+    peers = residents.toDF(*(f"peer_{name}" for name in residents.columns))
     return (
-        visitors.select("cell", "id", "at", "radius")
-        .groupBy("cell")
-        .cogroup(residents.groupBy("peer_cell"))
+        visitors.groupBy(keys)
+        .cogroup(peers.groupBy(*(f"peer_{name}" for name in keys)))
         .applyInPandas(search_cell, f"id {id_type}, peer_id {id_type}, distance double")
     )
 
