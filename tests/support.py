@@ -2,6 +2,8 @@
 
 import math
 import os
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
@@ -38,6 +40,8 @@ LARGE_DATA_SETTINGS = {
 
 def sample_dir(scale: str) -> str:
     """The folder of sample tables at ``scale``, such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -148,3 +152,20 @@ def final_plan(df: DataFrame) -> str:
     """Run ``df`` and return the physical plan that it ended up with."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that the jobs of a block have ``read`` from files and ``shuffled``."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(group, "counted")
+    try:
+        yield moved
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    for number in {stage for job in jobs for stage in job.stageIds}:
+        if context.statusTracker().getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())

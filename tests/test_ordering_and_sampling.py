@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, run_sql, sample_dir, tuples
+from tests.support import assert_rows, frame, rows_moved, run_sql, sample_dir, tuples
 from tests.tiny import jan
 from tillbook.operators import ordering
 from tillbook.operators.sampling import sample_n
@@ -68,3 +68,12 @@ def test_identical_rows_are_drawn_separately_whatever_their_order(spark):
 def test_a_table_smaller_than_the_sample_is_returned_whole(history):
     assert_rows(sample_n(history), tuples(history))
     assert sample_n(history.limit(0)).count() == 0
+
+
+def test_a_sample_shuffles_a_small_share_of_a_large_table(spark):
+    value = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    table = spark.range(1_000_000, numPartitions=4).select(value.alias("x"))
+    with rows_moved(spark) as moved:
+        sample = Counter(tuples(sample_n(table, 900)))
+    assert sample.total() == 900 and sample[0,] == pytest.approx(300, abs=60)
+    assert moved["shuffled"] < 10_000

@@ -1,10 +1,20 @@
 """Repeatable random samples of an exact size."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.missing import named
+from tillbook.functions.stats import total
 from tillbook.operators.skew import row_fingerprint, shuffle_partitions
+from tillbook.sources.scratch import materialize
+
+# A task looks for copies among about this many rows at a time.
+_CHUNK_ROWS = 1 << 23
 
 
 def sample_n(df: DataFrame, n: int = 10_000, seed: int = 42) -> DataFrame:
@@ -13,26 +23,45 @@ def sample_n(df: DataFrame, n: int = 10_000, seed: int = 42) -> DataFrame:
     The draw depends on the rows and the seed, not on their order or partitioning. Each row gets
     an exponential waiting time from a hash, and the ``n`` earliest are drawn. Identical rows have
     one hash, so they are counted instead: among c copies the first arrives after a time with
-    rate c, the next after a further time with rate c - 1, and so on (Renyi, 1953). Only the first
-    ``n`` copies of the ``n`` earliest distinct rows can be drawn, and no others are produced.
+    rate c, the next after a further time with rate c - 1, and so on (Renyi, 1953).
+
+    Counting all copies would shuffle the table. A first pass, made at once, bounds them instead:
+    a row occurs once in each chunk at most, plus the surplus that the chunks report. Only rows
+    that could arrive in time with so many copies are counted, which is about ``n`` per chunk.
     """
     columns = [named(name) for name in df.columns]
-    content, copies = row_fingerprint(df), F.col("_copies")
+    content, copies = F.col("_content"), F.col("_copies")
+    rows = df.withColumn("_content", row_fingerprint(df))
+    reported = rows.select(content).mapInArrow(_chunk_reports, "_content long, rows long")
+    reports = materialize(
+        reported.groupBy(content).agg(F.sum("rows").alias("rows"), F.count("*").alias("chunks")),
+        "copies",
+    )
+    size, chunks = reports.where(content.isNull()).agg(total("rows"), total("chunks")).first()
+
+    # This many rows are expected before the cut, and fewer than n with a chance below 1e-30.
+    expected = n + 12 * math.sqrt(n) + 150
+    cut = -math.log1p(-expected / size) if expected < size else math.inf
 
-    def wait(copy: Column) -> Column:
+    def wait(copy: Column, rate: Column) -> Column:
         bits = F.xxhash64(F.lit(seed), content, copy)
-        uniform = F.shiftrightunsigned(bits, 11) / float(2**53)
-        return -F.log1p(-uniform) / (copies - copy + 1)
+        return -F.log1p(-F.shiftrightunsigned(bits, 11) / float(2**53)) / rate
+
+    def in_time(rate: Column) -> Column:
+        return wait(F.lit(1), rate) <= cut
 
-    # About 2n + 200 rows arrive before this cut, and fewer than n with a chance below 1e-60.
-    table_size = df.agg(F.count("*")).scalar()
-    early = -F.expm1(-F.col("_arrival")) * table_size <= 2 * n + 200
+    plain = F.lit(max(chunks, 1))
+    # The surplus adds up to less than the table, so it lets no more rows pass than are expected.
+    crowded = reports.where(content.isNotNull() & ~in_time(plain) & in_time(plain + F.col("rows")))
     earliest = (
-        df.groupBy(*columns)
+        rows.join(
+            F.broadcast(crowded.select(content, F.lit(True).alias("_crowded"))), "_content", "left"
+        )
+        .where(in_time(plain) | F.col("_crowded"))
+        .groupBy(content, *columns)
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_arrival", wait(F.lit(1)))
-        .where(early)
-        .orderBy("_arrival", *columns)
+        .where(in_time(copies))
+        .orderBy(wait(F.lit(1), copies), *columns)
         .limit(n)
     )
     so_far = Window.partitionBy(*columns).orderBy("_copy")
@@ -40,9 +69,31 @@ def sample_n(df: DataFrame, n: int = 10_000, seed: int = 42) -> DataFrame:
     return (
         earliest.repartition(min(shuffle_partitions(df.sparkSession), max(n, 1)), *columns)
         .withColumn("_copy", F.explode(numbers))
-        .withColumn("_arrival", F.sum(wait(F.col("_copy"))).over(so_far))
-        .where(early)
+        .withColumn(
+            "_arrival", F.sum(wait(F.col("_copy"), copies - F.col("_copy") + 1)).over(so_far)
+        )
+        .where(F.col("_arrival") <= cut)
         .orderBy("_arrival", *columns)
         .limit(n)
         .select(*columns)
     )
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch[0].to_numpy())
+        size += len(batch)
+        if size >= _CHUNK_ROWS:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
+def _chunk_reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each chunk: its size under a null hash, and the surplus of every hash that it repeats."""
+    for chunk in _chunks(batches):
+        hashes, counts = np.unique(chunk, return_counts=True)
+        yield pa.record_batch({"_content": pa.nulls(1, pa.int64()), "rows": [len(chunk)]})
+        yield pa.record_batch({"_content": hashes[counts > 1], "rows": counts[counts > 1] - 1})
