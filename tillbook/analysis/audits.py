@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tillbook.analysis import chain
 from tillbook.concurrency import in_parallel
 from tillbook.functions.labels import as_rows, record
-from tillbook.functions.missing import differs
+from tillbook.functions.missing import differs, present
 from tillbook.functions.retail import is_closed
-from tillbook.functions.stats import total
+from tillbook.functions.stats import pearson, total
 from tillbook.operators import continuity, profile, quality
 from tillbook.operators.distribution import box_stats, histogram
 from tillbook.operators.effects import group_ranges
@@ -19,6 +19,7 @@ from tillbook.operators.key_sets import key_differences, key_set_sizes, key_sets
 from tillbook.operators.ordering import preview
 from tillbook.operators.reshape import side_by_side, stack
 from tillbook.operators.sampling import sample_n
+from tillbook.operators.tallies import ROWS, tally
 from tillbook.schemas import FLAGS, HISTORY, HORIZON, MEASURES, STORE_CODES, STORE_DAY, STORES
 from tillbook.sources.scratch import materialize
 
@@ -64,9 +65,11 @@ def input_findings(inputs: Mapping[str, DataFrame], columns: DataFrame) -> DataF
         F.max(F.col("n_present") + n_missing).alias("rows"), F.count("*").alias("columns")
     )
     incomplete = columns.where(n_missing > 0)
-    sizes, pairs = key_set_sizes(inputs, "store_id"), key_sets_equal(inputs, "store_id")
-    period = profile.column_range(inputs[HISTORY], "date").toDF("first_date", "last_date")
-    gaps = continuity.gap_distribution(continuity.continuity_report(inputs[HISTORY], *STORE_DAY))
+    spans = materialize(continuity.series_spans(inputs[HISTORY], *STORE_DAY), "series-spans")
+    keyed = {**inputs, HISTORY: spans}
+    sizes, pairs = key_set_sizes(keyed, "store_id"), key_sets_equal(keyed, "store_id")
+    period = spans.agg(F.min("start_date"), F.max("end_date")).toDF("first_date", "last_date")
+    gaps = continuity.gap_distribution(continuity.with_missing_days(spans.dropna()))
 
     left, right = F.col("left_name"), F.col("right_name")
     ends = {name: F.date_format(name, "yyyyMMdd") for name in period.columns}
@@ -81,11 +84,11 @@ def input_findings(inputs: Mapping[str, DataFrame], columns: DataFrame) -> DataF
     return stack(table.select(as_rows(found)) for table, found in findings)
 
 
-def _frequencies(table: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return profile.with_shares(profile.value_counts(table, cols, dropna=False))
+def _frequencies(table: DataFrame, cols: Sequence[str], weight: str | None = None) -> DataFrame:
+    return profile.with_shares(profile.value_counts(table, cols, dropna=False, weight=weight))
 
 
-def _panel_totals(panel: DataFrame, sizes: DataFrame, *counts: str) -> DataFrame:
+def _panel_totals(panel: DataFrame, sizes: DataFrame, dates: DataFrame, *counts: str) -> DataFrame:
     """One row of the figures that both panels report; most are sums of the ``series_sizes``."""
     return side_by_side(
         sizes.agg(
@@ -93,31 +96,44 @@ def _panel_totals(panel: DataFrame, sizes: DataFrame, *counts: str) -> DataFrame
             F.count("store_id").alias("n_stores"),
             *(total(name).alias(name) for name in ("n_rows", "duplicate_keys", *counts)),
         ),
-        continuity.date_coverage(panel, "date"),
+        continuity.date_coverage(dates, "date"),
         quality.duplicate_rows(panel).toDF("duplicate_rows"),
     )
 
 
 def history_report(history: DataFrame) -> Report:
-    """Size, period, continuity, duplicates and closed-day sales, with the tables behind them."""
+    """Size, period, continuity, duplicates and closed-day sales, with the tables behind them.
+
+    The history is read four times: per store, per value, for copies, and for its first rows.
+    """
+    calendar = ["date", *(flag for flag in FLAGS if flag != "open")]
+    others = ([name] for name in history.columns if name not in (*calendar, "open", *MEASURES))
+    sales, customers, dates, *rest = tally(
+        history, [["open", "sales"], ["open", "customers"], calendar, *others]
+    )
+    # Every cell of the history is counted exactly once in here; all else is null.
+    values = stack([sales, customers.drop("open"), dates.withColumn("_all", F.col(ROWS)), *rest])
+    known = {n: total(F.when(present(values, n).isNotNull(), F.col(ROWS))) for n in history.columns}
     broken = {f"closed_with_{name}": is_closed() & differs(F.col(name), 0) for name in MEASURES}
     sizes = materialize(continuity.series_sizes(history, *STORE_DAY, **broken), "series-sizes")
     spans = sizes.select("store_id", "start_date", "end_date", "actual_days").dropna()
     per_store = continuity.with_missing_days(spans)
     gaps = continuity.gap_summary(per_store).withColumnRenamed("n_with_gaps", "stores_with_gaps")
-    summary = side_by_side(_panel_totals(history, sizes, *broken), gaps).select(
+    summary = side_by_side(_panel_totals(history, sizes, dates, *broken), gaps).select(
         *_EXTENT, "n_stores", "stores_with_gaps", "all_complete", *_DUPLICATES, *broken
     )
     return {
         "summary": summary,
-        "columns": profile.schema_profile(history),
+        "columns": profile.column_profile(values, history.dtypes, known, total("_all")),
         "first_rows": first_rows(history),
-        "numeric_summary": profile.describe_numeric(history),
-        "text_summary": profile.describe_categorical(history),
+        "numeric_summary": profile.describe_numeric(values.drop("_all"), weight=ROWS),
+        "text_summary": profile.describe_categorical(values, weight=ROWS),
         "continuity": per_store,
         "gap_distribution": continuity.gap_distribution(per_store),
-        "open_status_ranges": group_ranges(history, "open", MEASURES),
-        "frequencies": _frequencies(history, FLAGS),
+        "open_status_ranges": group_ranges(stack([sales, customers]), "open", MEASURES, ROWS),
+        "frequencies": stack(
+            [_frequencies(sales, ["open"], ROWS), _frequencies(dates, calendar[1:], ROWS)]
+        ),
     }
 
 
@@ -126,7 +142,7 @@ def horizon_report(horizon: DataFrame) -> Report:
     unknown = {f"{name}_missing": F.col(name).isNull() for name in ("customers", "open")}
     sizes = continuity.series_sizes(horizon, *STORE_DAY, **unknown)
     complete = continuity.complete_keys(continuity.observations_per_key(horizon, *STORE_DAY))
-    summary = side_by_side(_panel_totals(horizon, sizes, *unknown), complete).select(
+    summary = side_by_side(_panel_totals(horizon, sizes, horizon, *unknown), complete).select(
         *_EXTENT, *_DUPLICATES, "n_stores", "n_complete", *unknown
     )
     return {
@@ -164,13 +180,24 @@ def store_list_report(inputs: Mapping[str, DataFrame]) -> Report:
 
 
 def exploration_report(history: DataFrame, stores: DataFrame) -> Report:
-    """The tables behind all charts of the sales exploration; its bar charts are the summary."""
+    """The tables behind all charts of the sales exploration; its bar charts are the summary.
+
+    The history is read four times: for a tally, for the correlations, and twice for the sample.
+    """
+    cells, values, whole = tally(
+        history,
+        [["date", "open", "promo", "state_holiday"], ["sales"], []],
+        sum=F.sum("sales"),
+        n=F.count("sales"),
+        r=pearson(F.col("customers"), F.col("sales")),
+    )
+    totals = cells.withColumnRenamed("sum", "sales")
     charts = {
-        "summary": partial(chain.chart_bars, history),
-        "histogram": partial(histogram, history, "sales"),
-        "box_stats": partial(box_stats, history, "sales"),
+        "summary": partial(chain.chart_bars, totals, whole.agg(F.max("r").alias("r"))),
+        "histogram": partial(histogram, values, "sales", weight=ROWS),
+        "box_stats": partial(box_stats, values, "sales", weight=ROWS),
         "correlation_matrix": partial(chain.correlations, history, stores),
-        "daily_trend": partial(chain.sales_trend, history),
+        "daily_trend": partial(chain.sales_trend, totals),
         "scatter_sample": partial(sample_n, history),
     }
     # Several of these make a first pass over the history as soon as they are called.

@@ -9,7 +9,7 @@ from tillbook.functions.labels import as_rows, label_values, record
 from tillbook.functions.missing import all_known
 from tillbook.functions.retail import is_closed, is_open, planned_events, traded
 from tillbook.functions.stats import ratio, total
-from tillbook.operators.correlation import joined_correlation_matrix, pearson
+from tillbook.operators.correlation import joined_correlation_matrix
 from tillbook.operators.effects import daily_totals, rolling_mean
 from tillbook.operators.ordering import number_rows, preview
 from tillbook.operators.reshape import label_table, stack
@@ -30,16 +30,14 @@ def correlations(history: DataFrame, stores: DataFrame) -> DataFrame:
     return joined_correlation_matrix(history, stores, "store_id", CORRELATED)
 
 
-def chart_bars(history: DataFrame) -> DataFrame:
+def chart_bars(totals: DataFrame, correlation: DataFrame) -> DataFrame:
     """Mean sales by weekday, promotion and holiday, over ``all`` days and over ``open`` ones.
 
-    All six charts come from one aggregation of the history. A last row holds the correlation of
-    customers and sales.
+    ``totals`` holds the sum and the number ``n`` of known ``sales`` by date and flags. A last row
+    shows ``r`` of ``correlation``, which is that of customers and sales.
     """
-    cells = history.groupBy(
-        weekday_no("date").alias("weekday"), "promo", "state_holiday", is_open().alias("is_open")
-    ).agg(F.sum(F.col("sales").cast("double")).alias("sales"), F.count("sales").alias("n"))
-    whole_week = label_table(history.sparkSession, "name", WEEKDAYS).select(
+    cells = totals.withColumns({"weekday": weekday_no("date"), "is_open": is_open()})
+    whole_week = label_table(totals.sparkSession, "name", WEEKDAYS).select(
         F.col("ordinal").alias("weekday"), F.lit(True).alias("is_open")
     )
     weekday, promo = F.col("weekday"), F.col("promo")
@@ -55,9 +53,9 @@ def chart_bars(history: DataFrame) -> DataFrame:
         .select("scope", "sales", "n", as_rows(charts))
         .where(F.col("label").isNotNull())
         .groupBy("chart", "scope", "number", "label")
-        .agg(ratio(F.sum("sales"), F.sum("n")).alias("value"))
+        .agg(ratio(F.sum(F.col("sales").cast("double")), F.sum("n")).alias("value"))
     )
-    link = pearson(history, "customers", "sales").select(
+    link = correlation.select(
         as_rows([record(chart="correlation", scope="all", label="customers", ordinal=1)]),
         F.col("r").alias("value"),
     )

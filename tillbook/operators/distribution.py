@@ -1,4 +1,7 @@
-"""The tables behind a histogram and a box plot. Missing values are left out."""
+"""The tables behind a histogram and a box plot. Missing values are left out.
+
+Where a ``weight`` is given, that column says how many rows each row stands for.
+"""
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -9,9 +12,10 @@ from tillbook.functions.stats import WHISKER_LENGTH, fences, total
 from tillbook.operators.profile import column_range
 from tillbook.operators.quantiles import QUARTILES, column_summary
 from tillbook.operators.reshape import stack
+from tillbook.operators.tallies import ROWS, copies, tally
 
 
-def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
+def histogram(df: DataFrame, column: str, bins: int = 50, weight: str | None = None) -> DataFrame:
     """Per ``bin`` of equal width, from 0, empty ones included: its edges and ``count``.
 
     A bin includes its start, and the last also its end. A constant column gets a range of 1
@@ -21,7 +25,7 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
     low, high = extremes.min or 0, extremes.max or 0
     start, span = (float(low) - 0.5, 1.0) if low == high else (float(low), float(high - low))
 
-    counts = df.groupBy(present(df, column).alias("value")).count().dropna(subset="value")
+    counts = df.select(present(df, column).alias("value"), copies(weight).alias("count")).dropna()
     if low == high:
         place = F.lit(bins // 2)
     elif isinstance(df.schema[column].dataType, IntegralType):
@@ -49,18 +53,23 @@ def _exact_place(value: Column, extremes: Row, bins: int) -> Column:
     return F.call_function("div", (value - low) * bins, high - low)
 
 
-def _quartiles(df: DataFrame, column: str) -> list[Column]:
+def _quartiles(df: DataFrame, column: str, weight: str | None = None) -> list[Column]:
     """The exact quartiles as constants, which Spark can push down into a second scan."""
-    summary = column_summary(df, column)
+    summary = column_summary(df, column, weight=weight)
     return [F.lit(summary[name]).cast("double") for name in QUARTILES]
 
 
-def box_stats(df: DataFrame, column: str, whis: float = WHISKER_LENGTH) -> DataFrame:
+def box_stats(
+    df: DataFrame, column: str, whis: float = WHISKER_LENGTH, weight: str | None = None
+) -> DataFrame:
     """One row: the exact quartiles, the whiskers and ``n_outliers``.
 
     A whisker ends at the last value within ``whis`` box lengths of the box, never inside the box.
+    The rows are read once, to count each value.
     """
-    q1, median, q3 = _quartiles(df, column)
+    if weight is None:
+        (df,), weight = tally(df, [[column]]), ROWS
+    q1, median, q3 = _quartiles(df, column, weight)
     low, high = fences(q1, q3, whis)
     value = present(df, column)
     return df.agg(
@@ -69,7 +78,7 @@ def box_stats(df: DataFrame, column: str, whis: float = WHISKER_LENGTH) -> DataF
         q3.alias("q3"),
         F.least(F.min(F.when(value >= low, value)), q1).alias("whisker_low"),
         F.greatest(F.max(F.when(value <= high, value)), q3).alias("whisker_high"),
-        F.count_if(~value.between(low, high)).alias("n_outliers"),
+        total(F.when(~value.between(low, high), F.col(weight))).alias("n_outliers"),
     )
 
 

@@ -7,21 +7,32 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import WEEKDAYS, day_name
 from tillbook.functions.missing import all_known, present
-from tillbook.functions.stats import total
+from tillbook.functions.stats import ratio, total
 from tillbook.operators.quantiles import MEDIAN, summarise
 from tillbook.operators.reshape import reindex
+from tillbook.operators.tallies import copies
 
 
 def _in_a_group(df: DataFrame, by: str) -> DataFrame:
     return df.where(present(df, by).isNotNull())
 
 
-def group_ranges(df: DataFrame, by: str, measures: Sequence[str]) -> DataFrame:
-    """Per group: ``<measure>_min``, ``<measure>_max`` and ``<measure>_mean`` of each measure."""
+def group_ranges(
+    df: DataFrame, by: str, measures: Sequence[str], weight: str | None = None
+) -> DataFrame:
+    """Per group: ``<measure>_min``, ``<measure>_max`` and ``<measure>_mean`` of each measure.
+
+    ``weight`` names a column that says how many rows each row stands for.
+    """
+
+    def mean(value: Column) -> Column:
+        counted = F.when(value.isNotNull(), copies(weight))
+        return ratio(F.sum(value.cast("double") * counted), F.sum(counted))
+
     figures = (
         aggregate(present(df, measure)).alias(f"{measure}_{suffix}")
         for measure in measures
-        for suffix, aggregate in (("min", F.min), ("max", F.max), ("mean", F.avg))
+        for suffix, aggregate in (("min", F.min), ("max", F.max), ("mean", mean))
     )
     return _in_a_group(df, by).groupBy(by).agg(*figures)
 

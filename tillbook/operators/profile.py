@@ -1,9 +1,10 @@
 """What a table holds: its shape, its columns and their values.
 
-Every operator covers all the columns it is given in one scan.
+Every operator covers all the columns it is given in one scan. Where a ``weight`` is given, that
+column says how many rows each row stands for.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tillbook.functions.stats import scale_round, total
 from tillbook.operators.ordering import number_rows
 from tillbook.operators.quantiles import summarise
 from tillbook.operators.reshape import aggregate_to_rows, label_table, stack
+from tillbook.operators.tallies import copies
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -24,6 +26,14 @@ def table_shape(df: DataFrame) -> DataFrame:
 
 def schema_profile(df: DataFrame) -> DataFrame:
     """Per column: its place from 1, its type, and its numbers of present and missing values."""
+    present_counts = {name: F.count(present(df, name)) for name in df.columns}
+    return column_profile(df, df.dtypes, present_counts, F.count("*"))
+
+
+def column_profile(
+    df: DataFrame, types: Sequence[tuple[str, str]], n_present: Mapping[str, Column], n_rows: Column
+) -> DataFrame:
+    """The ``schema_profile`` of a table whose counts are the given aggregates over ``df``."""
     return aggregate_to_rows(
         df,
         (
@@ -31,10 +41,10 @@ def schema_profile(df: DataFrame) -> DataFrame:
                 column_name=name,
                 ordinal=ordinal,
                 data_type=data_type,
-                n_present=F.count(present(df, name)),
-                n_missing=F.count("*") - F.count(present(df, name)),
+                n_present=n_present[name],
+                n_missing=n_rows - n_present[name],
             )
-            for ordinal, (name, data_type) in enumerate(df.dtypes, start=1)
+            for ordinal, (name, data_type) in enumerate(types, start=1)
         ),
     )
 
@@ -61,8 +71,8 @@ def _cells(df: DataFrame, cols: Sequence[str], data_type: str) -> Column:
     return F.stack(F.lit(len(cols)), *cells).alias("column_name", "value")
 
 
-def _columns_of_type(df: DataFrame, kind: type[DataType]) -> list[str]:
-    names = [field.name for field in df.schema if isinstance(field.dataType, kind)]
+def _columns_of_type(df: DataFrame, kind: type[DataType], weight: str | None) -> list[str]:
+    names = [f.name for f in df.schema if isinstance(f.dataType, kind) and f.name != weight]
     if not names:
         raise ValueError(f"There is no column of {kind.__name__} to describe")
     return names
@@ -73,17 +83,22 @@ def _blank_cells(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return label_table(df.sparkSession, "column_name", cols).drop("ordinal")
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def describe_numeric(
+    df: DataFrame, cols: Sequence[str] | None = None, weight: str | None = None
+) -> DataFrame:
     """Per numeric column: count, mean, sample deviation, extremes and exact quartiles."""
-    cols = cols or _columns_of_type(df, NumericType)
-    cells = stack([df.select(_cells(df, cols, "double")), _blank_cells(df, cols)])
-    return summarise(cells, ["column_name"], "value")
+    cols = cols or _columns_of_type(df, NumericType, weight)
+    cells = df.select(_cells(df, cols, "double"), copies(weight).alias("copies"))
+    every_column = stack([cells, _blank_cells(df, cols)])
+    return summarise(every_column, ["column_name"], "value", weight="copies")
 
 
-def value_counts(df: DataFrame, cols: Sequence[str], dropna: bool = True) -> DataFrame:
+def value_counts(
+    df: DataFrame, cols: Sequence[str], dropna: bool = True, weight: str | None = None
+) -> DataFrame:
     """Per column and value, as text: its ``count``. Without ``dropna``, null is a value too."""
     # Categories have few combinations, so counting these first saves a row and a cast per cell.
-    combinations = df.groupBy(*map(named, cols)).agg(F.count("*").alias("_rows"))
+    combinations = df.groupBy(*map(named, cols)).agg(F.sum(copies(weight)).alias("_rows"))
     counts = (
         combinations.select(_cells(df, cols, "string"), "_rows")
         .groupBy("column_name", "value")
@@ -115,12 +130,14 @@ def value_shares(
     return shares.withColumn("shown", scale_round(F.col("share"), scale, digits))
 
 
-def describe_categorical(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def describe_categorical(
+    df: DataFrame, cols: Sequence[str] | None = None, weight: str | None = None
+) -> DataFrame:
     """Per text column: count, distinct count, and the most frequent value, the least on a tie."""
-    cols = cols or _columns_of_type(df, StringType)
+    cols = cols or _columns_of_type(df, StringType, weight)
     standing = record(rarity=-F.col("count"), value=F.col("value"))
     return (
-        stack([value_counts(df, cols), _blank_cells(df, cols)])
+        stack([value_counts(df, cols, weight=weight), _blank_cells(df, cols)])
         .groupBy("column_name")
         .agg(
             total("count").alias("count"),

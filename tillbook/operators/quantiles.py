@@ -47,10 +47,15 @@ def summarise(
     return _statistics(ranked, by, quantiles)
 
 
-def column_summary(df: DataFrame, column: str, quantiles: Mapping[str, float] = QUARTILES) -> Row:
+def column_summary(
+    df: DataFrame,
+    column: str,
+    quantiles: Mapping[str, float] = QUARTILES,
+    weight: str | None = None,
+) -> Row:
     """The one row that ``summarise`` gives for a whole column, computed at once."""
     large = df.count() > max_group_rows(df.sparkSession)
-    return summarise(df, [], column, quantiles, split=large).first()
+    return summarise(df, [], column, quantiles, weight, split=large).first()
 
 
 def _mass() -> Column:
