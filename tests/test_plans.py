@@ -6,10 +6,21 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, final_plan, frame, sample_dir, settings, tuples
+from tests import tiny
+from tests.support import (
+    assert_matches_sql,
+    final_plan,
+    frame,
+    rows_moved,
+    sample_dir,
+    settings,
+    tuples,
+    write_tables,
+)
 from tillbook.operators import skew
 from tillbook.operators.joins import lookup
 from tillbook.plans.catalog import all_jobs, stated_sql
+from tillbook.sources.tables import read_history
 
 JOBS = all_jobs()
 
@@ -49,6 +60,53 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, lopsided, columns):
     assert max(per_task.values()) < 30_000 / 8
 
 
+@pytest.mark.usefixtures("large_data_routes")
+@pytest.mark.parametrize("listed", [100_000, 10], ids=["all listed", "list full"])
+def test_every_one_of_many_hot_keys_is_split(spark, monkeypatch, listed):
+    monkeypatch.setattr(skew, "_MAX_LISTED", listed)
+    rows = spark.range(1_500 * 400).select((F.col("id") % 1_500).alias("key"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        joined = lookup(rows, spark.range(1_500).toDF("key"), ["key"], "inner")
+        placed = joined.withColumn("task", F.spark_partition_id())
+        per_key = tuples(placed.groupBy("key").agg(F.count("*"), F.count_distinct("task")))
+    assert len(per_key) == 1_500
+    assert all(n_rows == 400 and n_tasks > 1 for _, n_rows, n_tasks in per_key)
+
+
+@pytest.mark.usefixtures("large_data_routes")
+def test_a_key_that_is_hot_in_the_table_is_joined_in_many_tasks(spark):
+    rows, table = (frame(spark, [(7,)] * n, "key int") for n in (40, 500))
+    per_task = Counter(tuples(lookup(rows, table, ["key"]).select(F.spark_partition_id())))
+    assert per_task.total() == 20_000 and len(per_task) > 1
+
+
+@pytest.mark.parametrize(
+    ("name", "passes"),
+    [("inspect_history", 4), ("explore_history", 4), ("audit_inputs", 2), ("sales_box_stats", 1)],
+)
+def test_reports_share_their_passes_over_the_history(spark, tmp_path, name, passes):
+    history = tiny.HISTORY * 4_000
+    data_dir = write_tables(tmp_path, **{**tiny.TABLES, "store_days": history})
+    with rows_moved(spark) as moved:
+        JOBS[name](spark, data_dir).collect()
+    assert moved["read"] // len(history) == passes
+
+
+@pytest.mark.parametrize(
+    ("name", "share"),
+    [
+        ("sales_histogram", 0.01),
+        ("duplicate_keys", 0.05),
+        ("duplicate_store_days", 0.25),
+        ("forecast_seasonal_naive", 0.3),
+    ],
+)
+def test_only_a_small_share_of_the_history_is_shuffled(spark, name, share):
+    with rows_moved(spark) as moved:
+        JOBS[name](spark, sample_dir("sf0.01")).collect()
+    assert 0 < moved["shuffled"] < share * read_history(spark, sample_dir("sf0.01")).count()
+
+
 def test_a_retried_task_scatters_its_rows_alike_in_whatever_order_they_come(spark):
     rows = [(1, None), (None, 1), (2, 2)] * 40
     hot = (F.col("a") + F.col("b")).isNull()

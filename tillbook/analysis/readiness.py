@@ -18,6 +18,7 @@ from tillbook.operators.ordering import last_rows
 from tillbook.operators.quality import rows_with_null
 from tillbook.operators.reshape import stack
 from tillbook.schemas import FLAGS, STORE_DAY
+from tillbook.sources.scratch import materialize
 
 # What is shown of a store's last observations, to judge its opening pattern.
 EVIDENCE = ("open", "sales", "promo")
@@ -94,7 +95,8 @@ def missing_open_context(history: DataFrame, horizon: DataFrame, n: int = 30) ->
         .groupBy("store_id")
         .agg(F.count("*").alias("open_missing"))
     )
-    rows = lookup(dated(history).select(*STORE_DAY, *EVIDENCE), lacking, ["store_id"], "inner")
+    evidence = dated(history).select(*STORE_DAY, *EVIDENCE)
+    rows = lookup(evidence, materialize(lacking, "lacking-stores"), ["store_id"], "inner")
     return last_rows(rows, ["store_id"], ["date", *EVIDENCE], n).select(
         "store_id", "open_missing", "ordinal", "date", *EVIDENCE
     )

@@ -16,6 +16,7 @@ from tillbook.operators.joins import lookup, null_safe_join
 from tillbook.operators.quantiles import MEDIAN, QUARTILES, column_summary, summarise
 from tillbook.operators.reshape import aggregate_to_rows
 from tillbook.schemas import STORE_CODES
+from tillbook.sources.scratch import materialize
 
 DISTANCE = "competition_distance"
 SPECIAL_DISTANCE = -1.0
@@ -58,7 +59,7 @@ def distance_bands(history: DataFrame, stores: DataFrame) -> DataFrame:
     """Open-day sales by quartile ``band`` of competitor distance, 1 to 4, or 0 if it is unknown."""
     listed, distance = column_summary(stores, DISTANCE), present(stores, DISTANCE)
     band = sum(((distance > listed[name]).cast("int") for name in QUARTILES), F.lit(1))
-    bands = _listings(stores, band.alias("band"))
+    bands = materialize(_listings(stores, band.alias("band")), "distance-bands")
     unlisted = {"band": 0, "listings": 1}
 
     rows = history.where(traded()).select("store_id", "sales")

@@ -16,26 +16,38 @@ from tillbook.sources.scratch import materialize
 
 METHODS = ("mean", "weekday_mean", "seasonal_naive")
 
+_RECENT_DAYS = 14
+
 
 def seasonal_naive(history: DataFrame, horizon: DataFrame) -> DataFrame:
-    """Per planned store-day: the sales of ``source_date``, its last open day of that weekday."""
-    observed = open_day_means(history).select(*STORE_DAY, F.struct("date", "sales").alias("seen"))
-    planned = planned_days(horizon).select(*STORE_DAY, "closed")
-    earlier = (
-        Window.partitionBy("store_id", weekday_no("date"))
-        .orderBy(F.unix_date("date"))
-        .rangeBetween(Window.unboundedPreceding, -1)
+    """Per planned store-day: the sales of ``source_date``, its last open day of that weekday.
+
+    Nearly every source lies in the last weeks before the horizon, so only those are averaged at
+    first. Older rows are read just for the stores and weekdays that still lack a source.
+    """
+    start = horizon.agg(F.percentile_approx("date", 0.01)).first()[0]
+    is_recent = F.col("date") >= F.date_sub(F.lit(start).cast("date"), _RECENT_DAYS)
+    weekday, seen = weekday_no("date").alias("weekday"), F.struct("date", "sales").alias("seen")
+    series, closed = ["store_id", "weekday"], F.col("closed")
+
+    recent = open_day_means(history.where(is_recent)).select(*STORE_DAY, weekday, seen)
+    planned = planned_days(horizon).select(*STORE_DAY, weekday, closed)
+    in_order = Window.partitionBy(series).orderBy(F.unix_date("date"))
+    latest = F.last("seen", ignorenulls=True).over(
+        in_order.rangeBetween(Window.unboundedPreceding, -1)
     )
-    closed = F.col("closed")
-    return (
-        stack([observed, planned])
-        .withColumn("source", F.last("seen", ignorenulls=True).over(earlier))
-        .where(closed.isNotNull())
-        .select(
-            *STORE_DAY,
-            F.when(closed, 0.0).otherwise(F.col("source.sales")).alias("forecast"),
-            F.when(~closed, F.col("source.date")).alias("source_date"),
-        )
+    sourced = stack([recent, planned]).withColumn("source", latest).where(closed.isNotNull())
+    days = materialize(sourced.drop("seen"), "planned-days")
+
+    lacking = days.where(~closed & F.col("source").isNull()).select(series).distinct()
+    older = history.where(~is_recent & traded()).select("*", weekday)
+    needed = lookup(older, materialize(lacking, "unsourced"), series, "left_semi")
+    last_older = open_day_means(needed).groupBy("store_id", weekday).agg(F.max(seen).alias("older"))
+    source = F.coalesce("source", "older")
+    return days.join(last_older, series, "left").select(
+        *STORE_DAY,
+        F.when(closed, 0.0).otherwise(source["sales"]).alias("forecast"),
+        F.when(~closed, source["date"]).alias("source_date"),
     )
 
 
@@ -96,10 +108,11 @@ def new_store_forecast(history: DataFrame, horizon: DataFrame, stores: DataFrame
         .agg(F.sum(F.col("sales").cast("double")).alias("total"), F.count("*").alias("n")),
         "weekday-sales",
     )
-    segments = (
+    segments = materialize(
         stores.where(all_known("store_id", *STORE_CODES))
         .groupBy("store_id")
-        .agg(F.min(F.struct(*STORE_CODES)).alias("segment"))
+        .agg(F.min(F.struct(*STORE_CODES)).alias("segment")),
+        "segments",
     )
     mean = F.sum("total") / F.sum("n")
     alike = ["segment", "weekday", "promo"]
@@ -112,7 +125,8 @@ def new_store_forecast(history: DataFrame, horizon: DataFrame, stores: DataFrame
     by_weekday = cells.groupBy("weekday").agg(mean.alias("chain_mean"))
 
     days = dated(horizon).select(*STORE_DAY, "open", "promo", weekday_no("date").alias("weekday"))
-    days = lookup(days, cells.select("store_id").distinct(), ["store_id"], "left_anti")
+    established = materialize(cells.select("store_id").distinct(), "established-stores")
+    days = lookup(days, established, ["store_id"], "left_anti")
     days = lookup(materialize(days, "new-store-days"), segments, ["store_id"])
     days = lookup(days, materialize(by_segment, "segment-sales"), alike)
     forecast = F.when(is_closed(), 0.0).otherwise(F.coalesce("segment_mean", "chain_mean"))

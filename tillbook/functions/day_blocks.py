@@ -16,10 +16,15 @@ def block_of(date: Column | str) -> Column:
     return F.shiftright(F.unix_date(date), 6)
 
 
+def day_bit(date: Column | str) -> Column:
+    """The bitmap of its block that holds only ``date``."""
+    place = F.unix_date(date).bitwiseAND(BLOCK_DAYS - 1)
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
 def day_set(date: Column | str, condition: Column | None = None) -> Column:
     """Aggregate, within one block: the bitmap of the dates whose rows meet ``condition``."""
-    place = F.unix_date(date).bitwiseAND(BLOCK_DAYS - 1)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    bit = day_bit(date)
     return F.coalesce(F.bit_or(bit if condition is None else F.when(condition, bit)), F.lit(0))
 
 

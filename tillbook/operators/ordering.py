@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup, null_safe_join
 from tillbook.operators.skew import oversized, row_fingerprint, scatter, shuffle_partitions
-from tillbook.sources.scratch import checkpoint
+from tillbook.sources.scratch import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
@@ -99,5 +99,5 @@ def number_rows(
 def rank_descending(df: DataFrame, column: str, name: str = "rank") -> DataFrame:
     """Add 1 plus the number of rows with a greater ``column``, so that ties share a rank."""
     numbered = number_rows(df, [F.desc_nulls_last(column)], name=name)
-    ranks = numbered.groupBy(column).agg(F.min(name).alias(name))
+    ranks = materialize(numbered.groupBy(column).agg(F.min(name).alias(name)), "ranks")
     return lookup(numbered.drop(name), ranks, [column])

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.day_blocks import block_of, day_bit, day_set, without
 from tillbook.functions.labels import as_rows, record
 from tillbook.functions.missing import differs, present
 from tillbook.functions.stats import total, varies
@@ -61,20 +62,40 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The repeated keys are found first, so that only their rows have to be compared.
     """
+    repeated = _copies(df, keys).where(F.col("_copies") > 1).select(*keys)
+    return _versions(lookup(df, materialize(repeated, "repeated-keys"), keys, "left_semi"), keys)
+
 
+def repeated_days(df: DataFrame, key: str, date: str) -> DataFrame:
+    """The ``repeated_keys`` of a daily panel, found in bitmaps so that few rows are shuffled.
+
+    A day with two rows is in the OR of its block's bits, but not in their XOR. If such days do not
+    account for all of a block's surplus rows, the whole block is compared.
+    """
+    twice = without(day_set(date), F.bit_xor(day_bit(date)))
+    surplus = F.count("*") - F.bit_count(day_set(date))
+    suspect = F.when(surplus == F.bit_count(twice), twice).otherwise(-1)
+    rows = df.withColumn("_block", block_of(date))
+    blocks = rows.groupBy(key, "_block").agg(suspect.alias("_days")).where(F.col("_days") != 0)
+    marked = lookup(rows, materialize(blocks, "suspect-days"), [key, "_block"], "inner")
+    suspects = marked.where(differs(F.col("_days").bitwiseAND(day_bit(date)), 0))
+    return _versions(suspects.drop("_block", "_days"), [key, date])
+
+
+def _versions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     def unequal(name: str) -> Column:
         return varies(F.col(name)) | F.count(name).between(1, F.count("*") - 1)
 
     differing = [F.when(unequal(name), name) for name in df.columns if name not in keys]
-    repeated = _copies(df, keys).where(F.col("_copies") > 1).select(*keys)
     return (
-        _copies(lookup(df, materialize(repeated, "repeated-keys"), keys, "left_semi"), df.columns)
+        _copies(df, df.columns)
         .groupBy(*keys)
         .agg(
             F.sum("_copies").alias("n_rows"),
             F.count("*").alias("n_versions"),
             F.concat_ws(",", *differing).alias("differing"),
         )
+        .where(F.col("n_rows") > 1)
     )
 
 

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analysis import audits, readiness, suspects
 from tillbook.functions.retail import is_closed
+from tillbook.functions.stats import total
 from tillbook.operators import key_sets, quality
+from tillbook.operators.continuity import series_sizes
 from tillbook.operators.profile import schema_profile
 from tillbook.operators.reshape import by_dataset
 from tillbook.schemas import MEASURES, STORE_DAY
@@ -74,7 +76,9 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the surplus rows per store-day in the panels, and per store in the store list."""
 
     def surplus(table: DataFrame) -> DataFrame:
-        return quality.duplicate_keys(table, [key for key in STORE_DAY if key in table.columns])
+        if "date" not in table.columns:
+            return quality.duplicate_keys(table, ["store_id"])
+        return series_sizes(table, *STORE_DAY).agg(total("duplicate_keys").alias("n_duplicates"))
 
     return by_dataset(read_inputs(spark, data_dir), surplus)
 
@@ -82,7 +86,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the store-days that a panel repeats, and the columns in which their rows disagree."""
     panels = read_panels(spark, data_dir)
-    return by_dataset(panels, lambda panel: quality.repeated_keys(panel, STORE_DAY))
+    return by_dataset(panels, lambda panel: quality.repeated_days(panel, *STORE_DAY))
 
 
 def closed_day_violations(spark: SparkSession, data_dir: str) -> DataFrame:
