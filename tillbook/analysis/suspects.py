@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from tillbook.analysis.store_days import open_day_means, store_calendar
 from tillbook.functions.missing import all_known
 
+_OUTER_BLANKS = r"\A[\t-\r\p{Z}]+|[\t-\r\p{Z}]+\z"
+
 
 def _plain_id() -> Column:
     """The id without blanks around it or a remark in brackets, blind to case and accents."""
-    return F.collate(F.trim(F.substring_index("store_id", "(", 1)), "UNICODE_CI_AI").alias("plain")
+    trimmed = F.regexp_replace(F.substring_index("store_id", "(", 1), _OUTER_BLANKS, "")
+    return F.collate(trimmed, "UNICODE_CI_AI").alias("plain")
 
 
 def id_variants(panel: DataFrame, stores: DataFrame) -> DataFrame:

@@ -16,47 +16,50 @@ def level_and_date_effects(
     every date's total (iterative proportional fitting). The three columns must not hold nulls.
 
     The rows are first gathered into one array of dates per key. A sweep is then a scan with an
-    aggregation by date, and only the factors pass from one to the next: one per calendar day.
+    aggregation by date, and only the factors pass from one to the next: one per date that occurs.
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed")
     day, amount = F.unix_date(date).alias("day"), F.sum(F.col(measure).cast("double"))
-    date_totals = dict(df.groupBy(day).agg(amount).collect())
+    date_totals = sorted(df.groupBy(day).agg(amount).collect())
+    days = constant([number for number, _ in date_totals], "array<int>")
+    totals = constant([total for _, total in date_totals], "array<double>")
+    # The calendar bounds the number of slots.
+    slots = df.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(days).alias("slot", "day")
+    )
     series = materialize(
         df.groupBy(key, day)
         .agg(F.count("*").alias("n"), amount.alias("total"))
+        .join(F.broadcast(slots), "day")
         .groupBy(key)
         .agg(
             F.sum("n").alias("n_rows"),
             F.sum("total").alias("total"),
-            F.collect_list(F.struct("day", "n")).alias("cells"),
+            F.collect_list(F.struct("slot", "n")).alias("cells"),
         ),
         "series",
     )
+    slot = F.col("slot")
 
     def factors(level: Column) -> DataFrame:
-        factor = _on_day(date_totals, F.col("day")) / F.sum(F.col("n") * F.col("level"))
+        factor = totals[slot] / F.sum(F.col("n") * F.col("level"))
         return (
             series.select(level.alias("level"), "cells")
             .select("level", F.inline("cells"))
-            .groupBy("day")
+            .groupBy(slot)
             .agg(F.sum("n").alias("n_rows"), factor.alias("effect"))
         )
 
     level = F.col("total") / F.col("n_rows")
     for _ in range(sweeps - 1):
-        level = _level(dict(factors(level).select("day", "effect").collect()))
-    dates = factors(level).select(F.date_from_unix_date("day").alias(date), "n_rows", "effect")
+        level = _level([row.effect for row in sorted(factors(level).collect())])
+    dates = factors(level).select(F.date_from_unix_date(days[slot]).alias(date), "n_rows", "effect")
     return series.select(key, "n_rows", level.alias("effect")), dates
 
 
-def _on_day(figures: dict[int, float], day: Column) -> Column:
-    first, last = min(figures, default=0), max(figures, default=0)
-    return constant([figures.get(n) for n in range(first, last + 1)], "array<double>")[day - first]
-
-
-def _level(factors: dict[int, float]) -> Column:
+def _level(factors: list[float]) -> Column:
     def add(exposure: Column, cell: Column) -> Column:
-        return exposure + cell["n"] * _on_day(factors, cell["day"])
+        return exposure + cell["n"] * constant(factors, "array<double>")[cell["slot"]]
 
     return F.col("total") / F.aggregate("cells", F.lit(0.0), add)

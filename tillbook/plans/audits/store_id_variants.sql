@@ -8,6 +8,8 @@ WITH unlisted AS (
 )
 SELECT u.*, min(m.store_id) AS listed_id, count(DISTINCT m.store_id) AS n_spellings
 FROM unlisted u
-JOIN store_meta m ON strip_accents(lower(trim(split_part(u.store_id, '(', 1), ' ')))
-    = strip_accents(lower(trim(split_part(m.store_id, '(', 1), ' ')))
+JOIN store_meta m ON strip_accents(lower(regexp_replace(
+        split_part(u.store_id, '(', 1), '^[\t-\r\p{Z}]+|[\t-\r\p{Z}]+$', '', 'g')))
+    = strip_accents(lower(regexp_replace(
+        split_part(m.store_id, '(', 1), '^[\t-\r\p{Z}]+|[\t-\r\p{Z}]+$', '', 'g')))
 GROUP BY ALL
