@@ -12,8 +12,8 @@ from tests.tiny import jan
 from tillbook.plans.audits.jobs import audit_inputs
 from tillbook.plans.catalog import stated_sql
 from tillbook.plans.exports import jobs
-from tillbook.preparation import deliveries
-from tillbook.schemas import HISTORY_LINES, HORIZON_SCHEMA
+from tillbook.preparation import deliveries, validation
+from tillbook.schemas import HISTORY_LINES, HISTORY_SCHEMA, HORIZON_SCHEMA, STORES_SCHEMA
 from tillbook.sources.csv_files import csv_scan, csv_sink
 from tillbook.sources.lines import read_delivery
 
@@ -75,7 +75,9 @@ def test_scanning_fails_on_a_bad_value_or_an_absent_column(spark, tmp_path):
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     folder = awkward.deliver(tmp_path / "in box", awkward.history_files() | awkward.store_files())
     lines = read_delivery(spark, folder, HISTORY_LINES)
-    assert_rows(lines.drop("line_id"), [r[1:] for r in awkward.line_table(awkward.history_files())])
+    header = awkward.HISTORY_HEADER.split(",")
+    expected = [(*row[1:], header) for row in awkward.line_table(awkward.history_files())]
+    assert_rows(lines.drop("line_id"), expected)
     assert lines.select("line_id").distinct().count() == lines.count()
 
 
@@ -173,3 +175,92 @@ def test_loading_again_adds_only_new_lines(spark, awkward_dir, tmp_path):
     _, faults = run_sql(awkward_dir, stated_sql(jobs.validate_input_files))
     quarantined = spark.read.parquet(f"{out}/quarantine").select("line_id", "file_name", "line_no")
     assert_rows(quarantined, [fault[1:4] for fault in faults if fault[0] == HISTORY_LINES])
+
+
+def _csv_file(header: str, rows, step: int = 1) -> list[str]:
+    """The lines of a file, with its columns backwards if ``step`` is -1."""
+    return [awkward.csv_line(row[::step]) for row in [header.split(","), *rows]]
+
+
+@pytest.fixture
+def mixed_orders(tmp_path) -> str:
+    files = {
+        "history_1.csv": _csv_file(awkward.HISTORY_HEADER, tiny.HISTORY[:7], -1),
+        "history_2.csv": _csv_file(awkward.HISTORY_HEADER, tiny.HISTORY[7:]),
+        "future.csv": _csv_file(awkward.HORIZON_HEADER, tiny.HORIZON, -1),
+        "meta.csv": _csv_file(awkward.STORES_HEADER, tiny.STORES, -1),
+    }
+    return awkward.deliver(tmp_path / "mixed", files)
+
+
+def test_files_in_mixed_column_orders_give_the_same_export(spark, mixed_orders, tmp_path):
+    tables, sql = write_tables(tmp_path / "same", **tiny.TABLES), stated_sql(jobs.prepare_history)
+    exported = jobs.export_from_files(spark, mixed_orders).where("dataset = 'history'")
+    assert_matches_sql(exported.drop("dataset"), tables, sql)
+    assert_matches_sql(jobs.prepare_history(spark, mixed_orders), tables, sql)
+    jobs.load_files_by_header(spark, mixed_orders, str(tmp_path / "typed"))
+    assert_matches_sql(jobs.prepare_history(spark, str(tmp_path / "typed")), tables, sql)
+
+
+def test_the_lenient_loader_takes_what_the_strict_one_refuses(spark, mixed_orders, tmp_path):
+    files = {
+        "meta_odd.csv": [
+            f"note,{awkward.STORES_HEADER},store_id", "x,s,#N/A,a,nan,t", "x,u", ",,,,,,"
+        ],
+        "meta_bad.csv": ["store,type,assortment,competition_distance", "v,a,a,1"],
+    }
+    awkward.deliver(Path(mixed_orders), files)
+    refused = [("meta_odd.csv", 4, "shape"), ("meta_bad.csv", 2, "header")]
+    faults = jobs.validate_input_files(spark, mixed_orders).select("file_name", "line_no", "reason")
+    assert_rows(faults, [("meta_odd.csv", 2, "number"), ("meta_odd.csv", 3, "shape"), *refused])
+
+    loaded = jobs.load_files_by_header(spark, mixed_orders, str(tmp_path / "out"))
+    stores = loaded.where("dataset = 'meta_lines'").select(STORES_SCHEMA.names)
+    assert_rows(stores, [*tiny.STORES, ("s", None, "a", None), ("u", None, None, None)])
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "out/quarantine")).select(faults.columns), refused
+    )
+
+
+def test_scanning_knows_all_usual_spellings_of_a_missing_value(spark, tmp_path):
+    rows = [("s", "a", text, text) for text in ("nan", "n/a", "None", "<NA>", "#N/A", "-1.#IND")]
+    folder = awkward.deliver(tmp_path, {"meta.csv": _csv_file(awkward.STORES_HEADER, rows)})
+    assert tuples(csv_scan(spark, folder, STORES_SCHEMA)) == [("s", "a", None, None)] * len(rows)
+
+
+def test_a_second_delivery_gets_new_ids_even_under_an_old_file_name(spark, tmp_path):
+    deliveries_made = [
+        ("a", tiny.HISTORY[:2]), ("b", tiny.HISTORY[2:4]), ("a", tiny.HISTORY[0:5:4])
+    ]
+    for number, (name, rows) in enumerate(deliveries_made):
+        files = {f"history_{name}.csv": _csv_file(awkward.HISTORY_HEADER, rows)}
+        inbox = awkward.deliver(tmp_path / str(number), files)
+        table = jobs.ingest_history_files(spark, inbox, str(tmp_path / "out"))
+    assert_rows(table.drop("line_id"), tiny.HISTORY[:5])
+    assert len(set(tuples(table.select("line_id")))) == 5
+
+
+def test_only_sound_rows_are_published_and_they_pass_again(spark, history, stores, tmp_path):
+    judged = validation.publish_validated(history, stores, str(tmp_path))
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert_rows(
+        quarantined.select("store_id", "date", "verdict"),
+        [
+            ("store_2", jan(2), "copy"),
+            ("store_2", jan(5), "closed_with_sales"),
+            ("store_10", jan(1), "unlisted_store"),
+            *[("store_10", jan(3), "conflict")] * 2,
+        ],
+    )
+    published = judged.where("verdict = 'published'")
+    _assert_exported(tmp_path / validation.VALIDATED_EXPORT, published.drop("verdict"))
+    assert_rows(
+        validation.judge_history(published.select(HISTORY_SCHEMA.names), stores), tuples(published)
+    )
+
+
+def test_an_export_that_lost_rows_is_not_published(spark, history, stores, tmp_path, monkeypatch):
+    monkeypatch.setattr(validation, "csv_sink", lambda df, path: csv_sink(df.limit(3), path))
+    with pytest.raises(validation.RowsLostError):
+        validation.publish_validated(history, stores, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["_staging"]

@@ -72,7 +72,9 @@ def test_a_crowded_cell_is_searched_in_several_tasks(spark, monkeypatch):
 
     monkeypatch.setattr(neighbours, "_nearest_peers", counted)
     unmerged = {
-        MAX_GROUP_ROWS_SETTING: "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"
+        MAX_GROUP_ROWS_SETTING: "50",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, unmerged):
         assert_rows(nearest_neighbours(df, "n", "v", 3, k=4), _brute_force(points, 4))

@@ -1,5 +1,7 @@
 """The tables that report jobs write, and the command line."""
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tests import tiny
@@ -8,6 +10,7 @@ from tillbook import cli
 from tillbook.plans.audits import jobs
 from tillbook.plans.catalog import all_jobs
 from tillbook.plans.exports.jobs import clean_inputs
+from tillbook.schemas import FLAGS, HISTORY_SCHEMA, STORES_SCHEMA
 from tillbook.sources.paths import entries
 
 PROFILE = {"summary": 1, "first_rows": 5}
@@ -63,6 +66,50 @@ def test_a_report_writes_all_its_tables(spark, tiny_dir, tmp_path, job):
     assert sizes == WRITTEN[job]
 
 
+def _written(spark, job, data_dir, folder):
+    job(spark, data_dir, str(folder))
+    return lambda name: spark.read.parquet(str(folder / name))
+
+
+def _rows(table: pd.DataFrame | pd.Series) -> list[tuple]:
+    flat = table.reset_index().astype(object)
+    return list(flat.where(flat.notna(), None).itertuples(index=False))
+
+
+def test_the_tables_of_the_history_report_equal_those_of_pandas(spark, tiny_dir, tmp_path):
+    table = _written(spark, jobs.inspect_history, tiny_dir, tmp_path / "out")
+    days = pd.DataFrame(tiny.HISTORY, columns=HISTORY_SCHEMA.names)
+    assert_rows(table("columns").select("column_name", "n_missing"), _rows(days.isna().sum()))
+    assert_rows(table("columns").select("column_name", "n_present"), _rows(days.count()))
+    assert_rows(table("numeric_summary"), _rows(days.describe().T))
+    assert_rows(table("text_summary"), _rows(days[["store_id", "state_holiday"]].describe().T))
+    ranges = days.groupby("open")[["sales", "customers"]].agg(["min", "max", "mean"])
+    assert_rows(table("open_status_ranges"), _rows(ranges))
+    frequencies = [
+        (flag, None, n, None) if value is None else (flag, str(value), n, n / days[flag].count())
+        for flag in FLAGS
+        for value, n in days[flag].value_counts(dropna=False).items()
+    ]
+    assert_rows(table("frequencies"), frequencies)
+    gaps = [("store_1", 0), ("store_2", 2), ("store_10", 1)]
+    assert_rows(table("continuity").select("store_id", "missing_days"), gaps)
+    assert_rows(table("gap_distribution"), [(0, 1), (1, 1), (2, 1)])
+
+
+def test_the_tables_behind_the_charts_equal_those_of_pandas(spark, tiny_dir, tmp_path):
+    table = _written(spark, jobs.explore_history, tiny_dir, tmp_path / "out")
+    days = pd.DataFrame(tiny.HISTORY, columns=HISTORY_SCHEMA.names)
+    counts, edges = np.histogram(days.sales.dropna(), 50)
+    assert_rows(table("histogram"), zip(range(50), edges, edges[1:], counts))
+    assert_rows(table("box_stats"), [(41.25, 60.0, 97.5, 0.0, 120.0, 1)])
+    totals = days.groupby("date")[["sales"]].sum()
+    assert_rows(table("daily_trend"), _rows(totals.assign(mean=totals.sales.rolling(7).mean())))
+    merged = days.merge(pd.DataFrame(tiny.STORES, columns=STORES_SCHEMA.names), how="left")
+    matrix = merged.drop(columns="open").corr(numeric_only=True)
+    assert_rows(table("correlation_matrix").dropna(), _rows(matrix.stack().dropna()))
+    assert_rows(table("scatter_sample"), tiny.HISTORY)
+
+
 def test_options_reach_the_job_and_its_result_is_saved_and_shown(spark, tiny_dir, tmp_path, capsys):
     options = ["--store", "store_2", "--n", "1", "--save", str(tmp_path)]
     cli.main(["recent_store_history", tiny_dir, *options])

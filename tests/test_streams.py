@@ -68,10 +68,10 @@ def test_a_repeated_batch_is_neither_lost_nor_doubled(spark, awkward_dir, tmp_pa
         assert rejected == sum(row.n_rejected for row in result.collect())
 
 
-def test_a_stop_while_months_are_being_swapped_loses_none(spark, awkward_dir, tmp_path):
+def test_a_stop_while_a_batch_is_being_published_loses_nothing(spark, awkward_dir, tmp_path):
     job, output = jobs.stream_latest_store_days, str(tmp_path / "out")
     job(spark, _arrive(tmp_path / "feed", 0), output)
-    with stop_at_move(5), pytest.raises(StreamingQueryException):
+    with stop_at_move(4), pytest.raises(StreamingQueryException):
         job(spark, _arrive(tmp_path / "feed", 1), output)
     result = job(spark, _arrive(tmp_path / "feed", 2), output)
     assert_matches_sql(result, awkward_dir, stated_sql(job))
@@ -90,7 +90,7 @@ def test_a_running_stream_takes_in_new_files_in_few_output_files(spark, awkward_
         query.stop()
     latest = tables.read_latest_store_days(spark, str(output))
     assert_matches_sql(latest, awkward_dir, stated_sql(jobs.stream_latest_store_days))
-    assert len(latest.inputFiles()) == len(list((output / tables.LATEST).glob("month=*")))
+    assert len(latest.inputFiles()) == PARTS
 
 
 def test_csv_files_are_loaded_as_they_land(spark, tmp_path):
@@ -100,3 +100,23 @@ def test_csv_files_are_loaded_as_they_land(spark, tmp_path):
         ledger = jobs.stream_file_ingest(spark, landing, str(tmp_path / "out"))
     same_lines = write_tables(tmp_path / "same", history_lines=awkward.line_table(files))
     assert_rows(ledger, run_sql(same_lines, stated_sql(jobs.stream_file_ingest))[1])
+    ids = spark.read.parquet(str(tmp_path / "out" / "records")).select("line_id")
+    assert ids.distinct().count() == ids.count()
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(jobs.stream_latest_store_days, tables.LATEST), (jobs.stream_continuity, tables.CALENDAR)],
+)
+def test_a_small_batch_writes_no_more_rows_than_it_brings(spark, tmp_path, job, table):
+    def stored_rows():
+        files = (tmp_path / "out" / table).rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    feed = _arrive(tmp_path / "feed", 0)
+    job(spark, feed, str(tmp_path / "out"))
+    before = stored_rows()
+    late = arrow_table(awkward.reports()[1::PARTS][:10], TABLE_SCHEMAS[REPORTS])
+    pq.write_table(late, f"{feed}/{REPORTS}.parquet/late.parquet")
+    job(spark, feed, str(tmp_path / "out"))
+    assert before < stored_rows() <= before + 10

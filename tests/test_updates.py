@@ -48,17 +48,18 @@ def test_refreshing_rewrites_only_the_touched_months(spark, tmp_path):
     reports = [(1, received, *day(2, 500)), (2, received, *day(2, 7)), (3, received, *day(3, 9))]
     without_reports = write_tables(tmp_path / "before", **tables)
     with_reports = write_tables(tmp_path / "after", **tables, day_reports=reports)
-    export = tmp_path / "export"
+    output = tmp_path / "export"
+    export = output / updates.MONTHLY_EXPORT
 
     def january_files():
         return {path: path.stat().st_mtime_ns for path in (export / "month=2024-01").iterdir()}
 
-    refresh_history_export(spark, without_reports, str(export))
+    refresh_history_export(spark, without_reports, str(output))
     untouched = january_files()
     # This stop falls after February has been moved aside and before its successor is in place.
-    with stop_at_move(2), pytest.raises(InterruptedError):
-        refresh_history_export(spark, with_reports, str(export))
-    months = refresh_history_export(spark, with_reports, str(export)).drop("rows_before")
+    with stop_at_move(6), pytest.raises(InterruptedError):
+        refresh_history_export(spark, with_reports, str(output))
+    months = refresh_history_export(spark, with_reports, str(output)).drop("rows_before")
 
     assert_rows(
         months, [("2024-01", 15, 1785, False), ("2024-02", 1, 7, True), ("2024-03", 1, 9, True)]
@@ -66,3 +67,26 @@ def test_refreshing_rewrites_only_the_touched_months(spark, tmp_path):
     assert january_files() == untouched
     february = spark.read.parquet(str(export / "month=2024-02"))
     assert tuples(february) == [(*day(2, 7), "a", "a", 100.0)]
+
+
+def test_other_entries_in_the_output_folder_do_not_pass_for_the_export(
+    spark, awkward_dir, tmp_path
+):
+    (tmp_path / "logs").mkdir()
+    (tmp_path / updates.MONTHLY_EXPORT / "notes").mkdir(parents=True)
+    months = refresh_history_export(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(months, awkward_dir, stated_sql(refresh_history_export))
+
+
+def test_an_older_report_in_a_later_run_does_not_overwrite_a_newer_one(spark, tmp_path):
+    for number, (received, sales, exported) in enumerate(
+        [(9, 900, 900), (2, 200, 900), (10, 5, 5)]
+    ):
+        report = (
+            number, datetime(2024, 3, received), "store_1", date(2024, 3, 1), sales, 1, 1, 0, "0", 0
+        )
+        data_dir = write_tables(tmp_path / str(number), **tiny.TABLES, day_reports=[report])
+        months = refresh_history_export(spark, data_dir, str(tmp_path / "out"))
+        assert_rows(
+            months.select("month", "sales_after"), [("2024-01", 1785), ("2024-03", exported)]
+        )

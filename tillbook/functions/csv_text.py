@@ -12,6 +12,12 @@ from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, Str
 
 # The ways in which a delivered file writes a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
+# With the further spellings that spreadsheets, pandas and C libraries leave in exports.
+ALL_MISSING_TOKENS = (
+    *MISSING_TOKENS,
+    *("n/a", "nan", "-NaN", "-nan", "None", "<NA>", "#NA", "#N/A", "#N/A N/A"),
+    *("1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a line is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -39,6 +45,11 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), unescaped).otherwise(field)
 
 
+def header_names(line: Column) -> Column:
+    """The column names in a header line, or null if it is not well-formed."""
+    return F.transform(split_record(line), unquote)
+
+
 def null_if_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """The text, or null if it stands for a missing value."""
     return F.when(~text.isin(*tokens), text)

@@ -1,10 +1,14 @@
 """From a table of CSV lines to typed records. Each line is judged alone, without a shuffle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
 from tillbook.functions.csv_text import (
+    MISSING_TOKENS,
+    header_names,
     inferred_type,
     null_if_missing,
     split_record,
@@ -12,7 +16,9 @@ from tillbook.functions.csv_text import (
     unquote,
 )
 from tillbook.functions.labels import record
+from tillbook.operators.joins import lookup
 from tillbook.schemas import LINES_SCHEMA
+from tillbook.sources.scratch import materialize
 
 SKIPPED, ACCEPTED, REJECTED = "skipped", "accepted", "rejected"
 PLACE = ("line_id", "file_name", "line_no")
@@ -22,17 +28,52 @@ def _holds_record() -> Column:
     return (F.col("line_no") > 1) & (F.col("line") != "")
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def _header_lines(lines: DataFrame) -> DataFrame:
+    """Each file's first ``line``; of several that claim to be, the one with the lowest id."""
+    firsts = lines.where(F.col("line_no") == 1).groupBy("file_name")
+    return firsts.agg(F.min_by("line", "line_id").alias("line"))
+
+
+def with_headers(lines: DataFrame) -> DataFrame:
+    """Give each line the names in its file's ``header``, unless it has them already."""
+    if "header" in lines.columns:
+        return lines
+    headers = _header_lines(lines).select("file_name", header_names(F.col("line")).alias("header"))
+    return lookup(lines, materialize(headers, "headers"), ["file_name"])
+
+
+def parse_lines(
+    lines: DataFrame,
+    schema: StructType,
+    missing: Sequence[str] = MISSING_TOKENS,
+    allow_short: bool = False,
+) -> DataFrame:
     """Add to each line its ``status``, its first fault, and the typed columns of ``schema``.
 
-    Headers and empty lines are skipped. A rejected line has the ``reason`` ``shape`` if it is not
-    one record with the right number of fields. Otherwise ``column_name`` is its leftmost invalid
-    field, and the reason is ``date`` or ``number``.
+    Fields are found by name if the lines have a ``header``, where unknown names and later repeats
+    are ignored. Otherwise they stand in the order of ``schema``. With ``allow_short``, the fields
+    that a line lacks at its end are null.
+
+    Headers and empty lines are skipped. A rejected line has the ``reason`` ``header`` if its
+    file's header does not name all columns, or ``shape`` if it is not one record with the right
+    number of fields. Otherwise ``column_name`` is its first invalid column, and the reason is
+    ``date`` or ``number``.
     """
     kept = LINES_SCHEMA.names
+    header = F.col("header") if "header" in lines.columns else F.lit(schema.names)
+    places = [(F.array_position(header, name) - 1).cast("int") for name in schema.names]
     texts = [F.col(f"_text_{place}") for place in range(len(schema))]
-    well_shaped = F.array_size("_fields").eqNullSafe(len(schema))
-    faults = [F.when(~well_shaped, record(reason="shape", column_name=F.lit(None).cast("string")))]
+    surplus = F.array_size("_fields") - F.array_size(header)
+    sound = {
+        "header": F.array_min(F.array(*places)) >= 0,
+        "shape": surplus <= 0 if allow_short else surplus == 0,
+    }
+    faults = [
+        F.when(
+            ~check.eqNullSafe(True), record(reason=reason, column_name=F.lit(None).cast("string"))
+        )
+        for reason, check in sound.items()
+    ]
     for field, text in zip(schema, texts):
         if not isinstance(field.dataType, StringType):
             reason = "date" if isinstance(field.dataType, DateType) else "number"
@@ -44,9 +85,9 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         .otherwise(REJECTED)
     )
     return (
-        lines.select(*kept, split_record(F.col("line")).alias("_fields"))
-        .withColumns({f"_text_{i}": unquote(F.get("_fields", i)) for i in range(len(schema))})
-        .withColumns({f"_text_{i}": null_if_missing(text) for i, text in enumerate(texts)})
+        lines.withColumn("_fields", split_record(F.col("line")))
+        .withColumns({f"_text_{i}": unquote(F.get("_fields", at)) for i, at in enumerate(places)})
+        .withColumns({f"_text_{i}": null_if_missing(text, missing) for i, text in enumerate(texts)})
         .withColumns({f.name: typed_value(text, f.dataType) for f, text in zip(schema, texts)})
         .withColumn("_fault", F.when(_holds_record(), F.coalesce(*faults)))
         # A filter on a plain column would be pushed below these steps and repeat the parsing for
@@ -81,12 +122,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
             "file_name", "width", F.posexplode_outer("fields").alias("place", "field")
         )
 
-    headers = (
-        lines.where(F.col("line_no") == 1)
-        .groupBy("file_name")
-        .agg(F.min_by("line", "line_id").alias("line"))
-        .where(F.col("line") != "")
-    )
+    headers = _header_lines(lines).where(F.col("line") != "")
     found = (
         fields_of(lines.where(_holds_record()))
         .withColumn("text", null_if_missing(unquote(F.col("field"))))

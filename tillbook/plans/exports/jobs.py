@@ -7,7 +7,7 @@ from tillbook.operators.ordering import number_rows
 from tillbook.operators.quality import cleaning_audit, enrich_audit
 from tillbook.operators.records import infer_schemas
 from tillbook.operators.reshape import by_dataset
-from tillbook.preparation import deliveries, inputs, updates
+from tillbook.preparation import deliveries, inputs, updates, validation
 from tillbook.preparation.inputs import FILL_STORE
 from tillbook.schemas import HISTORY_LINES, HISTORY_SCHEMA, HORIZON, STORES
 from tillbook.sources.csv_files import csv_sink
@@ -108,9 +108,27 @@ def ingest_history_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load new history lines into the typed table ``records``, and broken ones into quarantine."""
-    lines = read_delivery(spark, data_dir, HISTORY_LINES)
-    table = deliveries.load_lines(lines, HISTORY_SCHEMA, output_dir or new_folder(spark, "ingest"))
-    return table.drop("file_name", "line_no")
+    folder = output_dir or new_folder(spark, "ingest")
+    lines = read_delivery(spark, data_dir, HISTORY_LINES, deliveries.next_line_id(spark, folder))
+    table = deliveries.load_lines(lines, HISTORY_SCHEMA, folder)
+    return table.select("line_id", *HISTORY_SCHEMA.names)
+
+
+def load_files_by_header(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Make a data folder of CSV files from other tools, whatever their column order and blanks."""
+    folder = output_dir or new_folder(spark, "typed-inputs")
+    return deliveries.load_by_header(read_deliveries(spark, data_dir), folder)
+
+
+def publish_validated_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export at most one sound row per store-day, and quarantine all others with the reason."""
+    history, stores = read_history(spark, data_dir), read_stores(spark, data_dir)
+    folder = output_dir or new_folder(spark, "validated")
+    return validation.publish_validated(history, stores, folder)
 
 
 def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schemas import HISTORY_LINES, LINES_SCHEMA, REPORTS, REPORTS_SCHEMA
 from tillbook.sources.scratch import new_folder
-from tillbook.sources.tables import has_table, read_history, read_stores
-from tillbook.streaming import files, monitors, tables
+from tillbook.sources.tables import has_table, read_history, read_horizon, read_stores
+from tillbook.streaming import accuracy, files, monitors, tables
 from tillbook.streaming.runner import stream_table
 
 
@@ -73,6 +73,18 @@ def stream_continuity(
     return tables.read_continuity(spark, folder)
 
 
+def stream_forecast_accuracy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score each store's weekday forecast and opening plan against the reports that have come."""
+    folder = output_dir or new_folder(spark, "forecast-accuracy")
+    history, horizon = read_history(spark, data_dir), read_horizon(spark, data_dir)
+    forecasts = accuracy.weekday_forecast(history, horizon)
+    query = accuracy.start_forecast_accuracy(_reports(spark, data_dir), forecasts, folder)
+    query.awaitTermination()
+    return accuracy.read_forecast_accuracy(spark, folder)
+
+
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -3,12 +3,19 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.concurrency import in_parallel
-from tillbook.operators.records import PLACE, accepted_records, parse_lines, rejected_lines
+from tillbook.functions.csv_text import ALL_MISSING_TOKENS
+from tillbook.operators.records import (
+    PLACE,
+    accepted_records,
+    parse_lines,
+    rejected_lines,
+    with_headers,
+)
 from tillbook.operators.reshape import by_dataset
 from tillbook.preparation.inputs import (
     FILL_STORE,
@@ -16,9 +23,15 @@ from tillbook.preparation.inputs import (
     HORIZON_EXPORT,
     prepare_forecast_inputs,
 )
-from tillbook.schemas import HISTORY_LINES, RECORD_SCHEMAS
+from tillbook.schemas import HISTORY_LINES, INPUT_SCHEMAS, LINES_SCHEMA, RECORD_SCHEMAS
 from tillbook.sources.csv_files import csv_sink
-from tillbook.sources.folders import append_new, publishing
+from tillbook.sources.folders import (
+    append_new,
+    finish_publishing,
+    publish_tables,
+    publishing,
+    read_published,
+)
 from tillbook.sources.scratch import materialize
 
 RECORDS = "records"
@@ -35,21 +48,59 @@ def faulty_lines(lines: Mapping[str, DataFrame]) -> DataFrame:
     return by_dataset(parsed, rejected_lines)
 
 
-def _parsed_once(lines: DataFrame, schema: StructType) -> DataFrame:
+def _stored(parsed: DataFrame) -> DataFrame:
     """Store parsed lines for several uses, keeping the text of the faulty ones only."""
     faulty_text = F.when(F.col("reason").isNotNull(), F.col("line"))
-    return materialize(parse_lines(lines, schema).withColumn("line", faulty_text), "parsed-lines")
+    return materialize(parsed.withColumn("line", faulty_text), "parsed-lines")
+
+
+def _stored_by_kind(parsed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    steps = {kind: partial(_stored, table) for kind, table in parsed.items()}
+    return in_parallel(parsed[HISTORY_LINES].sparkSession, steps)
+
+
+def next_line_id(spark: SparkSession, folder: str) -> int:
+    """An id above those of all lines that ``load_lines`` has put into ``folder``."""
+    highest = -1
+    for name in (RECORDS, QUARANTINE):
+        finish_publishing(spark, f"{folder}/{name}")
+        ids = read_published(spark, f"{folder}/{name}", LINES_SCHEMA[:1])
+        highest = ids.agg(F.greatest(F.max("line_id"), F.lit(highest))).first()[0]
+    return highest + 1
 
 
 def load_lines(lines: DataFrame, schema: StructType, folder: str) -> DataFrame:
     """Add lines to the typed table ``records`` or to ``quarantine``, and return the typed table.
 
-    A line is known by its file name and number, so loading the same files again adds nothing.
+    A line is known by its file name, its number and a hash of its text. So loading the same files
+    again adds nothing, while a new file under an old name is loaded.
+    """
+    parsed = _stored(parse_lines(lines, schema).withColumn("line_hash", F.xxhash64("line")))
+    place = ["file_name", "line_no"]
+    append_new(rejected_lines(parsed), f"{folder}/{QUARANTINE}", [*place, "line"])
+    return append_new(accepted_records(parsed), f"{folder}/{RECORDS}", [*place, "line_hash"])
+
+
+def load_by_header(lines: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    """Turn the three deliveries into a data folder, and return their records by ``dataset``.
+
+    This is the lenient reader, for files from other tools. It takes columns in any order, all
+    usual spellings of a missing value, and lines that end early. The rest goes to ``quarantine``.
     """
-    parsed = _parsed_once(lines, schema)
-    identity = ["file_name", "line_no"]
-    append_new(rejected_lines(parsed), f"{folder}/{QUARANTINE}", identity)
-    return append_new(accepted_records(parsed), f"{folder}/{RECORDS}", identity)
+    lenient = partial(parse_lines, missing=ALL_MISSING_TOKENS, allow_short=True)
+    parsed = _stored_by_kind(
+        {
+            kind: lenient(with_headers(lines[kind]), schema)
+            for kind, schema in RECORD_SCHEMAS.items()
+        }
+    )
+    tables = {
+        f"{name}.parquet": accepted_records(table).drop(*PLACE)
+        for name, table in zip(INPUT_SCHEMAS, parsed.values(), strict=True)
+    }
+    rejected = by_dataset(parsed, rejected_lines)
+    publish_tables(rejected.sparkSession, {**tables, QUARANTINE: rejected}, folder)
+    return by_dataset(parsed, accepted_records).drop("file_name", "line_no")
 
 
 def export_deliveries(
@@ -61,10 +112,9 @@ def export_deliveries(
     With ``strict``, a malformed date stops the job before anything is written to ``folder``.
     """
     spark = lines[HISTORY_LINES].sparkSession
-    parsing = {
-        kind: partial(_parsed_once, lines[kind], schema) for kind, schema in RECORD_SCHEMAS.items()
-    }
-    parsed = in_parallel(spark, parsing)
+    parsed = _stored_by_kind(
+        {kind: parse_lines(lines[kind], schema) for kind, schema in RECORD_SCHEMAS.items()}
+    )
     rejected = by_dataset(parsed, rejected_lines)
     if strict:
         _refuse_malformed_dates(rejected)

@@ -19,11 +19,14 @@ from tillbook.sources import folders
 from tillbook.sources.scratch import materialize
 
 HISTORY_TABLE = "history"
+MONTHLY_EXPORT = "monthly-history"
+APPLIED_REPORTS = "applied-reports"
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
 _MONTH = StructField("month", StringType())
 _STORED_HISTORY = StructType([*REPORTS_SCHEMA, StructField("action", StringType()), _MONTH])
-_MONTHLY_EXPORT = StructType([*MERGED_SCHEMA, _MONTH])
+_EXPORTED_ROWS = StructType([*MERGED_SCHEMA, _MONTH])
+_APPLIED_ROWS = StructType([*REPORTS_SCHEMA, _MONTH])
 
 
 def latest_version() -> Column:
@@ -49,7 +52,7 @@ def store_history(history: DataFrame, folder: str) -> None:
         for name in ("report_id", "received_at")
     }
     rows = _by_month(history).withColumns({**unreported, "action": F.lit(KEPT)})
-    folders.create_partitions(rows, f"{folder}/{HISTORY_TABLE}", "month")
+    folders.create_table(rows, folder, HISTORY_TABLE, "month")
 
 
 def upsert_reports(reports: DataFrame, folder: str) -> DataFrame:
@@ -80,29 +83,38 @@ def upsert_reports(reports: DataFrame, folder: str) -> DataFrame:
 
 def start_monthly_export(history: DataFrame, attributes: DataFrame, folder: str) -> None:
     """Export the history with the store ``attributes`` by month, unless that was done before."""
-    folders.create_partitions(_by_month(enrich(history, attributes, "store_id")), folder, "month")
+    rows = _by_month(enrich(history, attributes, "store_id"))
+    folders.create_table(rows, folder, MONTHLY_EXPORT, "month")
+
+
+def _latest_ever(reports: DataFrame, table: str) -> DataFrame:
+    """Record ``reports`` in ``table``; return the latest of all runs for the days they mention."""
+    arrived = materialize(_by_month(winning_reports(reports)), "winning-reports")
+    applied = folders.read_touched_partitions(arrived, table, _APPLIED_ROWS, "month")
+    latest = materialize(_by_month(winning_reports(applied.unionByName(arrived))), "latest-reports")
+    folders.publish_partitions(latest, table, "month")
+    return materialize(latest.join(arrived, list(STORE_DAY), "left_semi"), "winning-reports")
 
 
 def refresh_monthly_export(reports: DataFrame, attributes: DataFrame, folder: str) -> DataFrame:
     """Replace the exported store-days that have reports, and describe every month afterwards.
 
-    The export does not record where a row came from, so ``reports`` must hold the latest known
-    report of each store-day that it mentions.
+    The winning reports are kept beside the export, so one that comes in a later run cannot
+    overwrite a newer one. After a stop, run it again with the same reports.
     """
-    spark = reports.sparkSession
+    spark, table = reports.sparkSession, f"{folder}/{MONTHLY_EXPORT}"
 
     def months(rows: str) -> DataFrame:
-        export = folders.read_published(spark, folder, _MONTHLY_EXPORT)
+        export = folders.read_published(spark, table, _EXPORTED_ROWS)
         return export.groupBy("month").agg(F.count("*").alias(rows), F.sum("sales").alias("sales"))
 
-    latest = winning_reports(reports).select(*HISTORY_SCHEMA.names)
-    winners = materialize(_by_month(latest), "winning-reports")
-    stored = folders.read_touched_partitions(winners, folder, _MONTHLY_EXPORT, "month")
+    winners = _latest_ever(reports, f"{folder}/{APPLIED_REPORTS}").drop("report_id", "received_at")
+    stored = folders.read_touched_partitions(winners, table, _EXPORTED_ROWS, "month")
     before = materialize(months("rows_before").drop("sales"), "months")
 
     untouched = lookup(stored, winners.select(*STORE_DAY), STORE_DAY, "left_anti")
     refreshed = untouched.unionByName(enrich(winners, attributes, "store_id"))
-    folders.publish_partitions(refreshed, folder, "month")
+    folders.publish_partitions(refreshed, table, "month")
 
     touched = winners.select("month", F.lit(True).alias("touched"))
     return (

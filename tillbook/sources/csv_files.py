@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from tillbook.functions.csv_text import (
-    MISSING_TOKENS,
+    ALL_MISSING_TOKENS,
     SCIENTIFIC_NUMBER,
     inferred_type,
     null_if_missing,
     typed_value,
 )
 from tillbook.functions.missing import named
+from tillbook.operators.reshape import stack
+from tillbook.sources.paths import literal_path
 
 # RFC 4180 quoting, with white space left as it is.
 _DIALECT = {
@@ -28,31 +30,52 @@ def csv_scan(
     spark: SparkSession,
     path: str | list[str],
     schema: StructType | None = None,
-    missing: Sequence[str] = MISSING_TOKENS,
+    missing: Sequence[str] = ALL_MISSING_TOKENS,
     multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files that are trusted to be whole; ``missing`` lists the texts that mean null.
 
-    ``schema`` is matched to the header by name. Columns it does not name stay text, and a value
-    that does not fit its type fails the job. Without a schema, one extra pass infers the types
-    from all rows. ``multi_line`` allows line breaks inside quotes, at the price of one task per
-    file. To set bad lines aside instead of failing, use ``sources.lines``.
+    Columns are matched by the names in each file's header, so files may differ in their order.
+    Those that ``schema`` does not name stay text, and a value that does not fit its type fails the
+    job. Without a schema, one extra pass infers the types from all rows. ``multi_line`` allows
+    line breaks inside quotes, at the price of one task per file. To set bad lines aside instead of
+    failing, use ``sources.lines``.
     """
-    raw = spark.read.csv(
-        path, mode="FAILFAST", multiLine=multi_line, enforceSchema=False, **_DIALECT
-    )
+    parts = [
+        spark.read.csv(
+            files, mode="FAILFAST", multiLine=multi_line, enforceSchema=False, **_DIALECT
+        )
+        for files in _files_by_header(spark, path)
+    ]
+    raw = stack(parts)
     texts = raw.select(*(null_if_missing(named(name), missing).alias(name) for name in raw.columns))
     if schema is None:
         inferred = (inferred_type(named(name), SCIENTIFIC_NUMBER) for name in texts.columns)
         types = dict(zip(texts.columns, map(DataType.fromDDL, texts.agg(*inferred).first())))
     else:
-        absent = [name for name in schema.names if name not in texts.columns]
-        if absent:
-            raise ValueError(f"The header {texts.columns} lacks the columns {absent}")
+        for part in parts:
+            if absent := [name for name in schema.names if name not in part.columns]:
+                raise ValueError(f"The header {part.columns} lacks the columns {absent}")
         types = {field.name: field.dataType for field in schema}
     return texts.select(*(_convert(name, types.get(name, StringType())) for name in texts.columns))
 
 
+def _files_by_header(spark: SparkSession, path: str | list[str]) -> list[str | list[str]]:
+    """The files in groups with the same first line. Spark's reader takes one header at a time."""
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) < 2:
+        return [path]
+    groups = (
+        lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "place").alias("header"))
+        .groupBy("header")
+        .agg(F.sort_array(F.collect_list("file_path")).alias("files"))
+    )
+    return sorted([*map(literal_path, group.files)] for group in groups.collect()) or [path]
+
+
 def _convert(name: str, data_type: DataType) -> Column:
     text = named(name)
     complaint = F.concat(F.lit(f"Malformed {data_type.simpleString()} in column {name}: "), text)

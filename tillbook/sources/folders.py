@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.concurrency import in_parallel
-from tillbook.sources.paths import entries, exists, move
+from tillbook.sources.paths import entries, exists, locate, move
 
-_STAGING, _READY, _REPLACED = "_staging", "_ready", "_replaced"
+REPLACED = "_replaced"
+_STAGING, _READY, _CREATED = "_staging", "_ready", "_CREATED"
 
 
 def finish_publishing(spark: SparkSession, folder: str) -> None:
@@ -32,7 +33,7 @@ def finish_publishing(spark: SparkSession, folder: str) -> None:
             if exists(spark, f"{folder}/{name}"):
                 move(spark, f"{folder}/{name}", f"{ready}/old/{name}")
             move(spark, f"{ready}/new/{name}", f"{folder}/{name}")
-        move(spark, ready, f"{folder}/{_REPLACED}/{run}")
+        move(spark, ready, f"{folder}/{REPLACED}/{run}")
 
 
 @contextmanager
@@ -46,11 +47,15 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     finish_publishing(spark, folder)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows."""
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+
+
 def read_published(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet table in ``folder``, which is empty until something has been published."""
     if not any(entries(spark, folder)):
-        nothing = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return spark.range(0).select(*nothing)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
@@ -79,11 +84,18 @@ def publish_partitions(rows: DataFrame, folder: str, column: str) -> None:
         rows.write.partitionBy(column).parquet(staging)
 
 
-def create_partitions(rows: DataFrame, folder: str, column: str) -> None:
-    """Start a partitioned table from ``rows``, unless an earlier run has already done so."""
-    finish_publishing(rows.sparkSession, folder)
-    if not any(entries(rows.sparkSession, folder)):
-        publish_partitions(rows, folder, column)
+def create_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> None:
+    """Start the Parquet table ``folder/name`` from ``rows``, unless an earlier run has done so.
+
+    Only the marker that is committed with the table counts as proof of that.
+    """
+    spark = rows.sparkSession
+    finish_publishing(spark, folder)
+    if not exists(spark, f"{folder}/{name}/{_CREATED}"):
+        with publishing(spark, folder) as staging:
+            rows.write.partitionBy(*partition_by).parquet(f"{staging}/{name}")
+            file_system, marker = locate(spark, f"{staging}/{name}/{_CREATED}")
+            file_system.createNewFile(marker)
 
 
 def read_touched_partitions(
@@ -107,7 +119,8 @@ def append_new(rows: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
     finish_publishing(spark, folder)
     known = read_published(spark, folder, rows.schema).select(*keys)
-    loads = [int(name.removeprefix("load=")) for name in entries(spark, folder)]
+    names = (name for name in entries(spark, folder) if name.startswith("load="))
+    loads = [int(name.removeprefix("load=")) for name in names]
     fresh = rows.join(known, list(keys), "left_anti") if loads else rows
     publish_load(fresh.select(*rows.columns), folder, max(loads, default=-1) + 1)
     return read_published(spark, folder, rows.schema)

@@ -3,17 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.records import with_headers
 from tillbook.schemas import RECORD_SCHEMAS
 from tillbook.sources.paths import absolute_path
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import csv_paths, has_table, read_table
 
 
-def read_delivery(spark: SparkSession, input_dir: str, kind: str) -> DataFrame:
+def read_delivery(spark: SparkSession, input_dir: str, kind: str, first_id: int = 0) -> DataFrame:
     """The lines of one kind: the line table of that name if there is one, else the CSV files."""
     if has_table(spark, input_dir, kind):
         return read_table(spark, input_dir, kind)
-    return read_files(spark, csv_paths(spark, input_dir, kind), input_dir)
+    return read_files(spark, csv_paths(spark, input_dir, kind), input_dir, first_id)
 
 
 def read_deliveries(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
@@ -21,16 +22,19 @@ def read_deliveries(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]
     return {kind: read_delivery(spark, input_dir, kind) for kind in RECORD_SCHEMAS}
 
 
-def read_files(spark: SparkSession, paths: list[str], input_dir: str) -> DataFrame:
+def read_files(
+    spark: SparkSession, paths: list[str], input_dir: str, first_id: int = 0
+) -> DataFrame:
     """Number the lines of files that lie below ``input_dir``, each in as many tasks as it needs.
 
     Spark reads a large file in blocks, and ids are consecutive within a block. A line's number
-    is its place in the block plus the sizes of the blocks before it.
+    is its place in the block plus the sizes of the blocks before it. Ids begin at ``first_id``,
+    and each line carries its file's ``header``, so that files may differ in their column order.
     """
     block = ["file_name", "block_start"]
     lines = materialize(
         spark.read.text(paths).select(
-            F.monotonically_increasing_id().alias("line_id"),
+            (F.monotonically_increasing_id() + first_id).alias("line_id"),
             _relative_name(absolute_path(spark, input_dir)).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("value").alias("line"),
@@ -44,9 +48,8 @@ def read_files(spark: SparkSession, paths: list[str], input_dir: str) -> DataFra
         .select(*block, (F.sum("n_lines").over(so_far) - F.col("last_id")).alias("shift"))
     )
     line_no = (F.col("line_id") + F.col("shift")).cast("int")
-    return lines.join(materialize(shifts, "blocks"), block).select(
-        "line_id", "file_name", line_no.alias("line_no"), "line"
-    )
+    numbered = lines.join(materialize(shifts, "blocks"), block)
+    return with_headers(numbered.select("line_id", "file_name", line_no.alias("line_no"), "line"))
 
 
 def _relative_name(folder: str) -> Column:

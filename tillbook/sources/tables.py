@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.missing import named
 from tillbook.schemas import FILE_PATTERNS, HISTORY, HORIZON, INPUT_SCHEMAS, REPORTS, STORES
 from tillbook.sources.csv_files import csv_scan
 from tillbook.sources.paths import exists, literal_path
@@ -29,7 +30,9 @@ def csv_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` as it was stored, or its CSV files under the declared schema."""
     if name in INPUT_SCHEMAS and not has_table(spark, data_dir, name):
-        return csv_scan(spark, csv_paths(spark, data_dir, name), INPUT_SCHEMAS[name])
+        declared = INPUT_SCHEMAS[name]
+        table = csv_scan(spark, csv_paths(spark, data_dir, name), declared)
+        return table.select(*declared.names, *map(named, table.drop(*declared.names).columns))
     return spark.read.parquet(table_path(data_dir, name))
 
 

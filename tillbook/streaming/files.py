@@ -20,7 +20,8 @@ MAX_BATCH_FILES = 1_000
 
 _STATUSES = (records.SKIPPED, records.ACCEPTED, records.REJECTED)
 _LEDGER_SCHEMA = (
-    "file_name string, n_skipped bigint, n_accepted bigint, n_rejected bigint, sales decimal(38, 0)"
+    "file_name string, n_skipped bigint, n_accepted bigint, n_rejected bigint, "
+    "sales decimal(38, 0), last_line_id bigint"
 )
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -32,6 +33,7 @@ def _publish_lines(parsed: DataFrame, folder: str, number: int) -> None:
     ledger = parsed.groupBy("file_name").agg(
         *(F.count_if(status == name).alias(f"n_{name}") for name in _STATUSES),
         total(F.when(status == records.ACCEPTED, sales)).alias("sales"),
+        F.max("line_id").alias("last_line_id"),
     )
     publish_load(records.accepted_records(parsed), f"{folder}/{RECORDS}", number)
     publish_load(records.rejected_lines(parsed), f"{folder}/{QUARANTINE}", number)
@@ -60,7 +62,9 @@ def start_file_ingest(
     def store(listing: DataFrame, number: int) -> None:
         paths = [literal_path(row.file_path) for row in listing.collect()]
         if paths:
-            lines = read_files(spark, paths, landing_dir)
+            unused = F.coalesce(F.max("last_line_id") + 1, F.lit(0))
+            first_id = _ledger_entries(spark, folder).agg(unused).first()[0]
+            lines = read_files(spark, paths, landing_dir, first_id)
             with stored_batch(records.parse_lines(lines, HISTORY_SCHEMA), spark) as parsed:
                 _publish_lines(parsed, folder, number)
 
@@ -75,10 +79,14 @@ def start_file_ingest(
     return start(listing.writeStream.foreachBatch(store), folder, interval)
 
 
+def _ledger_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return read_published(spark, f"{folder}/{LEDGER}", StructType.fromDDL(_LEDGER_SCHEMA))
+
+
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: its lines by status, and the accepted sales, null if they exceed a ``bigint``."""
-    entries = read_published(spark, f"{folder}/{LEDGER}", StructType.fromDDL(_LEDGER_SCHEMA))
-    return entries.groupBy("file_name").agg(
+    per_file = _ledger_entries(spark, folder).groupBy("file_name")
+    return per_file.agg(
         *(F.sum(f"n_{name}").alias(f"n_{name}") for name in _STATUSES),
         F.sum("sales").try_cast("bigint").alias("sales"),
     )

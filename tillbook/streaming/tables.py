@@ -1,21 +1,23 @@
-"""Stored tables that grow with the feed of daily reports. A batch rewrites only what it touches."""
+"""Stored tables that grow with the feed of daily reports. A batch writes only what it changes."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tillbook.analysis.store_days import dated
-from tillbook.functions.dates import month_label
 from tillbook.functions.day_blocks import block_of, dates_in, day_set, without
 from tillbook.functions.missing import all_known
 from tillbook.operators.continuity import with_missing_days
-from tillbook.operators.joins import enrich
+from tillbook.operators.joins import enrich, fits_broadcast, lookup
 from tillbook.preparation.deliveries import QUARANTINE
 from tillbook.preparation.inputs import clean_stores
 from tillbook.preparation.updates import latest_version
 from tillbook.schemas import HISTORY_SCHEMA, MERGED_SCHEMA, REPORTS_SCHEMA, STORE_DAY
 from tillbook.sources import folders
+from tillbook.sources.change_log import ChangeLog
 from tillbook.streaming.runner import each_batch, first_deliveries, start
 
 MERGED_REPORTS = "merged_reports"
@@ -24,12 +26,7 @@ CALENDAR = "calendar"
 
 _MERGED_REPORTS_SCHEMA = StructType([REPORTS_SCHEMA["report_id"], *MERGED_SCHEMA])
 _LATEST_SCHEMA = StructType(
-    [
-        *HISTORY_SCHEMA,
-        REPORTS_SCHEMA["report_id"],
-        StructField("n_versions", LongType()),
-        StructField("month", StringType()),
-    ]
+    [*HISTORY_SCHEMA, REPORTS_SCHEMA["report_id"], StructField("n_versions", LongType())]
 )
 _CALENDAR_SCHEMA = StructType(
     [
@@ -46,9 +43,10 @@ def start_enriched_export(
 ) -> StreamingQuery:
     """Append every report once, with the cleaned store attributes attached."""
     attributes = clean_stores(stores)
+    join = partial(lookup, small=fits_broadcast(attributes))
 
     def store(batch: DataFrame, number: int) -> None:
-        merged = enrich(batch, attributes, "store_id")
+        merged = enrich(batch, attributes, "store_id", join=join)
         folders.publish_load(merged, f"{folder}/{MERGED_REPORTS}", number)
 
     fresh = first_deliveries(reports.drop("received_at"))
@@ -60,22 +58,28 @@ def read_enriched_export(spark: SparkSession, folder: str) -> DataFrame:
     return folders.read_published(spark, f"{folder}/{MERGED_REPORTS}", _MERGED_REPORTS_SCHEMA)
 
 
+def _latest_table(spark: SparkSession, folder: str) -> ChangeLog:
+    """Every change of a store-day raises its ``n_versions``, so the highest one is current."""
+    figures = [name for name in _LATEST_SCHEMA.names if name not in (*STORE_DAY, "n_versions")]
+
+    def current(rows: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("n_versions", *figures)).alias("newest")
+        return rows.groupBy(*STORE_DAY).agg(newest).select(*STORE_DAY, "newest.*")
+
+    return ChangeLog(spark, f"{folder}/{LATEST}", _LATEST_SCHEMA, current)
+
+
 def start_latest_store_days(
     reports: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the latest report of every store-day; those without store or date go to quarantine."""
-    table = f"{folder}/{LATEST}"
+    table = _latest_table(reports.sparkSession, folder)
     placed = all_known(*STORE_DAY)
 
     def store(changes: DataFrame, number: int) -> None:
         unplaced = changes.where(~placed).select(*REPORTS_SCHEMA.names)
         folders.publish_load(unplaced, f"{folder}/{QUARANTINE}", number)
-        current = changes.where(placed).withColumn("month", month_label("date"))
-        stored = folders.read_touched_partitions(current, table, _LATEST_SCHEMA, "month")
-        unchanged = stored.join(current, list(STORE_DAY), "left_anti")
-        merged = unchanged.unionByName(current.select(*_LATEST_SCHEMA.names))
-        # Many small batches would otherwise scatter each month over many small files.
-        folders.publish_partitions(merged.hint("rebalance", "month"), table, "month")
+        table.append(changes.where(placed), number)
 
     # A report without store or date forms a group of its own, and so passes through once.
     own_group = F.when(~placed, F.col("report_id")).alias("own_group")
@@ -90,7 +94,7 @@ def start_latest_store_days(
 
 def read_latest_store_days(spark: SparkSession, folder: str) -> DataFrame:
     """The table that ``start_latest_store_days`` keeps."""
-    return folders.read_published(spark, f"{folder}/{LATEST}", _LATEST_SCHEMA).drop("month")
+    return _latest_table(spark, folder).read()
 
 
 def _day_sets(rows: DataFrame, reported: bool) -> DataFrame:
@@ -104,6 +108,14 @@ def _day_sets(rows: DataFrame, reported: bool) -> DataFrame:
     )
 
 
+def _calendar(spark: SparkSession, folder: str) -> ChangeLog:
+    def united(rows: DataFrame) -> DataFrame:
+        days = (F.bit_or(name).alias(name) for name in ("in_history", "reported"))
+        return rows.groupBy("store_id", "block").agg(*days)
+
+    return ChangeLog(spark, f"{folder}/{CALENDAR}", _CALENDAR_SCHEMA, united)
+
+
 def start_continuity(
     reports: DataFrame, history: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -112,18 +124,11 @@ def start_continuity(
     The calendar is stored as bitmaps. Setting a bit twice changes nothing, so neither copies of a
     report nor a repeated batch need any state to be recognised.
     """
-    table = f"{folder}/{CALENDAR}"
-    folders.create_partitions(_day_sets(history, reported=False), table, "block")
-
-    def store(batch: DataFrame, _: int) -> None:
-        arrived = _day_sets(batch, reported=True)
-        merged = (
-            folders.read_touched_partitions(arrived, table, _CALENDAR_SCHEMA, "block")
-            .unionByName(arrived)
-            .groupBy("store_id", "block")
-            .agg(*(F.bit_or(name).alias(name) for name in ("in_history", "reported")))
-        )
-        folders.publish_partitions(merged, table, "block")
+    table = _calendar(reports.sparkSession, folder)
+    table.append(_day_sets(history, reported=False), 0)
+
+    def store(batch: DataFrame, number: int) -> None:
+        table.append(_day_sets(batch, reported=True), number + 1)
 
     return start(each_batch(reports.select(*STORE_DAY), "append", store), folder, interval)
 
@@ -133,7 +138,8 @@ def read_continuity(spark: SparkSession, folder: str) -> DataFrame:
     block, in_history, reported = F.col("block"), F.col("in_history"), F.col("reported")
     store = Window.partitionBy("store_id")
     blocks = (
-        folders.read_published(spark, f"{folder}/{CALENDAR}", _CALENDAR_SCHEMA)
+        _calendar(spark, folder)
+        .read()
         .select(
             "store_id",
             dates_in(block, in_history).alias("old"),
