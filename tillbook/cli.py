@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from tillbook.plans.catalog import Job, all_jobs
 from tillbook.session import build_session
@@ -14,12 +14,10 @@ def _settings(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="tillbook", description="Audit, prepare and forecast daily store sales."
-    )
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillbook", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)
@@ -39,10 +37,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name, and print the first rows of its result."""
-    arguments = _parser().parse_args(argv)
-    job = all_jobs()[arguments.job]
+    jobs = jobs or all_jobs()
+    arguments = _parser(jobs).parse_args(argv)
+    job = jobs[arguments.job]
     spark = build_session()
     settings = {setting.name: getattr(arguments, setting.name) for setting in _settings(job)}
     result = job(spark, arguments.data_dir, **settings)

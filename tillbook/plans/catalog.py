@@ -2,7 +2,9 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,18 +23,23 @@ AREAS = (
 )
 
 
-def jobs_of(area: str) -> dict[str, Job]:
-    """The jobs of one area, by name."""
-    module = import_module(f"tillbook.plans.{area}.jobs")
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions of a module that take a session and a data folder, by name."""
     return {
         name: member
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
+def jobs_of(area: str) -> dict[str, Job]:
+    """The jobs of one area, by name."""
+    return jobs_in(import_module(f"tillbook.plans.{area}.jobs"))
+
+
 def all_jobs() -> dict[str, Job]:
     """The jobs of all areas, by name."""
     return {name: job for area in AREAS for name, job in jobs_of(area).items()}
@@ -40,5 +47,5 @@ def all_jobs() -> dict[str, Job]:
 
 def stated_sql(job: Job) -> str | None:
     """The job's result as DuckDB SQL over the input tables, if SQL can state it."""
-    statement = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
