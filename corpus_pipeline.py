@@ -14,7 +14,7 @@ from tillbook.llm.jobs import with_production_mix, with_token_ids
 from tillbook.llm.line_dedup import dedup_lines
 from tillbook.llm.mixing import repeat_rows
 from tillbook.llm.quality import apply_quality_rules
-from tillbook.llm.steps import keep
+from tillbook.llm.steps import keep, working_tables
 from tillbook.sources.tables import read_table
 
 # The columns that the operators read.
@@ -94,6 +94,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, each written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (last_name, last) = STAGES
+    with working_tables(spark, "pipeline") as store:
+        for _, stage in filters:
+            docs = store(stage(spark, docs, sf_dir))
+        return keep(last(spark, docs, sf_dir), last_name)
