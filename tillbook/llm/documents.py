@@ -43,7 +43,8 @@ def document_key(*traits: Column) -> Column:
     doc_id = F.col("doc_id").cast("long")
     version = F.xxhash64(text_or_empty(), *traits)
     place = F.coalesce(doc_id, F.lit(_LAST_ID))
-    return F.struct(place.alias("id"), version.alias("version")).alias("doc")
+    # A key must have the very type of a stored one, or Spark shuffles again after joining on it.
+    return F.struct(place, version).cast(KEY_TYPE).alias("doc")
 
 
 def spare_name(df: DataFrame) -> str:
