@@ -33,6 +33,14 @@ PAGES = {
         f"<div>{STORY}</div><div id='userComments'>{f'<article><p>{C}</p></article>' * 9}</div>",
         BLOCKS,
     ),
+    "unnamed notices and long unnamed comments": (
+        f"<p>{C}</p>{LINKS}<div>{STORY}</div><div>{f'<div><p>{C}</p></div>' * 5}</div>",
+        BLOCKS,
+    ),
+    "a site name that is no title": (
+        f"<div><h1>Site</h1><p>{NOISE}</p></div><div>{f'<p>{A}' * 5}</div>",
+        [A] * 5,
+    ),
     "adverts and link lists inside": (
         f"<article>{STORY}<div class='ad wide'>{NOISE}</div><p hidden>{C}</p>{LINKS}</article>",
         BLOCKS,
@@ -46,7 +54,7 @@ PAGES = {
         f"<form><div class='has-sidebar'>{STORY}</div><div class=sidebar>{NOISE}</div></form>",
         BLOCKS,
     ),
-    "a layout table": (f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>{LINKS}</table>", BLOCKS),
+    "a layout table": (f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>{NOISE}</table>", BLOCKS),
     "lists, tables and phrases": (
         f"<article><header><h1>Title</h1></header><p>{A} <a href='x>y'>li<i>nk</i></a>.<ul><li>one"
         "<li>two</ul><table><tr><td>1<td>2</table><pre>x  <span class=comment># y</span></pre>",

@@ -24,16 +24,22 @@ _FURNITURE_TAGS = frozenset(
     "video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies share sidebar "
-    "social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
+    "comment comments complementary consent contentinfo cookie cookies copyright dialog foot "
+    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination "
+    "popup promo related replies reply search share side sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar".split()
 )
 # A class such as "has-sidebar" or "tag-cookies" does not say what its element is.
 _INCIDENTAL_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+_ARTICLE_TAGS = ("article", "main")
+_TABLE_PARTS = ("table", "tbody", "tr")
+# Where the markup points to an article, text elsewhere has to be this much denser to beat it.
+_ARTICLE_ADVANTAGE = 4
+
 
 def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
     """Add ``text``, the ``main_text`` of each page.
@@ -106,7 +112,7 @@ def measure(nodes: Sequence[Node]) -> list[Subtree]:
         parent.has_paragraph |= subtree.has_paragraph or tag == "p"
     body, in_article = subtrees[0], set()
     for subtree in subtrees:
-        if subtree.parent in in_article or subtree.node.tag in ("article", "main"):
+        if subtree.parent in in_article or subtree.node.tag in _ARTICLE_TAGS:
             in_article.add(subtree)
         if subtree.chars:
             subtree.density = composite_density(subtree, body)
@@ -155,14 +161,30 @@ def _wraps_page(subtree: Subtree, body: Subtree) -> bool:
 
 
 def _peak(subtrees: Sequence[Subtree]) -> Subtree:
-    """The container with the greatest density sum; within the titled article, if there is one."""
+    """The container with the greatest density sum.
+
+    An article element that has the title confines the search. One without, or the smallest box
+    around a title and paragraphs, only has an advantage: it could be a teaser or the site's name.
+    """
+
+    def is_story(subtree: Subtree) -> bool:
+        return subtree.has_title and subtree.has_paragraph
+
     usable = [subtree for subtree in subtrees if subtree.chars and not subtree.furniture]
-    titled: dict[Subtree, None] = {}
+    certain, likely = set(), set()
     for subtree in usable:
-        is_article = subtree.node.tag in ("article", "main")
-        if subtree.parent in titled or (is_article and subtree.has_title):
-            titled[subtree] = None
-    peak = max(titled or usable, key=lambda subtree: subtree.density_sum, default=subtrees[0])
+        is_article = subtree.node.tag in _ARTICLE_TAGS
+        if subtree.parent in certain or (is_article and subtree.has_title):
+            certain.add(subtree)
+        smallest_story = is_story(subtree) and not any(map(is_story, subtree.children))
+        if subtree.parent in likely or is_article or (smallest_story and subtree.parent):
+            likely.add(subtree)
+
+    def standing(subtree: Subtree) -> tuple[bool, float]:
+        advantage = _ARTICLE_ADVANTAGE if subtree in likely else 1
+        return subtree in certain, advantage * subtree.density_sum
+
+    peak = max(usable, key=standing, default=subtrees[0])
     while peak.node.tag not in CONTAINERS:
         peak = peak.parent
     return peak
@@ -193,17 +215,20 @@ def _content(path: Sequence[Subtree], threshold: float) -> list[Subtree]:
 
 
 def _continues(sibling: Subtree, content: Subtree) -> bool:
-    """Running text does, as does a container of the same make, or one with just the title."""
-    if sibling.node.tag not in CONTAINERS or sibling.node.tag == content.node.tag == "section":
-        return True
-    if sibling.has_title and not content.has_title and sibling.parent.parent:
-        return True
-    makes = [(part.node.tag, part.node.attributes().get("class")) for part in (sibling, content)]
-    return makes[0] == makes[1] and bool(makes[0][1])
+    """A box of the same make does. Until the title is found, so do that and any running text."""
+    tag, kind = content.node.tag, content.node.attributes().get("class")
+    if sibling.node.tag == tag and tag not in (*_TABLE_PARTS, "td"):
+        if tag == "section" or (kind and sibling.node.attributes().get("class") == kind):
+            return True
+    if content.has_title or tag in _TABLE_PARTS:
+        return False
+    # A box with a title right in the body names the site.
+    return sibling.node.tag not in CONTAINERS or bool(sibling.has_title and sibling.parent.parent)
 
 
 def _is_clutter(subtree: Subtree, threshold: float) -> bool:
     """Furniture, or a box or list that is mostly links and thinner than the threshold."""
-    is_box = subtree.node.tag in CONTAINERS - {"td"} or subtree.node.tag in ("ol", "ul")
-    mostly_links = subtree.link_tags > 1 and 2 * subtree.link_chars > subtree.chars
+    tag = subtree.node.tag
+    is_box = (tag in CONTAINERS and tag != "td") or tag in ("ol", "ul")
+    mostly_links = 2 * subtree.link_chars > subtree.chars and not subtree.has_title
     return subtree.furniture or (is_box and mostly_links and subtree.density < threshold)
