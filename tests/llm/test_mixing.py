@@ -66,9 +66,8 @@ def test_odd_rows_are_mixed_to_their_targets_whatever_their_order(spark):
     rows = [
         (i, "w " * chance.randint(1, 40), chance.choice(["a", "a", "b", None])) for i in range(200)
     ]
-    rows += [(None, "one", "copies")] * 900 + [
-        (-1, None, "a"), (-2, "", "blank"), (-3, "w w", "small")
-    ]
+    rows += [(None, "one", "copies")] * 900
+    rows += [(-1, None, "a"), (-2, "", "blank"), (-3, "w w", "small")]
     rows += [(-4, "w " * 9_000, "unlisted")]
     weights = {
         "a": 4.0, "b": 0.5, None: 1.0, "copies": 1.0, "blank": 1.0, "small": 9.0, "unlisted": 0

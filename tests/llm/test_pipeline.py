@@ -46,9 +46,8 @@ def test_an_empty_table_passes_all_stages(spark):
 
 def test_each_stage_takes_rows_with_nothing_in_them(spark):
     docs = documents(spark, [(None, None, None), (None, None, None), (1, "", "a")])
-    assert [stage(spark, docs, "unused").count() for _, stage in corpus_pipeline.STAGES] == [
-        0, 3, 3, 0, 3
-    ]
+    sizes = [stage(spark, docs, "unused").count() for _, stage in corpus_pipeline.STAGES]
+    assert sizes == [0, 3, 3, 0, 3]
 
 
 def test_the_sample_becomes_token_ids_that_decode_to_their_texts(spark):

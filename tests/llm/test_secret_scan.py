@@ -68,9 +68,8 @@ def test_the_model_finds_a_key_of_no_known_format(spark, model):
 
 def test_held_out_keys_are_flagged_and_held_out_words_are_not(spark, model):
     chance = random.Random(0)
-    alphabets = string.ascii_letters + string.digits, string.hexdigits[
-        :16
-    ], string.ascii_uppercase + "234567"
+    base32 = string.ascii_uppercase + "234567"
+    alphabets = string.ascii_letters + string.digits, string.hexdigits[:16], base32
     keys = ["".join(chance.choices(letters, k=32)) for letters in alphabets for _ in range(200)]
     unseen = " ".join(text for i, text in sample_rows("documents", "doc_id", "text") if i % 2)
     plain = re.findall(r"\b[a-z]{3,}\b", unseen)

@@ -102,11 +102,10 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_job_digests_what_brute_force_leaves(spark):
+    rows = sample_rows("documents", "doc_id", "text")
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(
-            sample_rows("documents", "doc_id", "text"), 100
-        )
+        for doc_id, size, spans, kept in brute_force(rows, 100)
     ]
     assert any(row[2] for row in expected)
     assert_rows(jobs.deduplicated_substrings(spark, sample_dir("sf0.001")), expected)

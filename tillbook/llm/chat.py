@@ -98,9 +98,8 @@ def format_chats(
     # Besides its own turns, a block needs the last ones of the block before, and the system turn.
     handed_on = formatted.where(place % block_turns >= block_turns - budget.history_turns)
     history = handed_on.where(~F.col("pinned")).withColumn("block", F.col("block") + 1)
-    later_blocks = formatted.where((place > 0) & (place % block_turns == 0)).select(
-        "conv_id", "block"
-    )
+    opens_block = (place > 0) & (place % block_turns == 0)
+    later_blocks = formatted.where(opens_block).select("conv_id", "block")
     system = lookup(later_blocks, formatted.where("pinned").drop("block"), ["conv_id"], "inner")
     turn = F.struct("place", "pinned", "text", "target_chars", "tokens")
     blocks = (
@@ -157,9 +156,8 @@ def _windows(blocks: DataFrame, budget: WindowBudget) -> DataFrame:
         return F.when((turn.place >= F.col("first_turn")) & (turn.target_chars > 0), span)
 
     spans = chosen("turns.tokens", F.col("turns")[0].pinned, "borrowed")
-    cut = blocks.withColumn("spans", spans).select(
-        "conv_id", F.inline(F.transform("spans", window))
-    )
+    cut = blocks.withColumn("spans", spans)
+    cut = cut.select("conv_id", F.inline(F.transform("spans", window)))
     n_repeated = F.size(F.filter("turns", lambda turn: turn.place < F.col("first_turn")))
     ends = running_totals(F.transform("turns", lambda turn: F.length(turn.text)))
     return cut.select(

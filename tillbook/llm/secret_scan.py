@@ -118,12 +118,8 @@ def _keys(words: Column) -> Column:
     digest = F.sha2(F.array_join(words, " "), 256)
     short = F.left(digest, F.lit(24))
     base64 = F.base64(F.unhex(F.right(digest, F.lit(36))))
-    plain = F.translate(base64, "+/", "")
-    return F.array(
-        short, F.upper(short), base64, F.translate(
-            base64, "+/", "-_"
-        ), F.upper(plain), F.lower(plain)
-    )
+    url_safe, plain = F.translate(base64, "+/", "-_"), F.translate(base64, "+/", "")
+    return F.array(short, F.upper(short), base64, url_safe, F.upper(plain), F.lower(plain))
 
 
 def scan_secrets(

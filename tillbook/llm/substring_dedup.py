@@ -238,11 +238,10 @@ def _findings(table: pa.Table, min_bytes: int) -> pa.Table:
     document_rank = np.unique(keys, axis=0, return_inverse=True)[1].ravel()
     sighting = (document_rank[owners] << 32 | in_text)[places[interleave]]
     intervals = np.flatnonzero(common < min_bytes)
+    sizes = np.diff(intervals, append=len(places))
     earliest = np.minimum.reduceat(sighting, intervals)
     repeat = np.empty(len(places), bool)
-    repeat[places[interleave]] = sighting > np.repeat(
-        earliest, np.diff(intervals, append=len(places))
-    )
+    repeat[places[interleave]] = sighting > np.repeat(earliest, sizes)
 
     is_window = in_text + min_bytes <= (starts + lengths)[owners]
     undecided = is_window & ~repeat & passages.field("split").to_numpy(zero_copy_only=False)[owners]
