@@ -79,12 +79,10 @@ def test_other_entries_in_the_output_folder_do_not_pass_for_the_export(
 
 
 def test_an_older_report_in_a_later_run_does_not_overwrite_a_newer_one(spark, tmp_path):
-    for number, (received, sales, exported) in enumerate(
-        [(9, 900, 900), (2, 200, 900), (10, 5, 5)]
-    ):
-        report = (
-            number, datetime(2024, 3, received), "store_1", date(2024, 3, 1), sales, 1, 1, 0, "0", 0
-        )
+    runs = [(9, 900, 900), (2, 200, 900), (10, 5, 5)]
+    for number, (received, sales, exported) in enumerate(runs):
+        figures = ("store_1", date(2024, 3, 1), sales, 1, 1, 0, "0", 0)
+        report = (number, datetime(2024, 3, received), *figures)
         data_dir = write_tables(tmp_path / str(number), **tiny.TABLES, day_reports=[report])
         months = refresh_history_export(spark, data_dir, str(tmp_path / "out"))
         assert_rows(

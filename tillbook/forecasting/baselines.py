@@ -33,9 +33,8 @@ def seasonal_naive(history: DataFrame, horizon: DataFrame) -> DataFrame:
     recent = open_day_means(history.where(is_recent)).select(*STORE_DAY, weekday, seen)
     planned = planned_days(horizon).select(*STORE_DAY, weekday, closed)
     in_order = Window.partitionBy(series).orderBy(F.unix_date("date"))
-    latest = F.last("seen", ignorenulls=True).over(
-        in_order.rangeBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    latest = F.last("seen", ignorenulls=True).over(earlier)
     sourced = stack([recent, planned]).withColumn("source", latest).where(closed.isNotNull())
     days = materialize(sourced.drop("seen"), "planned-days")
 

@@ -23,9 +23,8 @@ def tally(df: DataFrame, groupings: Sequence[Sequence[str]], **figures: Column)
 
     def groups_of(grouping: Sequence[str]) -> DataFrame:
         left_out = sum(1 << bit for bit, name in enumerate(reversed(names)) if name not in grouping)
-        return stored.where(F.col("_left_out") == left_out).select(
-            *map(named, grouping), ROWS, *figures
-        )
+        groups = stored.where(F.col("_left_out") == left_out)
+        return groups.select(*map(named, grouping), ROWS, *figures)
 
     return [groups_of(grouping) for grouping in groupings]
 

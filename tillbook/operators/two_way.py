@@ -25,9 +25,8 @@ def level_and_date_effects(
     days = constant([number for number, _ in date_totals], "array<int>")
     totals = constant([total for _, total in date_totals], "array<double>")
     # The calendar bounds the number of slots.
-    slots = df.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(days).alias("slot", "day")
-    )
+    numbered = F.posexplode(days).alias("slot", "day")
+    slots = df.sparkSession.range(1, numPartitions=1).select(numbered)
     series = materialize(
         df.groupBy(key, day)
         .agg(F.count("*").alias("n"), amount.alias("total"))

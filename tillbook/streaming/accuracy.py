@@ -27,9 +27,8 @@ _SCORED_SCHEMA = StructType(
 def weekday_forecast(history: DataFrame, horizon: DataFrame) -> DataFrame:
     """Per planned store-day: 0 if it is ``closed``, else the store's mean on that open weekday."""
     weekday = weekday_no("date").alias("weekday")
-    means = dated(history).where(traded()).groupBy("store_id", weekday).agg(
-        F.avg("sales").alias("mean")
-    )
+    trading = dated(history).where(traded())
+    means = trading.groupBy("store_id", weekday).agg(F.avg("sales").alias("mean"))
     days = planned_days(horizon).select("*", weekday).join(means, ["store_id", "weekday"], "left")
     forecast = F.when(F.col("closed"), 0.0).otherwise(F.col("mean"))
     return days.select(*STORE_DAY, "closed", forecast.alias("forecast"))
