@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_SIZE = 1 << 21
+SLICE_SIZE = 1 << 20
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:

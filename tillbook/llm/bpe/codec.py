@@ -42,6 +42,18 @@ class Codec:
         """
         return map_slices(ids.cast("array<int>"), self.decode_batch, "string")
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the ``ids`` of ``text`` and what they are ``decoded`` to.
+
+        This takes one Python worker per task, where ``encode`` and then ``decode`` take two.
+        """
+
+        def both(texts: pa.Array) -> pa.StructArray:
+            ids = self.encode_batch(texts)
+            return pa.StructArray.from_arrays([ids, self.decode_batch(ids)], ["ids", "decoded"])
+
+        return map_slices(_valid(text), both, "ids array<int>, decoded string")
+
     def _open(self) -> tuple[np.ndarray, Lexicon, Vocabulary]:
         classes, *arrays = self.arrays.open()
         border = len(Lexicon._fields)

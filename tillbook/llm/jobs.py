@@ -40,8 +40,8 @@ def with_token_ids(docs: DataFrame, tokenizer: str = "") -> DataFrame:
     codec = build_codec(
         docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], _TOKENIZER_FILE)
     )
-    encoded = docs.withColumn("ids", codec.encode(F.col("text")))
-    return encoded.withColumn("decoded", codec.decode(F.col("ids")))
+    coded = docs.withColumn("ids", codec.round_trip(F.col("text")))
+    return coded.withColumns({name: F.col("ids")[name] for name in ("ids", "decoded")})
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str = "") -> DataFrame:
