@@ -19,7 +19,7 @@ from tests.support import (
 from tillbook.plans.catalog import jobs_of, stated_sql
 from tillbook.plans.exports.jobs import ingest_history_files
 from tillbook.plans.streams import jobs
-from tillbook.schemas import HISTORY, HISTORY_LINES, REPORTS, STORES
+from tillbook.schemas import HISTORY, HISTORY_LINES, HORIZON, REPORTS, STORES
 from tillbook.streaming import tables
 from tillbook.streaming.runner import stream_table
 
@@ -31,7 +31,7 @@ def _arrive(data_dir: Path, part: int) -> str:
     """Add every third row of the feeds, so that copies, versions and files span the batches."""
     for name, rows in awkward.tables().items():
         feed = name in (REPORTS, HISTORY_LINES)
-        if feed or (name in (HISTORY, STORES) and part == 0):
+        if feed or (name in (HISTORY, HORIZON, STORES) and part == 0):
             folder = data_dir / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
             table = arrow_table(rows[part::PARTS] if feed else rows, TABLE_SCHEMAS[name])

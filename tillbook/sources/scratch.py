@@ -20,10 +20,17 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
+    own = tempfile.mkdtemp(prefix="tillbook-")
+    context.setCheckpointDir(own)
+    _remove_at_exit(spark, own)
     return context.getCheckpointDir()
 
 
+def _remove_at_exit(spark: SparkSession, made: str) -> None:
+    file_system, location = locate(spark, made)
+    file_system.deleteOnExit(location)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/tillbook/{label}-{uuid.uuid4().hex}"
@@ -43,8 +50,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     folder = new_folder(spark, label)
     table = _stored(df, folder, spark)
-    file_system, location = locate(spark, folder)
-    file_system.deleteOnExit(location)
+    _remove_at_exit(spark, folder)
     return table
 
 
