@@ -53,6 +53,15 @@ def merge_runs(
     return let(F.sort_array(items), runs)
 
 
+def merge_spans(spans: Column) -> Column:
+    """Unite the spans of ``start`` and ``stop`` that overlap or touch. None may enclose another."""
+    return merge_runs(
+        spans,
+        lambda span, following: following.start <= span.stop,
+        lambda first, last: F.struct(first.start.alias("start"), last.stop.alias("stop")),
+    )
+
+
 def without_lines(text: Column, line_numbers: Column) -> Column:
     """``text`` less the lines with these numbers, counted from 0; as it is if they are null."""
 

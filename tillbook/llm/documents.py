@@ -2,7 +2,7 @@
 
 A table of documents has an integer ``doc_id`` and a ``text``, and any other columns.
 
-- A null text counts as empty.
+- A null text counts as empty, and a long one is read whole. An empty table gives an empty result.
 - Documents are ordered by id, null last. Different texts under one id are different documents,
   in an arbitrary but fixed order.
 - Rows that agree in id and text are one document, and each of them gets that document's result.
@@ -19,6 +19,8 @@ BLANKS = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 KEY_TYPE = "struct<id:long,version:long>"
+# The two halves of a digest. One 64-bit hash would confuse some among billions of values.
+DIGEST = ["digest_high", "digest_low"]
 
 _LAST_ID = 2**63 - 1
 
@@ -35,6 +37,11 @@ def count_words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
+def digest(*values: Column | str) -> list[Column]:
+    """The ``DIGEST`` columns of the values."""
+    return [F.xxhash64(F.lit(name), *values).alias(name) for name in DIGEST]
+
+
 def document_key(*traits: Column) -> Column:
     """Column ``doc``, which identifies and orders documents even if their ids do not.
 

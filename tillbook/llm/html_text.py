@@ -44,9 +44,10 @@ _ARTICLE_ADVANTAGE = 4
 def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
     """Add ``text``, the ``main_text`` of each page.
 
-    Each row is read whole and on its own, so ids and repeats do not matter and nothing is
-    shuffled. A page that is null, empty or has no article gives an empty text, and broken markup
-    is read as far as it makes sense. Other columns pass through, except an earlier ``text``.
+    Each row is read whole and on its own, so ids and repeats do not matter and nothing is shuffled.
+    A page that is null, empty or has no article gives an empty text, and broken markup is read as
+    far as it makes sense. Other columns pass through, except an earlier ``text``, and an empty
+    table stays empty.
     """
 
     def extracted(markup: pa.Array) -> pa.Array:

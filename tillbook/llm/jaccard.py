@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import token_groups
 from tillbook.llm.components import connected_components
-from tillbook.llm.documents import Fact, attach, document_key, spare_name, text_or_empty
+from tillbook.llm.documents import (
+    DIGEST,
+    Fact,
+    attach,
+    digest,
+    document_key,
+    spare_name,
+    text_or_empty,
+)
 from tillbook.llm.shingles import shingle_set
 from tillbook.llm.steps import Store, keep, working_tables
 from tillbook.operators.joins import counted_join
 
-# Two 64-bit hashes stand for a set.
-_DIGEST = ["digest_high", "digest_low"]
 # To show that a text is alone, this many times the tokens needed as proof are looked up.
 _PROOF_MARGIN = 1.6
 
@@ -33,7 +39,7 @@ def jaccard_join(
 
     A text that is null or has no words is linked with nothing, and long texts are read whole.
     Repeated rows are linked with each other. ``component_id`` is null if all ids of the component
-    are. For other columns, see ``documents``.
+    are. Other columns pass through, and an empty table stays empty; see ``documents``.
     """
 
     def described(fact: Fact) -> dict[str, Column]:
@@ -73,14 +79,13 @@ def _classes(
         raise ValueError("width must be positive, and percent above 0 and at most 100")
     texts = docs.select(document_key(), "text")
     tokens = shingle_set(text_or_empty(), width).alias("tokens")
-    digest = {name: F.xxhash64(F.lit(name), "tokens") for name in _DIGEST}
     with working_tables(docs.sparkSession, "jaccard") as store:
         loners = store(_loners(texts.select("doc", tokens), percent))
         others = texts.join(loners, "doc", "left_anti").select("doc", tokens)
-        others = store(others.withColumns({"size": F.size("tokens"), **digest}))
+        others = store(others.select("*", F.size("tokens").alias("size"), *digest("tokens")))
         sets = store(
             others.where(F.col("size") > 0)
-            .groupBy(_DIGEST)
+            .groupBy(DIGEST)
             .agg(
                 F.min("doc").alias("node"),
                 F.count("*").alias("copies"),
@@ -94,13 +99,13 @@ def _classes(
             sets.join(components, "node", "left")
             .join(links.groupBy("node").agg(F.sum("n_links").alias("partners")), "node", "left")
             .select(
-                *_DIGEST,
+                *DIGEST,
                 F.col("copies").alias("rows"),
                 F.coalesce("component", "node").alias("component"),
                 (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
             )
         )
-        members = counted_join(others.drop("tokens").distinct(), classes, _DIGEST)
+        members = counted_join(others.drop("tokens").distinct(), classes, DIGEST)
         wordless = others.where(F.col("size") == 0).select("doc", "size").distinct()
         alone = loners.unionByName(wordless).withColumns(
             {"component": F.col("doc"), "n_links": F.lit(0).cast("long")}

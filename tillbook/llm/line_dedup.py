@@ -3,14 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import indices, let, merge_runs, without_lines
-from tillbook.llm.documents import BLANKS, Fact, attach, document_key, text_or_empty
+from tillbook.llm.arrays import indices, let, merge_spans, without_lines
+from tillbook.llm.documents import BLANKS, DIGEST, Fact, attach, digest, document_key, text_or_empty
 from tillbook.llm.steps import keep, working_tables
 from tillbook.operators.joins import counted_join
 
-# Two 64-bit hashes: one alone would confuse some windows of a corpus with billions of lines.
-_DIGEST = ["digest_high", "digest_low"]
-
 
 def dedup_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """Remove every line covered by a window of consecutive lines that also occurs earlier.
@@ -21,8 +18,9 @@ def dedup_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
     Every row is returned, with ``text`` shortened, ``removed_lines`` as merged spans (``start``
     from 0, ``stop`` exclusive) and ``n_removed_lines``. A later copy is left without words. A text
-    that is null, empty or shorter than a window stays as it is, and long ones are read whole. For
-    null or repeated ids and other columns, see ``documents``.
+    that is null, empty or shorter than a window stays as it is, and long ones are read whole. A
+    null id comes last, repeated rows get the same result, other columns pass through, and an empty
+    table stays empty; see ``documents``.
     """
     if window < 1:
         raise ValueError("A window needs at least one line")
@@ -30,16 +28,12 @@ def dedup_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     with working_tables(docs.sparkSession, "line-dedup") as store:
         keyed = docs.select(document_key(), "text")
         windows = store(keyed.select("doc", F.inline(_windows(window))))
-        counted = windows.groupBy(_DIGEST).agg(
+        counted = windows.groupBy(DIGEST).agg(
             F.count("*").alias("rows"), F.min(place).alias("earliest")
         )
         repeated = store(counted.where(F.col("rows") > 1))
-        later = counted_join(windows, repeated, _DIGEST).where(place != F.col("earliest"))
-        spans = merge_runs(
-            F.collect_set(F.struct("start", "stop")),
-            lambda span, following: following.start <= span.stop,
-            lambda first, last: F.struct(first.start.alias("start"), last.stop.alias("stop")),
-        )
+        later = counted_join(windows, repeated, DIGEST).where(place != F.col("earliest"))
+        spans = merge_spans(F.collect_set(F.struct("start", "stop")))
         covered = keep(later.groupBy("doc").agg(spans.alias("spans")), "repeated-lines")
     return attach(docs, covered, _shortened)
 
@@ -52,11 +46,10 @@ def _windows(size: int) -> Column:
 
     def window(lines: Column, first: Column) -> Column:
         members = [F.get(lines, first + step) for step in range(size)]
-        texts = [member.line for member in members]
         return F.struct(
             members[0].number.alias("start"),
             (members[-1].number + 1).alias("stop"),
-            *(F.xxhash64(F.lit(name), *texts).alias(name) for name in _DIGEST),
+            *digest(*(member.line for member in members)),
         )
 
     every_line = F.transform(F.split(text_or_empty(), "\n"), numbered)

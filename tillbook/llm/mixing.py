@@ -49,8 +49,9 @@ def mix_sources(
     any document it passed over. The choice depends on the rows and the seed, not on their order.
 
     A null source is one of its own. One without a positive weight gets nothing, and the weights of
-    one that is listed twice add up. A null or empty text has size 0. Repeated rows all count, and
-    are picked one by one. For null ids and other columns, see ``documents``.
+    one that is listed twice add up. A null or empty text has size 0, and a long one is taken whole
+    or not at all. Repeated rows all count, and are picked one by one. Ids may be null, other
+    columns pass through, and an empty table stays empty; see ``documents``.
     """
     length = F.greatest(count_words(text_or_empty()) if size is None else size, F.lit(0))
     key = document_key(row_fingerprint(docs))

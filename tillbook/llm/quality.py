@@ -52,8 +52,9 @@ def apply_quality_rules(
     - ``depleted``: more than the allowed share of its words was removed;
     - ``kept``: it neither failed nor is depleted.
 
-    A null or empty text has counts of 0 and fails, and long ones are read whole. For null or
-    repeated ids and other columns, see ``documents``.
+    A null or empty text has counts of 0 and fails, and long ones are read whole. A null id comes
+    last, repeated rows get the same result, other columns pass through, and an empty table stays
+    empty; see ``documents``.
     """
     host_code = F.xxhash64(named(host), named(host).isNull())
     key = document_key(host_code)

@@ -137,7 +137,8 @@ def scan_secrets(
       ``min_score``. This finds keys in formats that no pattern knows.
 
     Each row is scanned whole and on its own, so ids and repeats do not matter and nothing is
-    shuffled. A null or empty text has no spans. Other columns pass through.
+    shuffled. A null or empty text has no spans. Other columns pass through, except an earlier
+    ``secrets``, and an empty table stays empty.
     """
 
     def long_enough(assignment: Column) -> Column:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.stats import total
 from tillbook.llm import bwt
-from tillbook.llm.arrays import indices, let, merge_runs
+from tillbook.llm.arrays import indices, let, merge_runs, merge_spans
 from tillbook.llm.batches import binary_array, flat_bytes, offsets_of, run_starts, slices
 from tillbook.llm.documents import KEY_TYPE, Fact, attach, document_key, text_or_empty
 from tillbook.llm.steps import Store, keep, working_tables
@@ -61,8 +61,8 @@ def dedup_substrings(
     Every row is returned with ``n_bytes``, the maximal ``removed_spans`` (``start`` from 0,
     ``stop`` exclusive), the ``kept_bytes``, and ``text`` made of those, less any character that a
     cut broke. A null or empty text has no bytes and stays as it is. Long texts are searched whole,
-    in overlapping pieces. Invalid UTF-8 is read as U+FFFD. For null or repeated ids and other
-    columns, see ``documents``.
+    in overlapping pieces. Invalid UTF-8 is read as U+FFFD. A null id comes last, repeated rows get
+    the same result, other columns pass through, and an empty table stays empty; see ``documents``.
     """
     if not 0 < 2 * min_bytes <= merge_bytes:
         raise ValueError("min_bytes must be positive, and at most half of merge_bytes")
@@ -76,11 +76,7 @@ def dedup_substrings(
             repeats.append(findings.where(F.col("data").isNull()))
             pieces = findings.where(F.col("data").isNotNull()).drop("stop")
             anchor_bytes = min_bytes
-        spans = merge_runs(
-            F.collect_list(F.struct("start", "stop")),
-            lambda span, following: following.start <= span.stop,
-            lambda first, last: F.struct(first.start.alias("start"), last.stop.alias("stop")),
-        )
+        spans = merge_spans(F.collect_list(F.struct("start", "stop")))
         per_document = reduce(DataFrame.unionByName, repeats).groupBy("doc")
         removed = keep(per_document.agg(spans.alias("spans")), "repeated-bytes")
     return attach(docs, removed, _shortened)
