@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix. This belongs to ``tillbook.llm``.
 
-Each stage takes the session, the documents that the stage before kept, and the data folder. All
-but the last return the columns that they were given.
+Each stage takes the session, the documents that the stage before kept, and the data folder. All but
+the last return the columns that they were given, whatever their names. Every stage reads long texts
+whole, puts a null id last, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
