@@ -74,14 +74,15 @@ def test_one_row_of_each_component_stays_although_not_all_groups_are_compared(sp
     assert_rows(results(kept, "doc_id"), [*expected, (-1,), (-1,), (-2,), (None,)])
 
 
-def test_a_long_chain_is_one_component(spark):
+@pytest.mark.parametrize("block_edges", [3, 1_000])
+def test_a_long_chain_is_one_component(spark, block_edges):
     nodes = random.Random(0).sample(range(40), 40)
     edges = frame(
         spark, [*zip(nodes, nodes[1:]), (50, 51), (51, 50), (60, 60)], "node int, other int"
     )
     with working_tables(spark, "test") as store:
         expected = [*((node, 0) for node in nodes), (50, 50), (51, 50)]
-        assert_rows(connected_components(edges, store), expected)
+        assert_rows(connected_components(edges, store, block_edges), expected)
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -1,5 +1,7 @@
 """Connected components of a graph of any size."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,15 @@ from tillbook.llm.steps import Store
 from tillbook.operators.joins import counted_join
 
 
-def connected_components(edges: DataFrame, store: Store) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store, block_edges: int = 1 << 18) -> DataFrame:
     """The smallest node that each ``node`` can reach, as ``component``.
 
-    ``edges`` has the columns ``node`` and ``other``. Nodes that are linked to nothing else are left
-    out. The graph is flattened into stars by the two alternating steps of Kiveris et al.,
-    "Connected components in MapReduce and beyond" (2014), so long chains take few rounds. The
-    neighbours of a node are never gathered, and a hub's edges are spread over tasks.
+    ``edges`` is a stored table of ``node`` and ``other``, which are integers or structs of them.
+    Nodes that are linked to nothing else are left out. Each block of about ``block_edges`` edges is
+    first replaced by stars that connect the same nodes. The whole graph is then flattened by the
+    two alternating steps of Kiveris et al., "Connected components in MapReduce and beyond" (2014),
+    so long chains take few passes. The neighbours of a node are never gathered, and a hub's edges
+    are spread over tasks.
     """
     node, other, lowest = F.col("node"), F.col("other"), F.col("lowest")
 
@@ -24,9 +28,9 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     def stored(links: DataFrame) -> DataFrame:
         return store(links.toDF("node", "other").distinct())
 
-    downward = stored(
-        edges.where(node != other).select(F.greatest(node, other), F.least(node, other))
-    )
+    block = F.pmod(F.xxhash64(node, other), F.lit(1 + edges.count() // block_edges))
+    blocks = edges.where(node != other).select(node, other, block.alias("block")).groupBy("block")
+    downward = stored(blocks.applyInArrow(_stars, edges.select(node, other).schema))
     while True:
         upward = downward.select(other.alias("node"), node.alias("other"))
         around = neighbourhoods(downward.unionByName(upward))
@@ -38,3 +42,20 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
         )
         below = counted_join(downward, neighbourhoods(downward), ["node"])
         downward = stored(below.select(F.when(other == lowest, node).otherwise(other), lowest))
+
+
+def _stars(edges: pa.Table) -> pa.Table:
+    """Link each node with the smallest one that these edges connect it with."""
+    ends = pa.table({"end": pa.chunked_array(edges["node"].chunks + edges["other"].chunks)})
+    numbers = np.column_stack([field.to_numpy() for field in ends.flatten().columns])
+    _, places, ranks = np.unique(numbers, axis=0, return_index=True, return_inverse=True)
+    roots, apart = np.arange(len(places)), ranks.reshape(2, -1)
+    while apart.size:
+        np.minimum.at(roots, apart.max(axis=0), apart.min(axis=0))
+        while not np.array_equal(roots[roots], roots):
+            roots = roots[roots]
+        apart = roots[apart]
+        apart = apart[:, apart[0] != apart[1]]
+    leaves = np.flatnonzero(roots != np.arange(len(roots)))
+    nodes = ends["end"].take(places)
+    return pa.table({"node": nodes.take(leaves), "other": nodes.take(roots[leaves])})

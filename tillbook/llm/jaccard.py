@@ -1,11 +1,12 @@
 """An exact self-join of documents on the Jaccard similarity of their word n-grams."""
 
-import math
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm import token_groups
+from tillbook.llm.batches import slices
 from tillbook.llm.components import connected_components
 from tillbook.llm.documents import (
     DIGEST,
@@ -16,12 +17,15 @@ from tillbook.llm.documents import (
     spare_name,
     text_or_empty,
 )
-from tillbook.llm.shingles import shingle_set
+from tillbook.llm.shingles import shingle_set, shingle_sets
+from tillbook.llm.sieve import repeated_records
 from tillbook.llm.steps import Store, keep, working_tables
 from tillbook.operators.joins import counted_join
 
 # To show that a text is alone, this many times the tokens needed as proof are looked up.
 _PROOF_MARGIN = 1.6
+# A label joins this many least hashes. With one, a common passage would label many unlike texts.
+_LABEL_HASHES = 3
 
 
 def jaccard_join(
@@ -77,17 +81,16 @@ def _classes(
     """Each ``doc`` with its ``size``, its ``component`` and the ``n_links`` that were counted."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent above 0 and at most 100")
-    texts = docs.select(document_key(), "text")
-    tokens = shingle_set(text_or_empty(), width).alias("tokens")
+    texts = docs.select(document_key(), text_or_empty().alias("text"))
+    tokens = shingle_set(F.col("text"), width).alias("tokens")
     with working_tables(docs.sparkSession, "jaccard") as store:
-        loners = store(_loners(texts.select("doc", tokens), percent))
-        others = texts.join(loners, "doc", "left_anti").select("doc", tokens)
+        screened = store(_screened(texts, width, percent))
+        others = texts.join(screened.where(~F.col("alone")), "doc").select("doc", "label", tokens)
         others = store(others.select("*", F.size("tokens").alias("size"), *digest("tokens")))
         sets = store(
-            others.where(F.col("size") > 0)
-            .groupBy(DIGEST)
-            .agg(
+            others.groupBy(DIGEST).agg(
                 F.min("doc").alias("node"),
+                F.min("label").alias("label"),
                 F.count("*").alias("copies"),
                 F.first("tokens").alias("tokens"),
             )
@@ -105,34 +108,79 @@ def _classes(
                 (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
             )
         )
-        members = counted_join(others.drop("tokens").distinct(), classes, DIGEST)
-        wordless = others.where(F.col("size") == 0).select("doc", "size").distinct()
-        alone = loners.unionByName(wordless).withColumns(
-            {"component": F.col("doc"), "n_links": F.lit(0).cast("long")}
+        members = counted_join(others.drop("label", "tokens").distinct(), classes, DIGEST)
+        alone = screened.where("alone").select(
+            "doc", "size", F.col("doc").alias("component"), F.lit(0).cast("long").alias("n_links")
         )
         return keep(alone.unionByName(members.select(alone.columns)), "similar-documents")
 
 
-def _loners(sets: DataFrame, percent: int) -> DataFrame:
-    """The documents with too many shingles that nobody else has to be linked with anything.
+def _screened(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each ``doc`` with its ``size``, whether it is ``alone``, and the ``label`` to group it by.
+
+    A document is alone if it has no shingles, or too many that nobody else has. It would be a
+    group that no query opens, so it is kept out of the matrix. Proving it takes only a fixed range
+    of the hash values, which is counted over all documents. A document for which the proof fails
+    is searched like any other.
 
-    They would each be a group that no query opens, so they are kept out of the matrix. Proving it
-    takes only a fixed part of the hash values, which is counted over all documents. A document
-    for which the proof fails is searched like any other.
+    Two sets have the same least hash as often as they are similar. A label is made from shared
+    shingles only, so that its own edits do not set a near copy apart from all the others.
     """
-    part = math.ceil(_PROOF_MARGIN * (100 - percent)) + 1
-    cells = sets.select("doc.*", F.size("tokens").alias("size"), "tokens")
-    owner = ["id", "version", "size"]
+    part = min(1.0, _PROOF_MARGIN * (101 - percent) / 100)
+    highest = int(part * 2**64) - 2**63 - 1
+
+    def looked_up(some: pa.RecordBatch) -> pa.RecordBatch:
+        parts = (some[rows] for rows in slices(some["text"]))
+        return pa.concat_batches([_tallies(rows, width, highest) for rows in parts])
+
+    fields = "id long, version long, size int, private int"
+    tallies = repeated_records(texts, "text", looked_up, fields)
+    private, size = F.sum("private"), F.max("size")
+    least_hashes = [
+        F.min(F.when(F.col("private") < 0, F.xxhash64(F.lit(seed), "key")))
+        for seed in range(_LABEL_HASHES)
+    ]
+    # Texts that only just escaped the proof would dilute the groups that do get visitors.
+    seems_alone = private > part * F.max("private")
     return (
-        cells.select(*owner, F.explode_outer("tokens").alias("token"))
-        .where(F.pmod("token", F.lit(100)) < part)
-        .groupBy("token")
-        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in owner))
-        .where(F.col("holders") == 1)
-        .groupBy(owner)
-        .agg(F.count("*").alias("private"))
-        .where(100 * F.col("private") > (100 - percent) * F.col("size").cast("long"))
-        .select(F.struct("id", "version").alias("doc"), "size")
+        tallies.groupBy("id", "version")
+        .agg(
+            size.alias("size"),
+            ((size == 0) | (100 * private > (100 - percent) * size.cast("long"))).alias("alone"),
+            F.xxhash64(seems_alone, *least_hashes).alias("label"),
+            (F.min("private") < 0).alias("shares"),
+        )
+        .select(
+            F.struct("id", "version").alias("doc"),
+            "size",
+            "alone",
+            F.when(F.col("shares"), F.col("label")).alias("label"),
+        )
+    )
+
+
+def _tallies(texts: pa.RecordBatch, width: int, highest: int) -> pa.RecordBatch:
+    """Records of which the repeated ones add up to each text's ``private`` low shingles.
+
+    A marked record counts all of its shingles up to ``highest``, and each of those takes one off.
+    """
+    sets = shingle_sets(texts["text"], width)
+    rows, sizes = np.arange(len(texts)), sets.value_lengths().to_numpy()
+    tokens = sets.flatten().to_numpy()
+    low = tokens <= highest
+    holders = np.repeat(rows, sizes)[low]
+    ids, versions = (field.to_numpy() for field in texts["doc"].flatten())
+    owners = np.append(rows, holders)
+    marked = np.arange(len(owners)) < len(rows)
+    return pa.record_batch(
+        {
+            "key": np.append(versions, tokens[low]),
+            "marked": marked,
+            "id": ids[owners],
+            "version": versions[owners],
+            "size": np.where(marked, sizes[owners], 0),
+            "private": np.where(marked, np.bincount(holders, minlength=len(rows))[owners], -1),
+        }
     )
 
 

@@ -19,10 +19,11 @@ def shingle_set(text: Column, width: int) -> Column:
 
     A text with fewer words has them all as its one shingle, and a text without words has none.
     """
-    return map_slices(text, lambda texts: _shingle_sets(texts, width), "array<long>")
+    return map_slices(text, lambda texts: shingle_sets(texts, width), "array<long>")
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
+def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
+    """What ``shingle_set`` does inside a task."""
     words = split_words(pc.ascii_lower(texts))
     spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))

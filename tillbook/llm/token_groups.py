@@ -7,6 +7,8 @@ only the amount of work, never the result.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +22,17 @@ from tillbook.operators.joins import counted_join
 
 # A group of long texts has fewer members: about this many tokens for each that it may have.
 _TOKENS_PER_MEMBER = 256
+# Overlaps are counted over this many tokens at a time, which bounds the matrices of long texts.
+_TOKENS_AT_ONCE = 1 << 14
 
 
 def build_groups(sets: DataFrame, group_size: int, store: Store) -> DataFrame:
     """Partition rows of ``node``, ``copies`` and ``tokens`` into ``members``, with their ``union``.
 
-    Two sets have the same least token as often as they are similar, so that is what groups them.
-    If too many have, they are dealt into groups of about ``group_size``.
+    Sets are grouped by a ``label`` that similar ones tend to share, or where that is null by their
+    least token. If a label has too many, they are dealt into groups of about ``group_size``.
     """
-    labelled = sets.withColumn("label", F.array_min("tokens"))
+    labelled = sets.withColumn("label", F.coalesce("label", F.array_min("tokens")))
     load = F.greatest(F.count("*"), F.sum(F.size("tokens")) / _TOKENS_PER_MEMBER)
     labels = labelled.groupBy("label").agg(
         F.count("*").alias("rows"), F.ceil(load / group_size).alias("lots")
@@ -76,7 +80,7 @@ def probes(groups: DataFrame, percent: int, store: Store) -> DataFrame:
 
 def links_within(groups: DataFrame, percent: int) -> DataFrame:
     """The links among the members of each group; see ``links_between``."""
-    return _opened(groups.where(F.size("members") > 1).select("members", "union"), percent)
+    return _opened(groups.where(F.size("members") > 1).select("members"), percent)
 
 
 def links_between(groups: DataFrame, pairs: DataFrame, percent: int, group_size: int) -> DataFrame:
@@ -103,23 +107,46 @@ def _opened(tiles: DataFrame, percent: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for visitor, host, union in zip(batch[0], batch["members"], batch["union"]):
-                linked = _linked(visitor.values, host.values, union.values.to_numpy(), percent)
+            for row in range(len(batch)):
+                members = batch["members"][row].values
+                queries = members if inward else batch["queries"][row].values
+                union = _held_twice(members) if inward else batch["union"][row].values.to_numpy()
+                linked = _linked(queries, members, union, percent)
                 if linked.any():
-                    found.append(_summarised(visitor.values, host.values, linked, inward))
+                    found.append(_summarised(queries, members, linked, inward))
             if found:
                 yield pa.concat_batches(found)
 
     return tiles.mapInArrow(search, f"node {KEY_TYPE}, other {KEY_TYPE}, n_links long")
 
 
-def _cells(sets: pa.StructArray, union: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sizes of the sets, and the set and the place of each of their tokens in ``union``."""
+def _held_twice(members: pa.StructArray) -> np.ndarray:
+    """What bounds a member's overlap with the rest of its group: the tokens of two or more."""
+    tokens, holders = np.unique(members.field("tokens").flatten().to_numpy(), return_counts=True)
+    return tokens[holders > 1]
+
+
+class _Cells(NamedTuple):
+    """The ``sizes`` of some sets, and the row and column of each token of theirs in a union."""
+
+    sizes: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+
+    def matrix(self, first: int, stop: int) -> np.ndarray:
+        """A range of the columns, as zeros and ones."""
+        inside = (first <= self.columns) & (self.columns < stop)
+        matrix = np.zeros((len(self.sizes), stop - first), np.float32)
+        matrix[self.rows[inside], self.columns[inside] - first] = 1
+        return matrix
+
+
+def _cells(sets: pa.StructArray, union: np.ndarray) -> _Cells:
     lists = sets.field("tokens")
     sizes, tokens = np.diff(lists.offsets.to_numpy()).astype(np.int64), lists.flatten().to_numpy()
-    places = np.searchsorted(union[:-1], tokens)
-    present = union[places] == tokens
-    return sizes, np.repeat(np.arange(len(sets)), sizes)[present], places[present]
+    places = np.searchsorted(union, tokens)
+    present = (places < len(union)) & (np.append(union, 0)[places] == tokens)
+    return _Cells(sizes, np.repeat(np.arange(len(sets)), sizes)[present], places[present])
 
 
 def _linked(
@@ -127,16 +154,16 @@ def _linked(
 ) -> np.ndarray:
     """Which query is similar to which member. The group is opened only if its union allows one."""
     linked = np.zeros((len(queries), len(members)), bool)
-    query_sizes, asking, asked = _cells(queries, union)
-    qualifies = 100 * np.bincount(asking, minlength=len(queries)) >= percent * query_sizes
+    bound = _cells(queries, union)
+    qualifies = 100 * np.bincount(bound.rows, minlength=len(queries)) >= percent * bound.sizes
     if not qualifies.any():
         return linked
-    member_sizes, holding, held = _cells(members, union)
-    exact = np.float32 if len(union) < 2**24 else np.float64
-    left, right = (np.zeros((len(side), len(union)), exact) for side in (queries, members))
-    left[asking, asked] = right[holding, held] = 1
-    common = (left[qualifies] @ right.T).astype(np.int64)
-    either = query_sizes[qualifies, None] + member_sizes - common
+    asked = union[np.flatnonzero(np.bincount(bound.columns[qualifies[bound.rows]]))]
+    left, right = _cells(queries.filter(qualifies), asked), _cells(members, asked)
+    common = np.zeros((len(left.sizes), len(members)), np.int64)
+    for limits in pairwise([*range(0, len(asked), _TOKENS_AT_ONCE), len(asked)]):
+        common += (left.matrix(*limits) @ right.matrix(*limits).T).astype(np.int64)
+    either = left.sizes[:, None] + right.sizes - common
     linked[qualifies] = 100 * common >= percent * either
     return linked
 
@@ -145,6 +172,8 @@ def _summarised(
     queries: pa.StructArray, members: pa.StructArray, linked: np.ndarray, inward: bool
 ) -> pa.RecordBatch:
     """Count each set's links in a tile, and name the first query that it is connected with."""
+    if inward:
+        linked = linked | np.eye(len(members), dtype=bool)
     query_roots, settled = np.arange(len(queries)), None
     while not np.array_equal(query_roots, settled):
         settled = query_roots
