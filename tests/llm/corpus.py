@@ -15,7 +15,7 @@ from tillbook.llm.documents import WORD
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = (
     "doc id version start stop rows count spans tokens host line words group draw picks "
-    "_own_ _own_doc _salt _lots _lot _range a.b"
+    "row copy tie key label _own_ _own_doc _salt _lots _lot _range a.b"
 ).split()
 
 

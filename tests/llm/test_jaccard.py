@@ -74,6 +74,13 @@ def test_one_row_of_each_component_stays_although_not_all_groups_are_compared(sp
     assert_rows(results(kept, "doc_id"), [*expected, (-1,), (-1,), (-2,), (None,)])
 
 
+@pytest.mark.usefixtures("large_data_routes")
+def test_one_of_very_many_equal_rows_stays_unless_they_have_no_words(spark):
+    rows = [(None, None)] * 60 + [(2, prose(0, 40))] * 300 + [(3, f"{prose(0, 40)} more")]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert_rows(results(kept, "doc_id"), [(2,), *[(None,)] * 60])
+
+
 @pytest.mark.parametrize("block_edges", [3, 1_000])
 def test_a_long_chain_is_one_component(spark, block_edges):
     nodes = random.Random(0).sample(range(40), 40)

@@ -11,9 +11,13 @@ A table of documents has an integer ``doc_id`` and a ``text``, and any other col
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import counted_join
+from tillbook.operators.ordering import number_rows
+from tillbook.operators.skew import max_group_rows, scatter
+
 # The characters that separate words, and a word as a regular expression.
 BLANKS = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -23,6 +27,8 @@ KEY_TYPE = "struct<id:long,version:long>"
 DIGEST = ["digest_high", "digest_low"]
 
 _LAST_ID = 2**63 - 1
+# Far more than there are ranges to sort in, so that equal rows can be cut anywhere.
+_TIE_BREAKERS = 2**30
 
 Fact = Callable[[str], Column]
 
@@ -78,3 +84,28 @@ def attach(
     keyed = docs.withColumn(prefix + "doc", document_key() if key is None else key)
     derived = derive(lambda name: F.col(prefix + name))
     return keyed.join(hidden, prefix + "doc", "left").withColumns(derived).drop(*hidden.columns)
+
+
+def attach_by_row(
+    docs: DataFrame,
+    facts: DataFrame,
+    derive: Callable[[Fact], Mapping[str, Column]],
+    key: Column | None = None,
+) -> DataFrame:
+    """Like ``attach``, with one more fact: ``copy`` numbers the rows of each document from 1.
+
+    ``facts`` is a stored table that counts those ``rows``. If a document has too many for the one
+    task of a window, the rows are numbered in sorted ranges instead.
+    """
+    keyed = docs.select(document_key() if key is None else key, F.struct("*").alias("row"))
+    if facts.where(F.col("rows") > max_group_rows(docs.sparkSession)).isEmpty():
+        copy = F.row_number().over(Window.partitionBy("doc").orderBy(F.lit(0)))
+        joined = keyed.join(facts, "doc", "left").withColumn("copy", copy)
+    else:
+        untied = scatter(keyed, F.lit(True), _TIE_BREAKERS, "tie")
+        numbered = number_rows(untied, ["tie"], ["doc"], "copy", unique=True)
+        joined = counted_join(numbered, facts, ["doc"], "left")
+    prefix = spare_name(docs)
+    hidden = {name: prefix + name for name in (*facts.columns, "copy")}
+    widened = joined.withColumnsRenamed(hidden).select("row.*", *hidden.values())
+    return widened.withColumns(derive(lambda name: F.col(hidden[name]))).drop(*hidden.values())

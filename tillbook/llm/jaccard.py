@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import token_groups
@@ -12,6 +12,7 @@ from tillbook.llm.documents import (
     DIGEST,
     Fact,
     attach,
+    attach_by_row,
     digest,
     document_key,
     spare_name,
@@ -68,24 +69,25 @@ def drop_near_duplicates(
     stays = spare_name(docs)
 
     def chosen(fact: Fact) -> dict[str, Column]:
-        copy = F.row_number().over(Window.partitionBy(fact("doc")).orderBy(F.lit(0)))
-        return {stays: (fact("size") == 0) | ((fact("component") == fact("doc")) & (copy == 1))}
+        leads = (fact("component") == fact("doc")) & (fact("copy") == 1)
+        return {stays: (fact("size") == 0) | leads}
 
     classes = _classes(docs, width, percent, group_size, count_links=False).drop("n_links")
-    return attach(docs, classes, chosen).where(stays).drop(stays)
+    return attach_by_row(docs, classes, chosen).where(stays).drop(stays)
 
 
 def _classes(
     docs: DataFrame, width: int, percent: int, group_size: int, count_links: bool
 ) -> DataFrame:
-    """Each ``doc`` with its ``size``, its ``component`` and the ``n_links`` that were counted."""
+    """Each ``doc`` with its ``rows``, ``size``, ``component`` and the ``n_links`` counted."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent above 0 and at most 100")
     texts = docs.select(document_key(), text_or_empty().alias("text"))
     tokens = shingle_set(F.col("text"), width).alias("tokens")
     with working_tables(docs.sparkSession, "jaccard") as store:
         screened = store(_screened(texts, width, percent))
-        others = texts.join(screened.where(~F.col("alone")), "doc").select("doc", "label", tokens)
+        others = counted_join(texts, screened.where(~F.col("alone")), ["doc"])
+        others = others.select("doc", "rows", "label", tokens)
         others = store(others.select("*", F.size("tokens").alias("size"), *digest("tokens")))
         sets = store(
             others.groupBy(DIGEST).agg(
@@ -103,20 +105,21 @@ def _classes(
             .join(links.groupBy("node").agg(F.sum("n_links").alias("partners")), "node", "left")
             .select(
                 *DIGEST,
-                F.col("copies").alias("rows"),
+                "copies",
                 F.coalesce("component", "node").alias("component"),
                 (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
             )
         )
-        members = counted_join(others.drop("label", "tokens").distinct(), classes, DIGEST)
-        alone = screened.where("alone").select(
-            "doc", "size", F.col("doc").alias("component"), F.lit(0).cast("long").alias("n_links")
-        )
+        copies = classes.withColumnRenamed("copies", "rows")
+        searched = others.drop("label", "tokens").distinct()
+        members = counted_join(searched, classes, DIGEST, sizes=copies)
+        unlinked = F.col("doc").alias("component"), F.lit(0).cast("long").alias("n_links")
+        alone = screened.where("alone").select("doc", "rows", "size", *unlinked)
         return keep(alone.unionByName(members.select(alone.columns)), "similar-documents")
 
 
 def _screened(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each ``doc`` with its ``size``, whether it is ``alone``, and the ``label`` to group it by.
+    """Each ``doc``, its ``rows`` and ``size``, if it is ``alone``, and a ``label`` to group it by.
 
     A document is alone if it has no shingles, or too many that nobody else has. It would be a
     group that no query opens, so it is kept out of the matrix. Proving it takes only a fixed range
@@ -145,6 +148,7 @@ def _screened(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return (
         tallies.groupBy("id", "version")
         .agg(
+            F.count_if(F.col("private") >= 0).alias("rows"),
             size.alias("size"),
             ((size == 0) | (100 * private > (100 - percent) * size.cast("long"))).alias("alone"),
             F.xxhash64(seems_alone, *least_hashes).alias("label"),
@@ -152,6 +156,7 @@ def _screened(texts: DataFrame, width: int, percent: int) -> DataFrame:
         )
         .select(
             F.struct("id", "version").alias("doc"),
+            "rows",
             "size",
             "alone",
             F.when(F.col("shares"), F.col("label")).alias("label"),

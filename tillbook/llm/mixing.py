@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.stats import total
 from tillbook.llm.documents import (
     Fact,
-    attach,
+    attach_by_row,
     count_words,
     document_key,
     spare_name,
@@ -64,16 +64,16 @@ def mix_sources(
         picks = lookup(drawn, quotas, cell).groupBy(
             "doc", "size", "source_size", "target", "epochs"
         )
-        choices = keep(picks.agg(F.count_if(F.col("draw") <= F.col("quota")).alias("picks")), "mix")
+        picked = F.count_if(F.col("draw") <= F.col("quota")).alias("picks")
+        choices = keep(picks.agg(picked, F.count("*").alias("rows")), "mix")
 
     def decided(fact: Fact) -> dict[str, Column]:
-        copy = F.row_number().over(Window.partitionBy(fact("doc")).orderBy(F.lit(0)))
-        repeats = fact("epochs") + (copy <= fact("picks")).cast("int")
         return {
-            **{name: fact(name) for name in ("size", "source_size", "target")}, "repeats": repeats
+            **{name: fact(name) for name in ("size", "source_size", "target")},
+            "repeats": fact("epochs") + (fact("copy") <= fact("picks")).cast("int"),
         }
 
-    return attach(docs, choices, decided, key)
+    return attach_by_row(docs, choices, decided, key)
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:
