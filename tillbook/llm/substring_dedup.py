@@ -33,11 +33,12 @@ from tillbook.llm import bwt
 from tillbook.llm.arrays import indices, let, merge_runs, merge_spans
 from tillbook.llm.batches import binary_array, flat_bytes, offsets_of, run_starts, slices
 from tillbook.llm.documents import KEY_TYPE, Fact, attach, document_key, text_or_empty
+from tillbook.llm.sieve import repeated_records
 from tillbook.llm.steps import Store, keep, working_tables
 from tillbook.operators.joins import counted_join
 
 _PIECE = ["doc", "start"]
-_ANCHORS = f"doc {KEY_TYPE}, start long, anchor long, first int, stop int, hits int"
+_RUNS = "id long, version long, start int, first int, stop int"
 _PASSAGE = f"struct<doc:{KEY_TYPE},start:long,length:int,split:boolean>"
 _SHARDS = f"merge long, symbols binary, passages array<{_PASSAGE}>"
 _FINDINGS = f"doc {KEY_TYPE}, start long, stop long, data binary"
@@ -47,6 +48,8 @@ _ANCHOR_SHARE = 0.4
 # Slices of these sizes keep the arrays of a step in the processor's cache.
 _HASHED_AT_ONCE = 1 << 16
 _SORTED_AT_ONCE = 1 << 18
+# Odd random numbers: one for each value of a byte, and a multiplier for each level of a hash.
+_CODES = np.random.PCG64(0).random_raw(256 + 64).view(np.int64) | 1
 
 
 def dedup_substrings(
@@ -103,16 +106,18 @@ def _pieces(docs: DataFrame, min_bytes: int, windows: int) -> DataFrame:
 def _cuts(pieces: DataFrame, min_bytes: int, anchor_bytes: int, store: Store) -> DataFrame:
     """The stretches of each piece that may repeat: ``first`` byte, ``length`` and ``home``."""
 
-    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["data"], _HASHED_AT_ONCE):
-                yield _anchors(batch[part], min_bytes, anchor_bytes)
+    def anchored(some: pa.RecordBatch) -> pa.RecordBatch:
+        parts = slices(some["data"], _HASHED_AT_ONCE)
+        return pa.concat_batches([_anchors(some[part], min_bytes, anchor_bytes) for part in parts])
 
-    anchors = pieces.mapInArrow(anchored, _ANCHORS)
-    counted = anchors.groupBy("anchor").agg(
-        F.sum("hits").alias("rows"), F.min(F.xxhash64(*_PIECE)).alias("home")
+    anchors = store(repeated_records(pieces, "data", anchored, _RUNS)).select(
+        F.struct("id", "version").alias("doc"), F.col("start").cast("long"), "first", "stop", "key"
+    )
+    homes = store(
+        anchors.groupBy("key").agg(
+            F.count("*").alias("rows"), F.min(F.xxhash64(*_PIECE)).alias("home")
+        )
     )
-    homes = store(counted.where(F.col("rows") > 1))
     stretches = merge_runs(
         F.collect_set(F.struct("first", "stop", "home")),
         lambda run, following: (following.first == run.stop) & (following.home == run.home),
@@ -122,16 +127,14 @@ def _cuts(pieces: DataFrame, min_bytes: int, anchor_bytes: int, store: Store) ->
             run.home.alias("home"),
         ),
     )
-    per_piece = counted_join(anchors, homes, ["anchor"]).groupBy(_PIECE)
+    per_piece = counted_join(anchors, homes, ["key"]).groupBy(_PIECE)
     return per_piece.agg(F.inline(stretches))
 
 
 def _anchors(pieces: pa.RecordBatch, min_bytes: int, anchor_bytes: int) -> pa.RecordBatch:
-    """The runs of windows with one anchor, and at how many places (``hits``) a run finds it."""
+    """The runs of windows with one anchor, their ``key``; ``marked`` if a run has it twice."""
     data, offsets = flat_bytes(pieces["data"])
-    random = np.random.Generator(np.random.PCG64(0))
-    codes = random.integers(-(2**63), 2**63, 256 + 64) | 1
-    hashes = _sliding(codes[data], anchor_bytes, lambda a, b, level: a * codes[256 + level] + b)
+    hashes = _sliding(_CODES[data], anchor_bytes, lambda a, b, level: a * _CODES[256 + level] + b)
     least = _sliding(hashes, min_bytes - anchor_bytes + 1, lambda a, b, _: np.minimum(a, b))
     last_windows = offsets[1:] - min_bytes
     changes = np.zeros(len(least) + 1, bool)
@@ -140,17 +143,18 @@ def _anchors(pieces: pa.RecordBatch, min_bytes: int, anchor_bytes: int) -> pa.Re
     limits = np.flatnonzero(changes)
     # If an anchor leaves the window and is still the least hash, it occurs once more.
     again = np.flatnonzero((hashes[: len(least)] == least) & ~changes[1:])
-    hits = 1 + np.diff(np.searchsorted(again, limits))
+    twice = np.diff(np.searchsorted(again, limits)) > 0
     owners = np.searchsorted(offsets, limits[:-1], "right") - 1
     inside = limits[:-1] <= last_windows[owners]
     firsts, stops, owners = limits[:-1][inside], limits[1:][inside], owners[inside]
     return pa.record_batch(
         {
-            **{name: pieces[name].take(owners) for name in _PIECE},
-            "anchor": least[firsts],
-            "first": (firsts - offsets[owners]).astype(np.int32),
-            "stop": (stops - offsets[owners]).astype(np.int32),
-            "hits": hits[inside].astype(np.int32),
+            "key": least[firsts],
+            "marked": twice[inside],
+            **{name: pieces["doc"].field(name).take(owners) for name in ("id", "version")},
+            "start": pieces["start"].take(owners),
+            "first": firsts - offsets[owners],
+            "stop": stops - offsets[owners],
         }
     )
 
