@@ -25,6 +25,11 @@ PLANNED_DAYS = """
     WHERE store_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL
 """
 
+OPEN_DAYS = """
+    SELECT store_id, count(DISTINCT date), greatest(avg(sales), 0) FROM store_days
+    WHERE open = 1 AND sales + day(date) IS NOT NULL GROUP BY ALL
+"""
+
 HELD_OUT_SALES = """
     WITH daily AS (
         SELECT store_id, date, avg(sales) AS sales, max(date) OVER () - date >= 42 AS earlier
@@ -167,17 +172,16 @@ def test_held_out_days_do_not_reach_their_own_predictions(spark, tmp_path):
 def test_selected_models_give_nested_intervals_for_every_planned_day(spark, any_dir):
     found = {row[:2]: row for row in jobs.forecast_model_selection(spark, any_dir).collect()}
     _, planned = run_sql(any_dir, PLANNED_DAYS)
-    _, traded = run_sql(
-        any_dir,
-        "SELECT DISTINCT store_id FROM store_days WHERE open = 1 AND sales + day(date) IS NOT NULL",
-    )
+    traded = {store: figures for store, *figures in run_sql(any_dir, OPEN_DAYS)[1]}
     assert len(found) == len(planned)
     for store, day, closed in planned:
         row = found[store, day]
         figures = [row.low_95, row.low_80, row.forecast, row.high_80, row.high_95]
-        assert (row.model is not None) == ((store,) in traded)
+        assert (row.model is not None) == (store in traded)
         if closed or row.model is None:
             assert figures == [0 if closed else None] * 5
+        elif traded[store][0] == 1:
+            assert figures == [None, None, pytest.approx(traded[store][1]), None, None]
         else:
             assert figures == sorted(figures) and figures[0] >= 0 and figures[-1] < np.inf
 
