@@ -4,11 +4,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, results
-from tests.support import assert_rows
-from tillbook.llm.documents import attach_by_row, document_key
+from tests.support import assert_rows, final_plan
+from tillbook.llm.documents import attach, attach_by_row, document_key
 from tillbook.llm.steps import keep
 
 
+def test_facts_reach_their_texts_without_a_broadcast_or_a_sort(spark):
+    docs = documents(spark, [(1, "known"), (1, "known"), (2, "unknown"), (None, None)])
+    known = docs.where("doc_id = 1").select(document_key(), F.lit(7).alias("score")).distinct()
+    scored = attach(docs, keep(known, "scores"), lambda fact: {"score": fact("score")})
+    assert_rows(results(scored, "doc_id", "score"), [(1, 7), (1, 7), (2, None), (None, None)])
+    plan = final_plan(scored)
+    assert "ShuffledHashJoin" in plan
+    assert "Broadcast" not in plan and "Sort" not in plan
+
+
 @pytest.mark.usefixtures("large_data_routes")
 def test_very_many_equal_rows_are_numbered_by_several_tasks(spark):
     docs = documents(spark, [(None, None)] * 2_000 + [(1, "twice")] * 2 + [(1, "once")])

@@ -78,9 +78,12 @@ def attach(
 
     ``facts`` has at most one row per ``doc``. ``derive`` gets a function that gives a fact by its
     name, or null for a document without facts. No column of ``docs`` can be mistaken for a fact.
+
+    Facts grow with the corpus, so they are never broadcast. They are far smaller than the texts,
+    so each task holds those of its partition and the texts stream past, neither sorted nor spilled.
     """
     prefix = spare_name(docs)
-    hidden = facts.toDF(*(prefix + name for name in facts.columns))
+    hidden = facts.toDF(*(prefix + name for name in facts.columns)).hint("shuffle_hash")
     keyed = docs.withColumn(prefix + "doc", document_key() if key is None else key)
     derived = derive(lambda name: F.col(prefix + name))
     return keyed.join(hidden, prefix + "doc", "left").withColumns(derived).drop(*hidden.columns)
