@@ -19,6 +19,16 @@ def test_facts_reach_their_texts_without_a_broadcast_or_a_sort(spark):
     assert "Broadcast" not in plan and "Sort" not in plan
 
 
+@pytest.mark.parametrize("copies", [1, 3])
+def test_rows_are_sorted_for_numbering_only_if_some_are_repeated(spark, copies):
+    docs = documents(spark, [(1, "same")] * copies + [(1, "other"), (None, None)])
+    facts = keep(docs.groupBy(document_key()).agg(F.count("*").alias("rows")), "rows")
+    numbered = attach_by_row(docs, facts, lambda fact: {"number": fact("copy")})
+    expected = [("same", n + 1) for n in range(copies)] + [("other", 1), (None, 1)]
+    assert_rows(results(numbered, "text", "number"), expected)
+    assert ("Sort" in final_plan(numbered)) == (copies > 1)
+
+
 @pytest.mark.usefixtures("large_data_routes")
 def test_very_many_equal_rows_are_numbered_by_several_tasks(spark):
     docs = documents(spark, [(None, None)] * 2_000 + [(1, "twice")] * 2 + [(1, "once")])

@@ -97,11 +97,15 @@ def attach_by_row(
 ) -> DataFrame:
     """Like ``attach``, with one more fact: ``copy`` numbers the rows of each document from 1.
 
-    ``facts`` is a stored table that counts those ``rows``. If a document has too many for the one
-    task of a window, the rows are numbered in sorted ranges instead.
+    ``facts`` is a stored table that counts those ``rows`` for every document. If no row is
+    repeated, nothing has to be sorted. If a document has too many for the one task of a window,
+    the rows are numbered in sorted ranges instead.
     """
+    most_rows = facts.agg(F.max("rows")).first()[0] or 1
+    if most_rows == 1:
+        return attach(docs, facts.withColumn("copy", F.lit(1)), derive, key)
     keyed = docs.select(document_key() if key is None else key, F.struct("*").alias("row"))
-    if facts.where(F.col("rows") > max_group_rows(docs.sparkSession)).isEmpty():
+    if most_rows <= max_group_rows(docs.sparkSession):
         copy = F.row_number().over(Window.partitionBy("doc").orderBy(F.lit(0)))
         joined = keyed.join(facts, "doc", "left").withColumn("copy", copy)
     else:

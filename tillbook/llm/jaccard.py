@@ -86,7 +86,8 @@ def _classes(
     tokens = shingle_set(F.col("text"), width).alias("tokens")
     with working_tables(docs.sparkSession, "jaccard") as store:
         screened = store(_screened(texts, width, percent))
-        others = counted_join(texts, screened.where(~F.col("alone")), ["doc"])
+        unproven = screened.where(~F.col("alone")).hint("shuffle_hash")
+        others = counted_join(texts, unproven, ["doc"], sizes=screened)
         others = others.select("doc", "rows", "label", tokens)
         others = store(others.select("*", F.size("tokens").alias("size"), *digest("tokens")))
         sets = store(
