@@ -5,13 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.day_blocks import block_of, day_bit, day_set, without
+from tillbook.functions.day_blocks import block_of, dates_in, day_bit, day_set, without
 from tillbook.functions.labels import as_rows, record
 from tillbook.functions.missing import differs, present
 from tillbook.functions.stats import total, varies
 from tillbook.operators.joins import enrich, lookup, null_safe_join
 from tillbook.operators.profile import null_counts
 from tillbook.operators.reshape import aggregate_to_rows, by_dataset, side_by_side, stack
+from tillbook.operators.sifting import sift
 from tillbook.sources.scratch import materialize
 
 
@@ -67,19 +68,27 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def repeated_days(df: DataFrame, key: str, date: str) -> DataFrame:
-    """The ``repeated_keys`` of a daily panel, found in bitmaps so that few rows are shuffled.
+    """The ``repeated_keys`` of a daily panel, found so that few rows are shuffled."""
+    suspects, _ = sift_repeated_days(df, key, date)
+    return _versions(suspects, [key, date])
 
-    A day with two rows is in the OR of its block's bits, but not in their XOR. If such days do not
-    account for all of a block's surplus rows, the whole block is compared.
+
+def sift_repeated_days(df: DataFrame, key: str, date: str) -> tuple[DataFrame, DataFrame]:
+    """Split a daily panel into the rows that may share key and date, and those that do not.
+
+    Only bitmaps are shuffled. A day with two rows is in the OR of its block's bits, but not in
+    their XOR. If such days do not account for all of a block's surplus rows, all its days are
+    suspect.
     """
     twice = without(day_set(date), F.bit_xor(day_bit(date)))
     surplus = F.count("*") - F.bit_count(day_set(date))
-    suspect = F.when(surplus == F.bit_count(twice), twice).otherwise(-1)
-    rows = df.withColumn("_block", block_of(date))
-    blocks = rows.groupBy(key, "_block").agg(suspect.alias("_days")).where(F.col("_days") != 0)
-    marked = lookup(rows, materialize(blocks, "suspect-days"), [key, "_block"], "inner")
-    suspects = marked.where(differs(F.col("_days").bitwiseAND(day_bit(date)), 0))
-    return _versions(suspects.drop("_block", "_days"), [key, date])
+    suspect = F.when(surplus == F.bit_count(twice), twice).otherwise(day_set(date))
+    block, days = F.col("_block"), F.col("_days")
+    blocks = df.groupBy(key, block_of(date).alias("_block")).agg(suspect.alias("_days"))
+    stored = materialize(blocks.where((days != 0) | block.isNull()), "suspect-days")
+    # Rows without a date have no bit, and their block stands for the null date.
+    dates = F.explode_outer(F.when(block.isNotNull(), dates_in(block, days)))
+    return sift(df, stored.select(key, dates.alias(date)), [key, date])
 
 
 def _versions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
