@@ -20,6 +20,10 @@ Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 _SALT = "_salt"
 _LOTS = "_lots"
+# Spark's threshold does not weigh the shuffle that a broadcast saves. A table of up to this many
+# times its size is still the cheaper side to move if there are that many rows to each entry.
+_BROADCAST_LEEWAY = 8
+_ROWS_PER_ENTRY = 100
 
 
 def null_safe_join(
@@ -43,7 +47,8 @@ def lookup(
 
     ``table`` is measured at once, so store it first if it is costly to compute, or pass as
     ``small`` what ``fits_broadcast`` said of it earlier. Within Spark's broadcast threshold it is
-    broadcast, and ``rows`` is not shuffled. Beyond it, a sample finds the hot keys. Their rows are
+    broadcast, and ``rows`` is not shuffled. So is a table of up to eight times that size, if there
+    are a hundred rows to each of its entries. Otherwise a sample finds the hot keys. Their rows are
     dealt into as many lots as their size calls for, and only their part of ``table`` is copied to
     each. A stream cannot be sampled, so it needs ``keys_like``: a static table in which the same
     keys are hot.
@@ -52,10 +57,13 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    if fits_broadcast(table) if small is None else small:
+    like = rows if keys_like is None else keys_like
+    if small is None:
+        small = fits_broadcast(table, None if rows.isStreaming else like)
+    if small:
         return null_safe_join(rows, F.broadcast(table), on, how)
     keys = _typed_like(rows, on)
-    sizes = sampled_sizes(rows if keys_like is None else keys_like, keys)
+    sizes = sampled_sizes(like, keys)
     # Each row meets all entries of its key, so a key that is hot in ``table`` is split as well.
     limit = max_group_rows(rows.sparkSession)
     entries = sampled_sizes(table, keys).where(F.col("rows") > limit)
@@ -82,11 +90,19 @@ def counted_join(
     return rows.join(table, on, how).drop(_SALT)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the table as text. Spark's own estimate sees neither compression nor ``explode``."""
+def fits_broadcast(table: DataFrame, rows: DataFrame | None = None) -> bool:
+    """Measure the table as text. Spark's own estimate sees neither compression nor ``explode``.
+
+    ``rows`` are those that would be shuffled otherwise. They are counted only if that decides it.
+    """
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    size = total(F.octet_length(F.struct("*").cast("string")))
-    return threshold >= 0 and table.agg(size).first()[0] <= threshold
+    if threshold < 0:
+        return False
+    as_text = total(F.octet_length(F.struct("*").cast("string")))
+    size, entries = table.agg(as_text, F.count("*")).first()
+    if rows is not None and threshold < size <= _BROADCAST_LEEWAY * threshold:
+        return rows.count() >= _ROWS_PER_ENTRY * entries
+    return size <= threshold
 
 
 def _typed_like(rows: DataFrame, on: Sequence[str]) -> list[Column]:

@@ -19,6 +19,8 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 _SAMPLED_AT_LIMIT = 200
 _MAX_LISTED = 100_000
 _MAX_SPELLED_OUT = 1_000
+# A task is given as many rows as this many groups at the limit have.
+_GROUPS_PER_TASK = 10
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -31,6 +33,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle by ``keys`` into enough tasks for work on ``n_rows`` rows to stay small in each.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that sorting narrow
+    or multiplied rows takes, and it never makes more of them than the session's setting.
+    """
+    spark = rows.sparkSession
+    needed = 1 + n_rows // (_GROUPS_PER_TASK * max_group_rows(spark))
+    at_once = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return rows.repartition(max(needed, at_once), *keys)
+
+
 def fingerprint(keys: Sequence[Column | str]) -> Column:
     """A 64-bit stand-in for a key of any length."""
     return F.xxhash64(*keys)

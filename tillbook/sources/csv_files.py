@@ -65,12 +65,14 @@ def _files_by_header(spark: SparkSession, path: str | list[str]) -> list[str | l
     lines = spark.read.text(path)
     if len(lines.inputFiles()) < 2:
         return [path]
+    leading = lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+    place = F.monotonically_increasing_id().alias("place")
+    numbered = leading.select("_metadata.file_path", "value", place)
+    # To aggregate text, Spark would sort all lines. Their numbers need only one entry per file.
+    firsts = numbered.groupBy("file_path").agg(F.min("place").alias("place")).select("place")
     groups = (
-        lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("header"))
-        .groupBy("header")
+        numbered.join(F.broadcast(firsts), "place", "left_semi")
+        .groupBy("value")
         .agg(F.sort_array(F.collect_list("file_path")).alias("files"))
     )
     return sorted([*map(literal_path, group.files)] for group in groups.collect()) or [path]
