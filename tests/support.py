@@ -156,7 +156,10 @@ def final_plan(df: DataFrame) -> str:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """Count the rows that the jobs of a block have ``read`` from files and ``shuffled``."""
+    """Count the rows that the jobs of a block have ``read`` from files and ``shuffled``.
+
+    ``memory`` adds up the bytes that their tasks took to sort, join and aggregate.
+    """
     context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setJobGroup(group, "counted")
     try:
@@ -169,3 +172,4 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
         if context.statusTracker().getStageInfo(number):
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
             moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+            moved.update(memory=stage.peakExecutionMemory())

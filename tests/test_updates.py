@@ -9,7 +9,10 @@ from tests import tiny
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    frame,
+    rows_moved,
     run_sql,
+    settings,
     stop_at_move,
     tuples,
     write_tables,
@@ -17,6 +20,8 @@ from tests.support import (
 from tillbook.plans.catalog import stated_sql
 from tillbook.plans.exports.jobs import refresh_history_export, upsert_day_reports
 from tillbook.preparation import updates
+from tillbook.schemas import HISTORY_SCHEMA, REPORTS_SCHEMA
+from tillbook.sources import folders
 from tillbook.sources.tables import read_history, read_reports
 
 
@@ -88,3 +93,38 @@ def test_an_older_report_in_a_later_run_does_not_overwrite_a_newer_one(spark, tm
         assert_rows(
             months.select("month", "sales_after"), [("2024-01", 1785), ("2024-03", exported)]
         )
+
+
+def test_many_reports_do_not_send_the_touched_months_through_a_shuffle(spark, stores, tmp_path):
+    days = [(f"s{n}", tiny.jan(day)) for n in range(1_000) for day in range(1, 31)]
+    history = frame(spark, [(*day, 1, 1, 1, 0, "0", 0) for day in days], HISTORY_SCHEMA)
+    received = datetime(2024, 2, 1)
+    rows = [(n, received, *day, 2, 1, 1, 0, "0", 0) for n, day in enumerate(days[::60])]
+    reports, folder = frame(spark, rows, REPORTS_SCHEMA), str(tmp_path)
+    updates.start_monthly_export(history, stores, folder)
+    updates.store_history(history, folder)
+    tight = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
+    with settings(spark, tight), rows_moved(spark) as moved:
+        months = updates.refresh_monthly_export(reports, stores, folder)
+        merged = updates.upsert_reports(reports, folder)
+    assert_rows(months, [("2024-01", 30_000, 30_000, 30_500, True)])
+    actions = merged.groupBy("action").agg(F.sum("sales"))
+    assert_rows(actions, [(updates.KEPT, 29_500), (updates.UPDATED, 1_000)])
+    assert moved["shuffled"] < len(days) / 2
+
+
+def test_rows_are_written_to_their_months_without_a_sort(spark, tmp_path):
+    rows = spark.range(1_000).withColumn("month", F.col("id") % 26)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    with rows_moved(spark) as moved:
+        folders.create_table(rows, str(tmp_path), "table", "month")
+        folders.publish_partitions(rows, str(tmp_path / "table"), "month")
+    assert moved["memory"] == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "table")), tuples(rows))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
+def test_a_task_may_write_more_months_than_it_keeps_open(spark, tmp_path):
+    rows = spark.range(1_000, numPartitions=1).withColumn("month", F.col("id") % 70)
+    folders.create_table(rows, str(tmp_path), "table", "month")
+    assert_rows(spark.read.parquet(str(tmp_path / "table")), tuples(rows))

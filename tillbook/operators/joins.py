@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.stats import total
+from tillbook.operators.reshape import stack
+from tillbook.operators.sifting import sift
 from tillbook.operators.skew import (
     Split,
     fingerprint,
@@ -72,6 +74,15 @@ def lookup(
     return null_safe_join(rows, table.hint("merge"), on, how).drop(_SALT)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A ``lookup`` for stored ``rows`` of which few match; hardly any others are shuffled."""
+    if fits_broadcast(table):
+        return lookup(rows, table, on, how, small=True)
+    candidates, unmatched = sift(rows, table, _typed_like(rows, on))
+    joined = lookup(candidates, table, on, how, small=False)
+    return stack([joined, unmatched]) if how in ("left", "left_anti") else joined
+
+
 def counted_join(
     rows: DataFrame,
     table: DataFrame,

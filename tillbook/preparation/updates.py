@@ -11,7 +11,7 @@ from tillbook.analysis.store_days import dated
 from tillbook.functions.dates import month_label
 from tillbook.functions.missing import all_known
 from tillbook.functions.stats import total
-from tillbook.operators.joins import enrich, lookup
+from tillbook.operators.joins import enrich, sparse_lookup
 from tillbook.operators.reshape import stack
 from tillbook.preparation.deliveries import QUARANTINE
 from tillbook.schemas import HISTORY_SCHEMA, MERGED_SCHEMA, REPORTS_SCHEMA, STORE_DAY
@@ -70,12 +70,12 @@ def upsert_reports(reports: DataFrame, folder: str) -> DataFrame:
     keys = winners.select(*STORE_DAY)
     action = F.when(F.bool_or(F.col("action") != INSERTED), UPDATED).otherwise(INSERTED)
     settled = (
-        stack([lookup(stored, keys, STORE_DAY, "left_semi"), winners])
+        stack([sparse_lookup(stored, keys, STORE_DAY, "left_semi"), winners])
         .groupBy(*STORE_DAY, "month")
         .agg(latest_version().alias("latest"), action.alias("action"))
         .select(*STORE_DAY, "month", "latest.*", "action")
     )
-    merged = lookup(stored, keys, STORE_DAY, "left_anti").unionByName(settled)
+    merged = sparse_lookup(stored, keys, STORE_DAY, "left_anti").unionByName(settled)
     folders.publish_partitions(merged, table, "month")
     whole = folders.read_published(spark, table, _STORED_HISTORY)
     return whole.select(*HISTORY_SCHEMA.names, "action", "report_id")
@@ -112,7 +112,7 @@ def refresh_monthly_export(reports: DataFrame, attributes: DataFrame, folder: st
     stored = folders.read_touched_partitions(winners, table, _EXPORTED_ROWS, "month")
     before = materialize(months("rows_before").drop("sales"), "months")
 
-    untouched = lookup(stored, winners.select(*STORE_DAY), STORE_DAY, "left_anti")
+    untouched = sparse_lookup(stored, winners.select(*STORE_DAY), STORE_DAY, "left_anti")
     refreshed = untouched.unionByName(enrich(winners, attributes, "store_id"))
     folders.publish_partitions(refreshed, table, "month")
 

@@ -24,6 +24,11 @@ from tillbook.sources.paths import entries, exists, locate, move
 REPLACED = "_replaced"
 _STAGING, _READY, _CREATED = "_staging", "_ready", "_CREATED"
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Each open file buffers one row group, so the two numbers bound the memory of a writing task.
+_OPEN_FILES = 64
+_ROW_GROUP_BYTES = 8 << 20
+
 
 def finish_publishing(spark: SparkSession, folder: str) -> None:
     """Move everything that was committed for ``folder`` into place. Safe to repeat."""
@@ -75,13 +80,28 @@ def publish_tables(
     }
 
 
+def _write_partitioned(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write with a file open per partition; by default, each task would sort all its rows first.
+
+    A task that meets more partitions than it may keep open sorts the rest of its rows.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(_OPEN_FILES_SETTING)
+    conf.set(_OPEN_FILES_SETTING, str(int(before) or _OPEN_FILES))
+    try:
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy(*partition_by).parquet(path)
+    finally:
+        conf.set(_OPEN_FILES_SETTING, before)
+
+
 def publish_partitions(rows: DataFrame, folder: str, column: str) -> None:
     """Replace the partitions of a Parquet table that occur in ``rows``, leaving all others alone.
 
     Nothing is shuffled: each task writes a file for every partition that its rows fall into.
     """
     with publishing(rows.sparkSession, folder) as staging:
-        rows.write.partitionBy(column).parquet(staging)
+        _write_partitioned(rows, staging, column)
 
 
 def create_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> None:
@@ -93,7 +113,7 @@ def create_table(rows: DataFrame, folder: str, name: str, *partition_by: str) ->
     finish_publishing(spark, folder)
     if not exists(spark, f"{folder}/{name}/{_CREATED}"):
         with publishing(spark, folder) as staging:
-            rows.write.partitionBy(*partition_by).parquet(f"{staging}/{name}")
+            _write_partitioned(rows, f"{staging}/{name}", *partition_by)
             file_system, marker = locate(spark, f"{staging}/{name}/{_CREATED}")
             file_system.createNewFile(marker)
 
