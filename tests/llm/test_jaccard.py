@@ -5,8 +5,8 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpus import documents, prose, results, sample_rows, words
-from tests.support import assert_rows, frame, sample_dir
-from tillbook.llm import jobs
+from tests.support import assert_rows, frame, sample_dir, tuples
+from tillbook.llm import jaccard, jobs
 from tillbook.llm.components import connected_components
 from tillbook.llm.jaccard import drop_near_duplicates, jaccard_join
 from tillbook.llm.steps import working_tables
@@ -74,6 +74,35 @@ def test_one_row_of_each_component_stays_although_not_all_groups_are_compared(sp
     assert_rows(results(kept, "doc_id"), [*expected, (-1,), (-1,), (-2,), (None,)])
 
 
+@pytest.fixture
+def paired(monkeypatch):
+    """The rows of ``token`` and ``group`` on each side of the join that pairs groups."""
+    sides, meetings = [], jaccard._meetings
+
+    def recorded(visitors, hosts):
+        sides.extend(tuples(side.select("token", "group")) for side in (visitors, hosts))
+        return meetings(visitors, hosts)
+
+    monkeypatch.setattr(jaccard, "_meetings", recorded)
+    return sides
+
+
+def test_texts_that_share_a_passage_without_being_alike_are_not_paired(spark, paired):
+    passage = [f"shared{n}" for n in range(30)]
+    rows = [(n, " ".join([*passage, *(f"own{n}x{i}" for i in range(5))])) for n in range(60)]
+    kept = drop_near_duplicates(documents(spark, rows), width=1, group_size=4)
+    assert_rows(results(kept, "doc_id"), [(n,) for n in range(60)])
+    assert paired == [[], []]
+
+
+def test_a_group_is_paired_once_under_a_token_however_many_components_it_holds(spark, paired):
+    chance, vocabulary = random.Random(0), [f"word{n}" for n in range(40)]
+    rows = [(n, " ".join(chance.sample(vocabulary, chance.randint(22, 32)))) for n in range(150)]
+    kept = drop_near_duplicates(documents(spark, rows), width=1, group_size=8)
+    assert_rows(results(kept, "doc_id"), {(row[2],) for row in brute_force(rows, width=1)})
+    assert all(side and len(side) == len(set(side)) for side in paired)
+
+
 @pytest.mark.usefixtures("large_data_routes")
 def test_one_of_very_many_equal_rows_stays_unless_they_have_no_words(spark):
     rows = [(None, None)] * 60 + [(2, prose(0, 40))] * 300 + [(3, f"{prose(0, 40)} more")]

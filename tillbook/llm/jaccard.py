@@ -216,19 +216,28 @@ def _connecting_links(
 
     The groups under a token first visit only one among them, which connects most near copies. A
     link that is still missing has an end outside the token's largest component, so only the groups
-    of those strays visit all the others.
+    of those strays visit all the others, each once however many strays it holds. A set takes no
+    part under a token that comes too late in it, or in all the others, to give enough overlap. So
+    texts that share a long passage without being alike are not paired up.
     """
     probes = token_groups.probes(groups, percent, store)
     hubs = store(
-        probes.groupBy("token").agg(F.min("group").alias("host"), F.count("*").alias("rows"))
+        probes.groupBy("token").agg(
+            F.min("group").alias("host"),
+            F.count("*").alias("rows"),
+            F.min("size").alias("least_size"),
+            F.max("room").alias("most_room"),
+        )
     )
-    to_hub = counted_join(probes, hubs, ["token"]).select(F.col("group").alias("visitor"), "host")
+    with_hub = counted_join(probes, hubs, ["token"])
+    to_hub = with_hub.select(F.col("group").alias("visitor"), "host")
     visited = store(to_hub.where(F.col("visitor") != F.col("host")).distinct())
     between = token_groups.links_between(groups, visited, percent, group_size)
     links = store(token_groups.links_within(groups, percent).unionByName(between))
     components = connected_components(links, store)
 
-    placed = probes.join(components, "node", "left")
+    hopeful = with_hub.where("least_size <= room AND size <= most_room")
+    placed = hopeful.join(components, "node", "left")
     component = F.coalesce("component", "node").alias("component")
     rows = store(placed.select("token", "group", component).distinct())
     largest = store(
@@ -237,8 +246,9 @@ def _connecting_links(
         .groupBy("token")
         .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("rows"))
     )
-    strays = counted_join(rows, largest, ["token"]).where("component != largest.component")
-    meetings = _meetings(strays.select("token", "group"), rows.select("token", "group"))
+    has_strays = F.bool_or(F.col("component") != F.col("largest.component")).alias("has_strays")
+    cells = store(counted_join(rows, largest, ["token"]).groupBy("token", "group").agg(has_strays))
+    meetings = _meetings(cells.where("has_strays").drop("has_strays"), cells.drop("has_strays"))
     unvisited = store(meetings.subtract(visited))
     if unvisited.isEmpty():
         return links, components

@@ -56,6 +56,9 @@ def probes(groups: DataFrame, percent: int, store: Store) -> DataFrame:
     The matrix's rows are ordered by how many groups they mark. If two sets have ``percent`` of
     their tokens in common, the rarest of these is among the first ``100 - percent`` of either. A
     row that marks one group finds nothing, and the rows of common phrases are hardly ever reached.
+
+    A probe has its set's ``size``, and as ``room`` the size of the largest set that it can be
+    similar to if this token is the rarest that they share.
     """
     cells = groups.select("group", F.explode("union").alias("token"))
     counted = cells.groupBy("token").agg(F.count("*").alias("rows"))
@@ -67,15 +70,23 @@ def probes(groups: DataFrame, percent: int, store: Store) -> DataFrame:
     )
 
     def rarest(member: Column) -> Column:
-        needed = F.ceil(F.size(member.tokens).cast("long") * percent / 100).cast("int")
-        tokens = let(
+        size = F.size(member.tokens).cast("long")
+        needed = F.ceil(size * percent / 100).cast("int")
+        return let(
             F.array_intersect("shared", member.tokens),
-            lambda own: F.slice(own, 1, F.greatest(F.size(own) - needed + 1, F.lit(0))),
+            lambda own: F.struct(
+                member.node.alias("node"),
+                size.alias("size"),
+                F.size(own).cast("long").alias("n_shared"),
+                F.slice(own, 1, F.greatest(F.size(own) - needed + 1, F.lit(0))).alias("tokens"),
+            ),
         )
-        return F.struct(member.node.alias("node"), tokens.alias("tokens"))
 
     members = groups.join(shared, "group").select("group", F.inline(F.transform("members", rarest)))
-    return store(members.select("group", "node", F.explode("tokens").alias("token")))
+    listed = members.select("*", F.posexplode("tokens").alias("place", "token"))
+    overlap = F.col("n_shared") - F.col("place")
+    room = F.floor(overlap * (100 + percent) / percent) - F.col("size")
+    return store(listed.select("group", "node", "token", "size", room.alias("room")))
 
 
 def links_within(groups: DataFrame, percent: int) -> DataFrame:
