@@ -1,10 +1,11 @@
 """Values that are well-formed but probably wrong: misspelt ids and stuck tills."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.analysis.store_days import open_day_means, store_calendar
-from tillbook.functions.missing import all_known
+from tillbook.analysis.store_days import open_day_means
+from tillbook.functions.missing import all_known, differs
+from tillbook.operators.skew import oversized, spread
 
 _OUTER_BLANKS = r"\A[\t-\r\p{Z}]+|[\t-\r\p{Z}]+\z"
 
@@ -39,17 +40,36 @@ def stuck_runs(history: DataFrame, min_days: int = 7) -> DataFrame:
 
     Closed and missing days in between neither count nor end a run.
     """
-    changed = ~F.col("sales").eqNullSafe(F.lag("sales").over(store_calendar()))
+    large = oversized(history, ["store_id"])
+    # Averaging hardly shrinks an ordinary store, so its rows are shuffled once, as they are.
+    ordinary = spread(history.where(~large), ["store_id"], history.count())
+    runs = _runs(open_day_means(ordinary)).unionByName(_runs(open_day_means(history.where(large))))
+    return runs.where(F.col("n_days") >= min_days)
+
+
+def _runs(days: DataFrame) -> DataFrame:
+    """All runs of equal sales, read off their edges: grouping would hold one entry for each run."""
+    in_order = Window.partitionBy("store_id").orderBy("date")
+    edges = days.withColumns(
+        {
+            "place": F.row_number().over(in_order).cast("long"),
+            "starts": differs(F.col("sales"), F.lag("sales").over(in_order)),
+            "ends": differs(F.col("sales"), F.lead("sales").over(in_order)),
+        }
+    ).where(F.col("starts") | F.col("ends"))
+
+    def at_start(name: str) -> Column:
+        return F.when(F.col("starts"), F.col(name)).otherwise(F.lag(name).over(in_order))
+
     return (
-        open_day_means(history)
-        .withColumn("run", F.count_if(changed).over(store_calendar()))
-        .groupBy("store_id", "run")
-        .agg(
-            F.min("date").alias("start_date"),
-            F.max("date").alias("end_date"),
-            F.count("*").alias("n_days"),
-            F.min("sales").alias("sales"),
+        edges.select(
+            "store_id",
+            at_start("date").alias("start_date"),
+            F.col("date").alias("end_date"),
+            (F.col("place") - at_start("place") + 1).alias("n_days"),
+            "sales",
+            "ends",
         )
-        .where(F.col("n_days") >= min_days)
-        .drop("run")
+        .where("ends")
+        .drop("ends")
     )
