@@ -11,7 +11,7 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.profile import column_range
 from tillbook.operators.quantiles import summarise
 from tillbook.operators.reshape import stack
-from tillbook.operators.skew import oversized
+from tillbook.operators.skew import oversized, spread
 from tillbook.schemas import STORE_DAY
 from tillbook.sources.scratch import materialize
 
@@ -27,25 +27,31 @@ def empirical_intervals(history: DataFrame, horizon: DataFrame, lookback: int =
     alike = ["store_id", "weekday", "promo"]
     weekday = weekday_no("date").alias("weekday")
     planned = dated(horizon).select(*STORE_DAY, "open", "promo", weekday)
-    first, last = (F.lit(day).cast("date") for day in column_range(planned, "date").first())
+    start, end = column_range(planned, "date").first()
+    first, last = (F.lit(day).cast("date") for day in (start, end))
     past = (
         dated(history)
         .where(traded() & all_known("promo"))
         .where(F.col("date").between(F.date_sub(first, lookback), last))
         .select("store_id", weekday, "promo", F.col("date").alias("seen"), "sales")
     )
-    targets = planned.groupBy(alike).agg(F.collect_set("date").alias("dates"))
     day = [*alike, "date"]
 
+    def targets(days: DataFrame) -> DataFrame:
+        return days.groupBy(alike).agg(F.collect_set("date").alias("dates"))
+
     def ranges_of(matched: DataFrame, split: bool) -> DataFrame:
         rows = matched.select(*alike, "seen", "sales", F.explode("dates").alias("date"))
         comparable = rows.where(F.datediff("date", "seen").between(1, lookback))
         return summarise(comparable, day, "sales", RANGE, split=split).select(*day, "count", *RANGE)
 
-    # Ordinary groups are shuffled once, before each row is repeated for the dates it serves.
-    large = oversized(past, alike)
-    ordinary = past.where(~large).repartition(*alike).join(targets, alike)
-    crowded = lookup(past.where(large), targets.where(large), alike, "inner")
+    # Ordinary groups are shuffled once, before each row is repeated for the dates it serves. The
+    # repeats are what a task sorts, so they decide the number of tasks on both sides of the join.
+    served = min((end - start).days, lookback) // 7 + 1 if start else 0
+    large, n_repeats = oversized(past, alike), past.count() * served
+    seen, wanted = (spread(side.where(~large), alike, n_repeats) for side in (past, planned))
+    ordinary = seen.join(targets(wanted).hint("merge"), alike)
+    crowded = lookup(past.where(large), targets(planned.where(large)), alike, "inner")
     ranges = stack([ranges_of(ordinary, split=False), ranges_of(crowded, split=True)])
     return lookup(planned, materialize(ranges, "ranges"), day).select(
         *STORE_DAY,
