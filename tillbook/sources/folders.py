@@ -8,6 +8,7 @@ under ``_replaced``: nothing is ever deleted here. Spark skips all three folders
 A folder has one writer at a time, and lies on a file system that renames folders atomically.
 """
 
+import threading
 import time
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -28,6 +29,8 @@ _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 # Each open file buffers one row group, so the two numbers bound the memory of a writing task.
 _OPEN_FILES = 64
 _ROW_GROUP_BYTES = 8 << 20
+# The setting belongs to the session: one write must not reset it while another relies on it.
+_PARTITIONED_WRITE = threading.Lock()
 
 
 def finish_publishing(spark: SparkSession, folder: str) -> None:
@@ -86,13 +89,14 @@ def _write_partitioned(rows: DataFrame, path: str, *partition_by: str) -> None:
     A task that meets more partitions than it may keep open sorts the rest of its rows.
     """
     conf = rows.sparkSession.conf
-    before = conf.get(_OPEN_FILES_SETTING)
-    conf.set(_OPEN_FILES_SETTING, str(int(before) or _OPEN_FILES))
-    try:
-        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.partitionBy(*partition_by).parquet(path)
-    finally:
-        conf.set(_OPEN_FILES_SETTING, before)
+    writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(*partition_by)
+    with _PARTITIONED_WRITE:
+        before = conf.get(_OPEN_FILES_SETTING)
+        conf.set(_OPEN_FILES_SETTING, str(int(before) or _OPEN_FILES))
+        try:
+            writer.parquet(path)
+        finally:
+            conf.set(_OPEN_FILES_SETTING, before)
 
 
 def publish_partitions(rows: DataFrame, folder: str, column: str) -> None:
