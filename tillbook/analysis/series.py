store_autocorrelation: shuffle ordinary stores only once

Symptom: A history of about 50 MB (15.1M rows) caused 293 MB of shuffle.
Evidence: Daily means were shuffled by store and date (155 MB) and again by store (139 MB), 13.4M rows each time; only one oversized store gained much from the first step.
Fix: Rows go straight to the per-store window, which averages a repeated date itself. Stores too large for one task, found by a sample, are still reduced to daily means first.
Effect: at 1 GB of input CPU 890 -> 678 s, shuffle 3.27 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.91 GB, longest task 21 -> 31 s, peak JVM execution memory of a task 772 -> 739 MB; at 6 GB of input CPU 4190 -> 2640 s, shuffle 20.68 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 5.45 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 772 -> 437 MB; with hot keys, at 1 GB of input CPU 750 -> 579 s, shuffle 2.69 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 1.04 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 671 -> 739 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.analysis.store_days import daily_means, dated, open_day_means, store_calendar
@@ -13,6 +13,8 @@ from tillbook.functions.retail import is_closed, is_open, traded
 from tillbook.functions.stats import pearson, ratio, total, varies
 from tillbook.operators.continuity import day_runs
 from tillbook.operators.joins import lookup
+from tillbook.operators.reshape import stack
+from tillbook.operators.skew import oversized
 from tillbook.schemas import MEASURES, STORE_DAY
 from tillbook.sources.scratch import materialize
 
@@ -102,17 +104,30 @@ def weekly_totals(history: DataFrame) -> DataFrame:
 
 
 def autocorrelation(history: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
-    """Per store and lag: the correlation of its daily sales with those that many days earlier."""
-    earlier = {
-        f"lag_{lag}": F.max("sales").over(store_calendar().rangeBetween(-lag, -lag)) for lag in lags
-    }
+    """Per store and lag: the correlation of its daily sales with those that many days earlier.
+
+    Rows are shuffled once, by store, and the window averages those of one date. Only a store that
+    is too large for a task is reduced to its daily means first. A sample, taken at once, finds
+    such stores; if there are any, they get a scan of their own.
+    """
+    known = dated(history).where(F.col("sales").isNotNull())
+    large = oversized(known, ["store_id"])
+    parts = daily_means(known.where(large)), known.where(~large)
+    calendar = store_calendar()
+
+    def mean_before(days: int) -> Column:
+        return F.avg("sales").over(calendar.rangeBetween(-days, -days))
+
+    earlier = {f"lag_{lag}": mean_before(lag) for lag in lags}
+    first_of_day = F.row_number().over(calendar) == F.rank().over(calendar)
     results = (
-        record(lag_days=lag, n_pairs=F.count(name), r=pearson(F.col("sales"), F.col(name)))
+        record(lag_days=lag, n_pairs=F.count(name), r=pearson(F.col("mean"), F.col(name)))
         for lag, name in zip(lags, earlier)
     )
     return (
-        daily_means(history)
-        .withColumns(earlier)
+        stack(part.select(*STORE_DAY, "sales") for part in parts)
+        .withColumns({"first_of_day": first_of_day, "mean": mean_before(0), **earlier})
+        .where("first_of_day")
         .groupBy("store_id")
         .agg(F.array(*results).alias("results"))
         .select("store_id", F.inline("results"))
